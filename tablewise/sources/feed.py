@@ -38,7 +38,7 @@ def named_fields(lines: DataFrame) -> DataFrame:
     split = split.filter(F.size("f") == len(BID_COLUMNS))
     return split.select(
         "file_name", "line_no",
-        *[F.col("f").getItem(i).alias(c) for i, c in enumerate(BID_COLUMNS)],
+        *[F.get(F.col("f"), i).alias(c) for i, c in enumerate(BID_COLUMNS)],
     )
 
 
@@ -74,7 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     blank = F.trim(F.col("line")) == ""
     header = F.col("line") == F.lit(HEADER_LINE)
     n = F.size("_f")
-    field = {c: F.col("_f").getItem(i) for i, c in enumerate(BID_COLUMNS)}
+    field = {c: F.get(F.col("_f"), i) for i, c in enumerate(BID_COLUMNS)}
     reason = F.when(n != len(BID_COLUMNS), F.concat(F.lit("expected 29 fields, got "), n.cast("string")))
     for c in BID_COLUMNS:
         reason = reason.when(~_field_ok(c, field[c]), F.lit(f"bad {c}"))
@@ -91,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def typed_bids(classified: DataFrame) -> DataFrame:
     """The 29 typed bid columns of valid lines (resent copies not yet removed)."""
     valid = classified.filter(F.col("status") == "valid")
-    return valid.select(*[_typed(c, F.col("_f").getItem(i)) for i, c in enumerate(BID_COLUMNS)])
+    return valid.select(*[_typed(c, F.get(F.col("_f"), i)) for i, c in enumerate(BID_COLUMNS)])
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
