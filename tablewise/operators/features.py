@@ -18,8 +18,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,29 +102,61 @@ class CategoricalEncoding:
         schema = "column string, value string, position int"
         return spark.createDataFrame(rows, schema)
 
+    def _used(self) -> list[str]:
+        return [c for c in self.categoricals if self.block_width(c) > 0]
+
+    def _index(self, df: DataFrame) -> DataFrame:
+        used = self._used()
+        if not used:
+            return df
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            [self.labels[c] for c in used], inputCols=used, outputCols=[f"{c}__index" for c in used],
+            handleInvalid="keep",
+        )
+        out = indexer.transform(df)
+        for c in used:
+            ic, k = f"{c}__index", len(self.labels[c])
+            meta = {"ml_attr": {"type": "nominal", "num_vals": k, "name": ic}}
+            # Unseen values (index k) fall onto the dropped reference level k - 1.
+            out = out.withColumn(ic, F.least(F.col(ic), F.lit(float(k - 1))).alias(ic, metadata=meta))
+        return out
+
+    def _encoder(self, spark: SparkSession) -> OneHotEncoderModel | None:
+        """One-hot model fitted from column metadata alone (an empty batch frame, no data pass)."""
+        used = self._used()
+        if not used:
+            return None
+        if getattr(self, "_encoder_model", None) is None:
+            empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in used))
+            self._encoder_model = OneHotEncoder(
+                inputCols=[f"{c}__index" for c in used], outputCols=[f"{c}__onehot" for c in used],
+                dropLast=True,
+            ).fit(self._index(empty))
+        return self._encoder_model
+
     def transform(self, df: DataFrame, output_col: str = "features") -> DataFrame:
-        """Append a sparse ``output_col`` vector; unseen values encode as zeros."""
-        used = [c for c in self.categoricals if self.block_width(c) > 0]
+        """Append a sparse ``output_col`` vector; unseen values encode as zeros.
+
+        Row-wise only, so it applies to streaming DataFrames as well.
+        """
+        used = self._used()
         index_cols = [f"{c}__index" for c in used]
         hot_cols = [f"{c}__onehot" for c in used]
-        out = df
-        if used:
-            indexer = StringIndexerModel.from_arrays_of_labels(
-                [self.labels[c] for c in used], inputCols=used, outputCols=index_cols,
-                handleInvalid="keep",
-            )
-            out = indexer.transform(out)
-            for c, ic in zip(used, index_cols):
-                k = len(self.labels[c])
-                meta = {"ml_attr": {"type": "nominal", "num_vals": k, "name": ic}}
-                # Unseen values (index k) fall onto the dropped reference level k - 1.
-                out = out.withColumn(ic, F.least(F.col(ic), F.lit(float(k - 1))).alias(ic, metadata=meta))
-            encoder = OneHotEncoder(inputCols=index_cols, outputCols=hot_cols, dropLast=True)
-            out = encoder.fit(out.limit(0)).transform(out)
+        out = self._index(df)
+        encoder = self._encoder(df.sparkSession)
+        if encoder is not None:
+            out = encoder.transform(out)
         assembler = VectorAssembler(inputCols=hot_cols + self.numerics, outputCol=output_col)
         out = assembler.transform(out)
         return out.drop(*index_cols, *hot_cols)
 
+    def known_values(self) -> Column:
+        """True when every categorical value of a row is in its vocabulary."""
+        cond = F.lit(True)
+        for c in self.categoricals:
+            cond = cond & F.col(c).cast("string").isin(self.labels[c])
+        return cond
+
     def entries(self, df: DataFrame, id_col: str, carry: list[str] | None = None) -> DataFrame:
         """Non-zero feature entries as rows ``(id, carry..., position, value)``.
 

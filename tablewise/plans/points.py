@@ -46,11 +46,13 @@ def split_by_class(spark: SparkSession, data_dir: str, pos: int = 1, neg: int =
 
 
 def points_text_sink(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Points as text lines 'f1 ... fD label'; written as a text folder when a path is given."""
+    """Points as text lines 'f1 ... fD label', written as a headerless text folder.
+
+    The folder defaults to a new one below the shared checkpoint folder.
+    """
     pts = numbers.points(read_number_lines(spark, data_dir))
     out = pts.select("file_name", "line_no", numbers.points_text(pts).alias("line"))
-    if output_path:
-        numbers.write_text(out, "line", output_path, ["file_name", "line_no"])
+    numbers.write_text(out, "line", output_path or scratch_path(spark, "points_text"), ["file_name", "line_no"])
     return out
 
 
