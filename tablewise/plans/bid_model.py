@@ -180,3 +180,28 @@ def prepare_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = CategoricalEncoding.fit(rows.filter(F.col("split") == "train"), MODEL_CATEGORICALS, MODEL_NUMERICS)
     test = rows.filter(F.col("split") == "test")
     return encoding.entries(test, "BidId", ["label"]).select("BidId", "position", "value", "label")
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent statements of exact results, in DuckDB SQL over tables of the
+# same names; the tests compare the jobs above with them.
+
+# Keyed uniform of a BidId for a salt: (first 13 hex digits of md5 + 0.5) / 2^52.
+_KEYED_U = (
+    "((CAST(('0x' || substr(md5('42:' || CAST(BidId AS VARCHAR) || ':{salt}'), 1, 13)) AS BIGINT)"
+    " + 0.5) / 4503599627370496.0)"
+)
+
+BID_LABEL_CLASSES_SQL = """
+WITH b AS (SELECT DISTINCT BidId, Outcome FROM bids),
+c AS (SELECT Outcome AS outcome, count(*) AS n FROM b WHERE Outcome IS NOT NULL GROUP BY Outcome)
+SELECT CAST(outcome AS INTEGER) AS outcome,
+       CAST(row_number() OVER (ORDER BY n DESC, CAST(outcome AS VARCHAR)) - 1 AS DOUBLE) AS label,
+       CAST(n AS BIGINT) AS rows
+FROM c
+"""
+
+BID_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT BidId, CASE WHEN {_KEYED_U.format(salt='split')} < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT BidId FROM bids)
+"""

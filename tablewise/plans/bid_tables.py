@@ -133,3 +133,134 @@ def bid_group_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 assert len(BID_COLUMNS) == 29
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent statements of exact results, in DuckDB SQL over tables of the
+# same names; the tests compare the jobs above with them.
+
+
+def _long_sql(columns: list[str], source: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT BidId, '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM {source}" for c in columns
+    )
+
+
+STRING_INDEX_SQL = f"""
+WITH b AS (SELECT DISTINCT BidId, {", ".join(MODEL_CATEGORICALS)} FROM bids),
+l AS ({_long_sql(MODEL_CATEGORICALS, "b")}),
+c AS (SELECT "column", value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT "column", value,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1 AS INTEGER) AS "index",
+       CAST(n AS BIGINT) AS "count"
+FROM c
+"""
+
+ENCODE_CATEGORICALS_SQL = f"""
+WITH b AS (SELECT DISTINCT BidId, {", ".join(ENCODED_CATEGORICALS)} FROM bids),
+l AS ({_long_sql(ENCODED_CATEGORICALS, "b")}),
+c AS (SELECT "column", value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY 1, 2),
+v AS (SELECT "column", value,
+             row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1 AS idx,
+             count(*) OVER (PARTITION BY "column") AS k
+      FROM c)
+SELECT l.BidId, l."column", l.value, CAST(v.idx AS INTEGER) AS "index",
+       CAST(CASE WHEN v.idx < v.k - 1 THEN v.idx END AS INTEGER) AS hot, CAST(v.k - 1 AS INTEGER) AS width
+FROM l JOIN v ON l."column" = v."column" AND l.value = v.value
+"""
+
+ONE_HOT_SQL = """
+WITH b AS (SELECT DISTINCT BidId, AppSiteCategory FROM bids),
+c AS (SELECT AppSiteCategory AS value, count(*) AS n FROM b WHERE AppSiteCategory IS NOT NULL GROUP BY 1),
+v AS (SELECT value, row_number() OVER (ORDER BY n DESC, value) - 1 AS idx, count(*) OVER () AS k FROM c)
+SELECT b.BidId, b.AppSiteCategory AS value,
+       CAST(CASE WHEN v.idx < v.k - 1 THEN v.idx END AS INTEGER) AS hot, CAST(v.k - 1 AS INTEGER) AS width
+FROM b JOIN v ON b.AppSiteCategory = v.value
+"""
+
+OUTCOME_RATE_BY_CATEGORY_SQL = f"""
+WITH b AS (SELECT DISTINCT BidId, {", ".join(MODEL_CATEGORICALS)}, Outcome FROM bids WHERE Outcome IS NOT NULL),
+l AS ({"\nUNION ALL ".join(f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value, Outcome FROM b" for c in MODEL_CATEGORICALS)})
+SELECT "column", value, CAST(count(*) AS BIGINT) AS bids,
+       CAST(sum(CASE WHEN Outcome = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives,
+       CAST(sum(CASE WHEN Outcome = 1 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS rate
+FROM l GROUP BY "column", value
+"""
+
+ROC_AUC_SQL = """
+WITH b AS (SELECT DISTINCT BidId, Country, BidFloor, Outcome FROM bids),
+c AS (SELECT Country, BidFloor AS s,
+             sum(CASE WHEN Outcome = 1 THEN 1 ELSE 0 END) AS pos,
+             sum(CASE WHEN Outcome = 0 THEN 1 ELSE 0 END) AS neg
+      FROM b WHERE BidFloor IS NOT NULL AND Outcome IN (0, 1) GROUP BY Country, BidFloor),
+r AS (SELECT Country, pos, neg,
+             coalesce(sum(neg) OVER (PARTITION BY Country ORDER BY s
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM c)
+SELECT Country, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(CAST(pos AS DOUBLE) * (CAST(below AS DOUBLE) + CAST(neg AS DOUBLE) / 2))
+                 / (CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END AS auc
+FROM r GROUP BY Country
+"""
+
+PROJECT_SQL = f"SELECT {', '.join(MODEL_INPUT_COLUMNS)} FROM bids"
+
+SHAPE_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows, CAST(29 AS INTEGER) AS columns FROM bids"
+
+HEAD_ROWS_SQL = """
+SELECT BidId, Timestamp, PublisherId
+FROM (SELECT DISTINCT BidId, Timestamp, PublisherId FROM bids)
+ORDER BY Timestamp, BidId LIMIT 10
+"""
+
+SAMPLE_ROWS_SQL = """
+WITH b AS (SELECT DISTINCT BidId, Timestamp, PublisherId, BidFloor, Outcome FROM bids)
+SELECT BidId, Timestamp, PublisherId, BidFloor, Outcome,
+       (CAST(('0x' || substr(md5('42:' || CAST(BidId AS VARCHAR) || ':sample'), 1, 13)) AS BIGINT) + 0.5)
+         / 4503599627370496.0 AS u
+FROM b ORDER BY u, BidId LIMIT 1000
+"""
+
+PARTITION_ROWS_SQL = """
+SELECT BidId, CASE WHEN BidFloor > 1.0 THEN 'yes' ELSE 'no' END AS side
+FROM (SELECT DISTINCT BidId, BidFloor FROM bids)
+"""
+
+BID_FLOOR_HISTOGRAM_SQL = """
+WITH v AS (SELECT BidFloor AS x FROM (SELECT DISTINCT BidId, BidFloor FROM bids) WHERE BidFloor IS NOT NULL),
+e AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+binned AS (SELECT CASE WHEN e.hi = e.lo THEN 1
+                       ELSE least(greatest(CAST(floor((v.x - e.lo) / (e.hi - e.lo) * 20.0) AS INTEGER) + 1, 1), 20)
+                  END AS bin
+           FROM v, e),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, e.lo + (b - 1) * ((e.hi - e.lo) / 20.0) AS low,
+                CASE WHEN b = 20 THEN e.hi ELSE e.lo + b * ((e.hi - e.lo) / 20.0) END AS high
+         FROM range(1, 21) t(b), e)
+SELECT bins.bin, low, high, CAST(coalesce(counts.n, 0) AS BIGINT) AS "count"
+FROM bins LEFT JOIN counts ON bins.bin = counts.bin
+"""
+
+BID_DESCRIBE_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS "column", CAST(count({c}) AS BIGINT) AS "count", avg(CAST({c} AS DOUBLE)) AS mean,
+       stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max
+FROM (SELECT DISTINCT {", ".join(NUMERIC_BID_COLUMNS)} FROM bids)"""
+    for c in NUMERIC_BID_COLUMNS
+)
+
+BID_FLOOR_MOMENTS_SQL = """
+SELECT TrafficType, CAST(count(*) AS BIGINT) AS n, avg(BidFloor) AS mean,
+       var_pop(BidFloor) AS variance, stddev_pop(BidFloor) AS stddev
+FROM (SELECT DISTINCT BidId, TrafficType, BidFloor FROM bids)
+WHERE BidFloor IS NOT NULL GROUP BY TrafficType
+"""
+
+BID_GROUP_AVERAGE_SQL = """
+SELECT AppSiteCategory, CAST(count(*) AS BIGINT) AS bids,
+       avg(CAST(Position AS DOUBLE)) AS avg_Position, avg(BidFloor) AS avg_BidFloor,
+       avg(CAST(Age AS DOUBLE)) AS avg_Age, avg(ExchangeBid) AS avg_ExchangeBid,
+       avg(CAST(Outcome AS DOUBLE)) AS avg_Outcome
+FROM (SELECT DISTINCT BidId, AppSiteCategory, Position, BidFloor, Age, ExchangeBid, Outcome FROM bids)
+GROUP BY AppSiteCategory
+"""

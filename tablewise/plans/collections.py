@@ -117,3 +117,54 @@ def collection_tour(spark: SparkSession, data_dir: str) -> DataFrame:
         C.map_get_or_default(F.col("codes"), 10, "Not found").alias("at_10"),
         C.flatten_one(F.col("nested")).alias("flat"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent statements of exact results, in DuckDB SQL over tables of the
+# same names; the tests compare the jobs above with them.
+
+ARRAY_RANGE_SQL = """
+SELECT list_id, CAST(range(list_min(xs), list_max(xs), 3) AS INTEGER[]) AS seq FROM int_lists
+"""
+
+ARRAY_MAP_SQL = "SELECT list_id, list_transform(xs, lambda x: x * 2) AS doubled FROM int_lists"
+
+ARRAY_FILTER_SQL = "SELECT list_id, list_filter(xs, lambda x: x % 2 = 0) AS evens FROM int_lists"
+
+ARRAY_DROP_SQL = """
+SELECT list_id, CASE WHEN len(xs) <= 5 THEN CAST([] AS INTEGER[]) ELSE list_slice(xs, 6, len(xs)) END AS rest
+FROM int_lists
+"""
+
+ARRAY_FOLD_SQL = """
+SELECT list_id,
+       CAST(CASE WHEN xs IS NULL THEN NULL
+                 WHEN list_count(xs) < len(xs) THEN NULL
+                 ELSE coalesce(list_sum(xs), 0) END AS BIGINT) AS total
+FROM int_lists
+"""
+
+ARRAY_FLATTEN_SQL = """
+SELECT list_id,
+       CASE WHEN nested IS NULL OR len(list_filter(nested, lambda a: a IS NULL)) > 0 THEN NULL
+            ELSE flatten(nested) END AS flat
+FROM int_lists
+"""
+
+ARRAY_FLAT_MAP_SQL = """
+SELECT list_id,
+       CASE WHEN nested IS NULL OR len(list_filter(nested, lambda a: a IS NULL)) > 0 THEN NULL
+            ELSE flatten(list_transform(nested, lambda a: list_transform(a, lambda x: x * 2))) END AS doubled_flat
+FROM int_lists
+"""
+
+ARRAY_GET_SET_SQL = """
+SELECT list_id, xs[3] AS at_p,
+       CASE WHEN xs IS NULL THEN NULL
+            ELSE list_transform(range(1, len(xs) + 1), lambda i: CASE WHEN i = 3 THEN 30 ELSE xs[i] END) END AS replaced
+FROM int_lists
+"""
+
+ARRAY_DISTINCT_SQL = "SELECT list_id, list_sort(list_distinct(xs)) AS distinct_values FROM int_lists"
+
+PREFIX_STRINGS_SQL = "SELECT list_id, list_transform(tags, lambda t: 'tag_' || t) AS prefixed FROM int_lists"

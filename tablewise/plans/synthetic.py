@@ -46,3 +46,18 @@ def filtered_cross_join(spark: SparkSession, data_dir: str, v: int = 3) -> DataF
     shapes = spark.read.parquet(table_path(data_dir, "matrix_shapes"))
     partners = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(v - 1).cast("long")), lambda j: j % 2 == 0)
     return shapes.select(F.col("matrix_id").alias("i"), F.explode(partners).alias("j"))
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent statements of exact results, in DuckDB SQL over tables of the
+# same names; the tests compare the jobs above with them.
+
+RANGE_SCAN_SQL = "SELECT unnest(range(1, (SELECT count(*) FROM bids) + 1)) AS id"
+
+MAP_PARTITIONS_SQL = """
+SELECT id, id * 2 AS value FROM (SELECT unnest(range(1, (SELECT count(*) FROM bids) + 1)) AS id)
+"""
+
+FILTERED_CROSS_JOIN_SQL = """
+SELECT matrix_id AS i, CAST(j AS BIGINT) AS j FROM matrix_shapes, range(0, 3) t(j) WHERE j % 2 = 0
+"""

@@ -104,3 +104,100 @@ def matrix_scale(spark: SparkSession, data_dir: str, c: float = 10.0) -> DataFra
 def matrix_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared shape, distinct/repeated/outside/non-zero cell counts per matrix."""
     return linalg.shape_check(_read(spark, data_dir, "matrix_cells"), _read(spark, data_dir, "matrix_shapes"))
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent statements of exact results, in DuckDB SQL over tables of the
+# same names; the tests compare the jobs above with them.
+
+IDENTITY_MATRIX_SQL = """
+SELECT CAST(i AS BIGINT) AS i, CAST(i AS BIGINT) AS j, CAST(1.0 AS DOUBLE) AS value
+FROM (SELECT unnest(range(0, (SELECT max(n_cols) FROM matrix_shapes))) AS i)
+"""
+
+MATRIX_SCALE_SQL = """
+SELECT matrix_id, i, j, value * CAST(10.0 AS DOUBLE) AS value
+FROM (SELECT DISTINCT matrix_id, i, j, value FROM matrix_cells)
+"""
+
+MATRIX_SHAPE_CHECK_SQL = """
+WITH cell AS (SELECT matrix_id, i, j, count(*) AS copies, max(value) AS v FROM matrix_cells GROUP BY 1, 2, 3),
+st AS (SELECT c.matrix_id, count(*) AS cells, sum(c.copies - 1) AS repeats,
+              sum(CASE WHEN s.matrix_id IS NULL OR c.i < 0 OR c.i >= s.n_rows OR c.j < 0 OR c.j >= s.n_cols
+                       THEN 1 ELSE 0 END) AS outside,
+              sum(CASE WHEN c.v <> 0 THEN 1 ELSE 0 END) AS nonzero
+       FROM cell c LEFT JOIN matrix_shapes s ON c.matrix_id = s.matrix_id GROUP BY c.matrix_id)
+SELECT coalesce(s.matrix_id, st.matrix_id) AS matrix_id, s.n_rows, s.n_cols,
+       CAST(coalesce(st.cells, 0) AS BIGINT) AS cells, CAST(coalesce(st.repeats, 0) AS BIGINT) AS repeats,
+       CAST(coalesce(st.outside, 0) AS BIGINT) AS outside, CAST(coalesce(st.nonzero, 0) AS BIGINT) AS nonzero
+FROM matrix_shapes s FULL OUTER JOIN st ON s.matrix_id = st.matrix_id
+"""
+
+MATRIX_VECTOR_SQL = """
+WITH m AS (SELECT DISTINCT c.matrix_id, c.i, c.j, c.value FROM matrix_cells c
+           JOIN matrix_shapes s ON c.matrix_id = s.matrix_id
+           WHERE c.i >= 0 AND c.i < s.n_rows AND c.j >= 0 AND c.j < s.n_cols),
+v AS (SELECT DISTINCT vector_id, matrix_id FROM vector_cells),
+frame AS (SELECT v.vector_id, v.matrix_id, CAST(r AS BIGINT) AS i
+          FROM v JOIN matrix_shapes s ON v.matrix_id = s.matrix_id, range(0, s.n_rows) t(r)),
+sums AS (SELECT x.vector_id, m.i, sum(m.value * x.value) AS total
+         FROM m JOIN vector_cells x ON m.matrix_id = x.matrix_id AND m.j = x.i GROUP BY x.vector_id, m.i)
+SELECT frame.vector_id, frame.matrix_id, frame.i, coalesce(sums.total, 0.0) AS value
+FROM frame LEFT JOIN sums ON frame.vector_id = sums.vector_id AND frame.i = sums.i
+"""
+
+VECTOR_MATRIX_SQL = """
+WITH m AS (SELECT DISTINCT c.matrix_id, c.i, c.j, c.value FROM matrix_cells c
+           JOIN matrix_shapes s ON c.matrix_id = s.matrix_id
+           WHERE c.i >= 0 AND c.i < s.n_rows AND c.j >= 0 AND c.j < s.n_cols),
+v AS (SELECT DISTINCT vector_id, matrix_id FROM vector_cells),
+frame AS (SELECT v.vector_id, v.matrix_id, CAST(r AS BIGINT) AS j
+          FROM v JOIN matrix_shapes s ON v.matrix_id = s.matrix_id, range(0, s.n_cols) t(r)),
+sums AS (SELECT x.vector_id, m.j, sum(x.value * m.value) AS total
+         FROM m JOIN vector_cells x ON m.matrix_id = x.matrix_id AND m.i = x.i GROUP BY x.vector_id, m.j)
+SELECT frame.vector_id, frame.matrix_id, frame.j, coalesce(sums.total, 0.0) AS value
+FROM frame LEFT JOIN sums ON frame.vector_id = sums.vector_id AND frame.j = sums.j
+"""
+
+VECTOR_ADD_CHECK_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS pairs,
+       CAST(sum(CASE WHEN a IS NOT NULL AND b IS NOT NULL AND len(a) = len(b) THEN 1 ELSE 0 END) AS BIGINT) AS added,
+       CAST(sum(CASE WHEN a IS NOT NULL AND b IS NOT NULL AND len(a) <> len(b) THEN 1 ELSE 0 END) AS BIGINT) AS unequal,
+       CAST(sum(CASE WHEN a IS NULL OR b IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing,
+       CAST(sum(CASE WHEN a IS NOT NULL AND b IS NOT NULL AND len(a) = len(b) THEN len(a) ELSE 0 END) AS BIGINT)
+         AS elements,
+       CAST(0 AS BIGINT) AS mismatches
+FROM vector_pairs
+"""
+
+VECTOR_SCALE_SQL = """
+SELECT pair_id, list_transform(a, lambda x: CAST(x AS DOUBLE) * CAST(10.0 AS DOUBLE)) AS scaled FROM vector_pairs
+"""
+
+SPARSE_VECTOR_CHECK_SQL = """
+WITH r AS (
+  SELECT vec_id, indices,
+         CASE WHEN indices IS NULL OR vals IS NULL THEN 'null'
+              WHEN len(indices) <> len(vals) THEN 'length'
+              WHEN len(list_filter(indices, lambda x: x IS NULL OR x < 0 OR x >= size)) > 0 THEN 'range'
+              WHEN len(list_filter(range(2, len(indices) + 1), lambda k: indices[k] <= indices[k - 1])) > 0 THEN 'order'
+         END AS reason
+  FROM sparse_vectors)
+SELECT vec_id, reason IS NULL AS valid, reason, CAST(len(indices) AS INTEGER) AS nnz FROM r
+"""
+
+DENSIFY_VECTORS_SQL = """
+WITH e AS (SELECT DISTINCT vector_id, i, value FROM vector_cells),
+mx AS (SELECT vector_id, max(i) AS m FROM e GROUP BY vector_id),
+grid AS (SELECT mx.vector_id, CAST(k AS BIGINT) AS k FROM mx, range(0, mx.m + 1) t(k))
+SELECT grid.vector_id, list(coalesce(e.value, 0.0) ORDER BY grid.k) AS dense
+FROM grid LEFT JOIN e ON grid.vector_id = e.vector_id AND grid.k = e.i
+GROUP BY grid.vector_id
+"""
+
+SPARSE_VECTORS_FROM_CELLS_SQL = """
+WITH e AS (SELECT DISTINCT vector_id, matrix_id, i, value FROM vector_cells)
+SELECT vector_id, min(matrix_id) AS matrix_id, list(CAST(i AS INTEGER) ORDER BY i) AS indices,
+       list(value ORDER BY i) AS vals
+FROM e GROUP BY vector_id
+"""
