@@ -45,3 +45,26 @@ __all__ = [
     "csv_scan", "rename_positional", "bid_feed_load", "bid_feed_quarantine",
     "bid_outcome_model_from_feed", "F",
 ]
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent statements of exact results, in DuckDB SQL over tables of the
+# same names; the tests compare the jobs above with them.
+
+_FIELDS_SQL = r"""
+list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+  lambda f: CASE WHEN f = '' THEN NULL
+                 WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                   THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                 ELSE f END)
+"""
+
+CSV_SCAN_SQL = f"""
+SELECT file_name, line_no, CAST(len(fields) AS INTEGER) AS n_fields, fields
+FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS fields FROM bid_feed_lines WHERE line <> '')
+"""
+
+RENAME_POSITIONAL_SQL = f"""
+SELECT file_name, line_no, f[1] AS BidId, f[8] AS Timestamp, f[22] AS Zipcode, f[29] AS Outcome
+FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM bid_feed_lines) WHERE len(f) = 29
+"""

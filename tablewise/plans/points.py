@@ -218,3 +218,116 @@ def gaussian_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("positives") + F.col("negatives")).cast("bigint").alias("n"),
         F.col("positives").cast("bigint"), "auc",
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# Independent statements of exact results, in DuckDB SQL over tables of the
+# same names; the tests compare the jobs above with them.
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Valid lines of every numeric file: expected width from the file name, all tokens finite decimals.
+_VALID_LINES_SQL = rf"""
+SELECT file_name, line_no, list_transform(toks, lambda x: CAST(x AS DOUBLE)) AS vals,
+       regexp_matches(file_name, '(^|/)points_d[0-9]+_[^/]*$') AS is_points
+FROM (SELECT file_name, line_no, regexp_extract_all(line, '\S+') AS toks,
+             CASE WHEN regexp_matches(file_name, '(^|/)points_d[0-9]+_[^/]*$')
+                    THEN CAST(regexp_extract(file_name, '(^|/)points_d([0-9]+)_[^/]*$', 2) AS INTEGER) + 1
+                  WHEN regexp_matches(file_name, '(^|/)values_[^/]*$') THEN 1 END AS w
+      FROM number_lines)
+WHERE len(toks) > 0 AND NOT starts_with(toks[1], '#') AND w IS NOT NULL AND len(toks) = w
+  AND len(list_filter(toks, lambda x: NOT regexp_full_match(x, '{_DECIMAL}')
+                                 OR isinf(TRY_CAST(x AS DOUBLE)))) = 0
+"""
+
+NUMERIC_TEXT_SCAN_SQL = f'SELECT file_name, line_no, vals AS "values" FROM ({_VALID_LINES_SQL})'
+
+SPLIT_FEATURES_LABEL_SQL = f"""
+SELECT file_name, line_no, list_slice(vals, 1, len(vals) - 1) AS features,
+       CAST(vals[len(vals)] AS INTEGER) AS label
+FROM ({_VALID_LINES_SQL}) WHERE is_points
+"""
+
+SPLIT_BY_CLASS_SQL = f"""
+SELECT file_name, line_no, CASE WHEN label = 1 THEN 'pos' ELSE 'neg' END AS class, features
+FROM ({SPLIT_FEATURES_LABEL_SQL}) WHERE label IN (1, -1)
+"""
+
+_VALUE_STATS_SQL = f"""
+SELECT f.file_name, CAST(count(v.x) AS BIGINT) AS n, avg(v.x) AS mean, var_pop(v.x) AS variance,
+       stddev_pop(v.x) AS stddev
+FROM (SELECT DISTINCT file_name FROM number_lines WHERE regexp_matches(file_name, '(^|/)values_[^/]*$')) f
+LEFT JOIN (SELECT file_name, vals[1] AS x FROM ({_VALID_LINES_SQL}) WHERE NOT is_points) v
+  ON f.file_name = v.file_name
+GROUP BY f.file_name
+"""
+
+MEAN_SQL = f"SELECT file_name, n, mean FROM ({_VALUE_STATS_SQL})"
+VARIANCE_POP_SQL = f"SELECT file_name, n, variance FROM ({_VALUE_STATS_SQL})"
+STDDEV_POP_SQL = f"SELECT file_name, n, stddev FROM ({_VALUE_STATS_SQL})"
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT file_name, vals[1] AS x FROM ({_VALID_LINES_SQL}) WHERE NOT is_points),
+e AS (SELECT file_name, min(x) AS lo, max(x) AS hi FROM v GROUP BY file_name),
+binned AS (SELECT v.file_name,
+                  CASE WHEN e.hi = e.lo THEN 1
+                       ELSE least(greatest(CAST(floor((v.x - e.lo) / (e.hi - e.lo) * 20.0) AS INTEGER) + 1, 1), 20)
+                  END AS bin
+           FROM v JOIN e ON v.file_name = e.file_name),
+counts AS (SELECT file_name, bin, count(*) AS n FROM binned GROUP BY 1, 2),
+bins AS (SELECT e.file_name, CAST(b AS INTEGER) AS bin, e.lo + (b - 1) * ((e.hi - e.lo) / 20.0) AS low,
+                CASE WHEN b = 20 THEN e.hi ELSE e.lo + b * ((e.hi - e.lo) / 20.0) END AS high
+         FROM e, range(1, 21) t(b))
+SELECT bins.file_name, bins.bin, low, high, CAST(coalesce(counts.n, 0) AS BIGINT) AS "count"
+FROM bins LEFT JOIN counts ON bins.file_name = counts.file_name AND bins.bin = counts.bin
+"""
+
+PADDED_EXTENT_SQL = f"""
+SELECT file_name, CAST(k AS INTEGER) AS feature, min(x) - 2 AS low, max(x) + 2 AS high
+FROM (SELECT file_name, unnest(features) AS x, unnest(range(1, len(features) + 1)) AS k
+      FROM ({SPLIT_FEATURES_LABEL_SQL}))
+GROUP BY file_name, k
+"""
+
+DECISION_BOUNDARY_SQL = f"""
+WITH e AS (SELECT file_name, min(features[1]) - 2 AS low, max(features[1]) + 2 AS high
+           FROM ({SPLIT_FEATURES_LABEL_SQL}) WHERE regexp_matches(file_name, '(^|/)points_d2_[^/]*$')
+           GROUP BY file_name),
+ends AS (SELECT file_name, 'low' AS "end", low AS x FROM e UNION ALL SELECT file_name, 'high', high FROM e)
+SELECT file_name, "end", x,
+       -(CAST({BOUNDARY_WEIGHTS[1]!r} AS DOUBLE) * x + CAST({BOUNDARY_WEIGHTS[0]!r} AS DOUBLE))
+         / CAST({BOUNDARY_WEIGHTS[2]!r} AS DOUBLE) AS y
+FROM ends
+"""
+
+SAMPLE_POINTS_SQL = f"""
+SELECT file_name, line_no, vals AS "values"
+FROM (SELECT file_name, line_no, vals,
+             row_number() OVER (PARTITION BY file_name ORDER BY
+               (CAST(('0x' || substr(md5('42:' || file_name || '/' || CAST(line_no AS VARCHAR) || ':sample'), 1, 13))
+                     AS BIGINT) + 0.5) / 4503599627370496.0, line_no) AS r
+      FROM ({_VALID_LINES_SQL}) WHERE is_points)
+WHERE r <= 5
+"""
+
+GENERATE_RAMP_SQL = """
+SELECT CAST(id AS BIGINT) AS id,
+       [CAST(id AS DOUBLE) * CAST(0.7 AS DOUBLE), CAST(id AS DOUBLE) * CAST(0.7 AS DOUBLE)] AS features,
+       CASE WHEN id < 50 THEN 0 ELSE 1 END AS label
+FROM (SELECT unnest(range(1, (SELECT count(*) FROM number_lines) + 1)) AS id)
+"""
+
+_KEYED_POINT_U = (
+    "((CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR) || ':{salt}'), 1, 13)) AS BIGINT) + 0.5)"
+    " / 4503599627370496.0)"
+)
+
+GENERATE_GAUSSIAN_SQL = f"""
+SELECT CAST(id AS BIGINT) AS id,
+       [sqrt(-2 * ln({_KEYED_POINT_U.format(salt='g1a')})) * cos(2 * pi() * {_KEYED_POINT_U.format(salt='g1b')})
+          + (id % 2) * CAST(0.7 AS DOUBLE),
+        sqrt(-2 * ln({_KEYED_POINT_U.format(salt='g2a')})) * cos(2 * pi() * {_KEYED_POINT_U.format(salt='g2b')})
+          + (id % 2) * CAST(0.7 AS DOUBLE)] AS features,
+       CAST(id % 2 AS INTEGER) AS label
+FROM (SELECT unnest(range(1, (SELECT count(*) FROM number_lines) + 1)) AS id)
+"""
