@@ -6,12 +6,13 @@ higher-order array functions), so parsing stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field after a line start or a comma: a double-quoted field (quotes
-# doubled inside) or a run of non-comma characters.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: a double-quoted field (quotes doubled
+# inside) or a run of non-comma characters.  The line gets a comma prepended,
+# so every match is non-empty and a leading empty field is never skipped.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -24,7 +25,7 @@ def csv_fields(line: Column) -> Column:
     Commas inside double quotes do not split; a quoted field loses its
     enclosing quotes and ``""`` inside becomes ``"``; an empty field is null.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -52,3 +53,14 @@ def whitespace_tokens(line: Column) -> Column:
 def double_text(x: Column) -> Column:
     """Shortest-round-trip decimal text of a double ('.0' kept for whole numbers)."""
     return x.cast("string")
+
+
+def parse_once(df: DataFrame, keep: list[str], name: str, parsed: Column) -> DataFrame:
+    """``keep`` columns plus ``name`` = ``parsed``, evaluated once per row.
+
+    Later filters on values derived from ``name`` would otherwise be rewritten
+    by the optimizer into copies of the (costly) parsing expression, one per
+    reference.  Emitting the parsed value from a one-element generator stops
+    that: a filter cannot be pushed below a generator's own output.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))

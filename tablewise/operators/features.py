@@ -67,7 +67,7 @@ class CategoricalEncoding:
         """Count vocabularies on ``df`` (one job); only the ordered value lists reach the driver."""
         vocab = vocabulary(df, categoricals).select("column", "value", "index")
         labels: dict[str, list[str]] = {c: [] for c in categoricals}
-        for row in vocab.orderBy("column", "index").toLocalIterator():
+        for row in vocab.orderBy("column", "index").collect():
             labels[row["column"]].append(row["value"])
         return cls(list(categoricals), labels, list(numerics))
 

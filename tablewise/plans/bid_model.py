@@ -28,7 +28,9 @@ from tablewise.sources.bids import (
 
 SEED = 42
 TRAIN_FRACTION = 0.8
-MAX_ITER = 10
+# The classic demo capped L-BFGS at 10 steps, which stops about 1% short of the
+# optimum on the bid table; the default solves to convergence (about 30 steps).
+MAX_ITER = 100
 REG_PARAM = 0.01
 
 

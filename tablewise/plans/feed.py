@@ -52,7 +52,7 @@ __all__ = [
 # same names; the tests compare the jobs above with them.
 
 _FIELDS_SQL = r"""
-list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
   lambda f: CASE WHEN f = '' THEN NULL
                  WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                    THEN replace(substr(f, 2, length(f) - 2), '""', '"')

@@ -64,11 +64,13 @@ def read_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_bids(bids: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per BidId.
 
-    Resent bids are identical copies, so keeping any one row per BidId is exact.
-    Project first so the de-duplicating shuffle only carries the columns needed.
+    Resent bids are identical copies, so the distinct projected rows are exactly
+    one per BidId.  ``distinct`` plans as a hash aggregate on the row (partial
+    aggregation before the shuffle); projecting first keeps the shuffle to the
+    columns needed.
     """
     cols = ["BidId"] + [c for c in (columns or bids.columns) if c != "BidId"]
-    return bids.select(*cols).dropDuplicates(["BidId"])
+    return bids.select(*cols).distinct()
 
 
 def model_rows(bids: DataFrame, extra: list[str] | None = None) -> DataFrame:

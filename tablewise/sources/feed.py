@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.functions.text import (
-    TIMESTAMP_PATTERN, csv_fields, is_decimal_text, is_integer_text,
+    TIMESTAMP_PATTERN, csv_fields, is_decimal_text, is_integer_text, parse_once,
 )
 from tablewise.sources.bids import BID_COLUMNS, BID_TYPES
 
@@ -25,16 +25,14 @@ HEADER_LINE = ",".join(BID_COLUMNS)
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, n_fields, fields`` for every non-empty line."""
-    return lines.filter(F.col("line") != "").select(
-        "file_name", "line_no",
-        F.size(csv_fields(F.col("line"))).cast("int").alias("n_fields"),
-        csv_fields(F.col("line")).alias("fields"),
-    )
+    split = parse_once(lines.filter(F.col("line") != ""), ["file_name", "line_no"], "fields",
+                       csv_fields(F.col("line")))
+    return split.select("file_name", "line_no", F.size("fields").cast("int").alias("n_fields"), "fields")
 
 
 def named_fields(lines: DataFrame) -> DataFrame:
     """Lines with exactly 29 fields, each field named after its bid column (still text)."""
-    split = lines.select("file_name", "line_no", csv_fields(F.col("line")).alias("f"))
+    split = parse_once(lines, ["file_name", "line_no"], "f", csv_fields(F.col("line")))
     split = split.filter(F.size("f") == len(BID_COLUMNS))
     return split.select(
         "file_name", "line_no",
@@ -68,9 +66,7 @@ def _typed(name: str, text: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``status`` ('skipped', 'valid', 'quarantined'), ``reason`` and its fields."""
-    with_fields = lines.select(
-        "file_name", "line_no", "line", csv_fields(F.col("line")).alias("_f")
-    )
+    with_fields = parse_once(lines, ["file_name", "line_no", "line"], "_f", csv_fields(F.col("line")))
     blank = F.trim(F.col("line")) == ""
     header = F.col("line") == F.lit(HEADER_LINE)
     n = F.size("_f")

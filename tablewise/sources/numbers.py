@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.text import DECIMAL_PATTERN, whitespace_tokens
+from tablewise.functions.text import DECIMAL_PATTERN, parse_once, whitespace_tokens
 
 POINTS_FILE = r"(^|/)points_d([0-9]+)_[^/]*$"
 VALUES_FILE = r"(^|/)values_[^/]*$"
@@ -39,9 +39,8 @@ def _finite_token(t: Column) -> Column:
 
 def classify(lines: DataFrame) -> DataFrame:
     """Every line with ``status`` ('skipped', 'valid', 'quarantined'), ``reason`` and ``values``."""
-    tokens = whitespace_tokens(F.col("line"))
-    base = lines.select("file_name", "line_no", "line", tokens.alias("_t"),
-                        expected_width(F.col("file_name")).alias("_w"))
+    base = parse_once(lines, ["file_name", "line_no", "line"], "_t", whitespace_tokens(F.col("line")))
+    base = base.withColumn("_w", expected_width(F.col("file_name")))
     skipped = (F.size("_t") == 0) | F.get(F.col("_t"), 0).startswith("#")
     reason = (
         F.when(F.col("_w").isNull(), F.lit("unknown file kind"))

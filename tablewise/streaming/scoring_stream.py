@@ -26,7 +26,7 @@ def load_run(spark: SparkSession, path: str) -> tuple[CategoricalEncoding, Logis
     model = LogisticRegressionModel.load(f"{path}/model")
     vocab = spark.read.parquet(f"{path}/vocabulary")
     labels: dict[str, list[str]] = {c: [] for c in MODEL_CATEGORICALS}
-    for row in vocab.orderBy("column", "index").toLocalIterator():
+    for row in vocab.orderBy("column", "index").collect():
         labels[row["column"]].append(row["value"])
     return CategoricalEncoding(list(MODEL_CATEGORICALS), labels, list(MODEL_NUMERICS)), model
 
