@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.plans.bid_model import train_bid_outcome_model
 from tablewise.sources.feed import load_feed, named_fields, split_lines
-from tablewise.workspace import table_path
+from tablewise.workspace import scratch_path, table_path
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,15 @@ def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("file_name", "line_no", "BidId", "Timestamp", "Zipcode", "Outcome")
 
 
-def bid_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed 29-column bid table loaded from the feed (one row per BidId)."""
-    return load_feed(read_feed_lines(spark, data_dir)).bids
+def bid_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the feed into the typed 29-column bid table (one row per BidId).
+
+    Writes the bid table, the quarantine and the line counts below
+    ``output_dir`` (a new folder under the shared checkpoint folder by default)
+    and returns the written bid table.
+    """
+    folder = output_dir or scratch_path(spark, "bid_feed_load")
+    return load_feed(read_feed_lines(spark, data_dir)).write(folder).bids
 
 
 def bid_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

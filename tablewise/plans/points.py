@@ -23,9 +23,14 @@ def read_number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "number_lines"))
 
 
-def numeric_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines of every numeric file as arrays of doubles."""
-    return numbers.scan(read_number_lines(spark, data_dir)).rows
+def numeric_text_scan(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid lines of every numeric file as arrays of doubles.
+
+    Invalid lines are written to ``quarantine_dir`` (a new folder under the
+    shared checkpoint folder by default) with file, line number and reason.
+    """
+    folder = quarantine_dir or scratch_path(spark, "numeric_text_quarantine")
+    return numbers.scan(read_number_lines(spark, data_dir), folder).rows
 
 
 def numeric_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

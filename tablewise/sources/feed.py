@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +110,20 @@ class FeedLoad:
         """``status, lines``: loaded (valid), skipped and quarantined line counts."""
         return self.classified.groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
 
+    def write(self, folder: str) -> FeedLoad:
+        """Write ``bids``, ``quarantine`` and ``counts`` below ``folder``; return the written tables."""
+        spark = self.bids.sparkSession
+        # Three outputs read the classified lines: parse them once.
+        self.classified.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.bids.write.mode("overwrite").parquet(f"{folder}/bids")
+            self.quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
+            self.counts().write.mode("overwrite").parquet(f"{folder}/counts")
+        finally:
+            self.classified.unpersist()
+        return FeedLoad(spark.read.parquet(f"{folder}/bids"), spark.read.parquet(f"{folder}/quarantine"),
+                        self.classified)
+
 
 def load_feed(lines: DataFrame, bids_path: str | None = None, quarantine_path: str | None = None) -> FeedLoad:
     """Type the feed; optionally write the bid table and quarantine as Parquet."""
