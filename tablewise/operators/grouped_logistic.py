@@ -131,5 +131,6 @@ def fit_grouped_logistic(
     for k in range(dims):
         w = F.when(F.col(f"s_{k}") > 0, F.col(f"w_{k}") / F.col(f"s_{k}")).otherwise(0.0)
         terms.append(F.struct(F.lit(f"x{k + 1}").alias("term"), w.alias("weight"), F.lit(k + 1).alias("k")))
+    pts.unpersist()
     out = model.select(*group_cols, "d", F.inline(F.array(*terms)))
     return out.filter(F.col("k") <= F.col("d")).select(*group_cols, "term", "weight")

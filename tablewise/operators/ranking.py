@@ -143,12 +143,18 @@ def running_totals(
 
 def _class_counts(df: DataFrame, group_cols: list[str], score: Column, label: Column,
                   positive, negative) -> DataFrame:
+    """Per (group, score): positives and negatives.  ``negative=None`` means every other label
+    (one class against the rest, for labels with more than two classes)."""
     used = df.select(*group_cols, score.alias("_score"), label.alias("_label")).filter(
-        F.col("_score").isNotNull() & F.col("_label").isin(positive, negative)
+        F.col("_score").isNotNull() & F.col("_label").isNotNull()
     )
+    is_pos = F.col("_label") == positive
+    is_neg = ~is_pos if negative is None else F.col("_label") == negative
+    if negative is not None:
+        used = used.filter(F.col("_label").isin(positive, negative))
     return used.groupBy(*group_cols, "_score").agg(
-        F.sum(F.when(F.col("_label") == positive, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col("_label") == negative, 1).otherwise(0)).cast("bigint").alias("neg"),
+        F.sum(F.when(is_pos, 1).otherwise(0)).cast("bigint").alias("pos"),
+        F.sum(F.when(is_neg, 1).otherwise(0)).cast("bigint").alias("neg"),
     )
 
 
@@ -163,7 +169,8 @@ def roc_auc(
     """Exact area under the ROC curve per group, ties counting one half.
 
     Returns ``group_cols..., positives, negatives, auc``; auc is null when a
-    class is absent.  Rows with a null score or another label are ignored.
+    class is absent.  Rows with a null score or another label are ignored;
+    with ``negative=None`` every label other than ``positive`` is negative.
     """
     group_cols = list(group_cols)
     score_c = F.col(score) if isinstance(score, str) else score

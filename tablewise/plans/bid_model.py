@@ -25,6 +25,7 @@ from tablewise.operators.ranking import roc_auc
 from tablewise.sources.bids import (
     LABEL, MODEL_CATEGORICALS, MODEL_NUMERICS, distinct_bids, model_rows, read_bids,
 )
+from tablewise.workspace import scratch_path
 
 SEED = 42
 TRAIN_FRACTION = 0.8
@@ -88,6 +89,24 @@ class BidOutcomeRun:
             "split", F.col("rows").cast("bigint").alias("rows"), F.col("auc").cast("double")
         )
 
+    def release(self) -> None:
+        """Drop the cached model rows (results computed later re-read the source)."""
+        self.rows.unpersist()
+
+    def report(self, folder: str) -> DataFrame:
+        """Write classes, named weights, model and vocabularies below ``folder``; return metrics.
+
+        The metrics (one row per split) are computed while the rows are cached,
+        brought back as a small local table, and the cache is released.
+        """
+        spark = self.rows.sparkSession
+        self.save(folder)
+        self.classes().write.mode("overwrite").parquet(f"{folder}/classes")
+        self.weights().write.mode("overwrite").parquet(f"{folder}/weights")
+        metrics = self.metrics().collect()
+        self.release()
+        return spark.createDataFrame(metrics, "split string, rows bigint, auc double")
+
     def save(self, path: str) -> None:
         """Write the model and its vocabularies below ``path`` for later scoring."""
         spark = self.rows.sparkSession
@@ -133,14 +152,21 @@ def train_bid_outcome_model(
 # ---------------------------------------------------------------- named jobs
 
 
-def bid_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the keyed train split and report ``split, rows, auc`` (vocabularies from all rows)."""
-    return train_bid_outcome_model(read_bids(spark, data_dir)).metrics()
+def bid_outcome_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on the keyed train split and report ``split, rows, auc`` (vocabularies from all rows).
+
+    Also writes the Outcome classes with counts, the named weights and the
+    fitted model with its vocabularies below ``output_dir`` (a new folder
+    under the shared checkpoint folder by default), for later scoring.
+    """
+    run = train_bid_outcome_model(read_bids(spark, data_dir))
+    return run.report(output_dir or scratch_path(spark, "bid_outcome_model"))
 
 
-def bid_outcome_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_outcome_model_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """As ``bid_outcome_model`` but vocabularies come from the train split only."""
-    return train_bid_outcome_model(read_bids(spark, data_dir), vocabulary_from="train").metrics()
+    run = train_bid_outcome_model(read_bids(spark, data_dir), vocabulary_from="train")
+    return run.report(output_dir or scratch_path(spark, "bid_outcome_model_holdout"))
 
 
 def bid_label_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +182,15 @@ def bid_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named weights ``term, weight`` of the bid outcome model (original feature scale)."""
-    return train_bid_outcome_model(read_bids(spark, data_dir)).weights()
+    run = train_bid_outcome_model(read_bids(spark, data_dir))
+    run.release()
+    return run.weights()
 
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split bids with P(Outcome = 1), predicted class and label."""
     run = train_bid_outcome_model(read_bids(spark, data_dir))
+    run.release()
     test = run.rows.filter(F.col("split") == "test")
     return run.score(test).select(
         "BidId", "probability", F.col("prediction").cast("int"), F.col(LABEL).cast("int").alias("label")
@@ -171,14 +200,15 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries ``BidId, position, value`` of every kept bid's feature vector."""
     rows = model_rows(read_bids(spark, data_dir)).drop(LABEL)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     encoding = CategoricalEncoding.fit(rows, MODEL_CATEGORICALS, MODEL_NUMERICS)
     return encoding.entries(rows, "BidId")
 
 
 def prepare_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split feature entries with vocabularies fitted on the train split only."""
-    rows = prepare_model_rows(read_bids(spark, data_dir))
+    rows = model_rows(read_bids(spark, data_dir)).withColumn("split", split_column()).withColumn(
+        "label", F.col(LABEL).cast("double")
+    )
     encoding = CategoricalEncoding.fit(rows.filter(F.col("split") == "train"), MODEL_CATEGORICALS, MODEL_NUMERICS)
     test = rows.filter(F.col("split") == "test")
     return encoding.entries(test, "BidId", ["label"]).select("BidId", "position", "value", "label")

@@ -41,10 +41,16 @@ def bid_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_feed(read_feed_lines(spark, data_dir)).quarantined
 
 
-def bid_outcome_model_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bid outcome model trained end to end from raw feed lines."""
-    bids = load_feed(read_feed_lines(spark, data_dir)).bids
-    return train_bid_outcome_model(bids).metrics()
+def bid_outcome_model_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The bid outcome model trained end to end from raw feed lines.
+
+    The feed load (typed bids, quarantine with file, line and reason, line
+    counts) and the model reports (classes, weights, model) are written below
+    ``output_dir``; returns ``split, rows, auc``.
+    """
+    folder = output_dir or scratch_path(spark, "bid_outcome_model_from_feed")
+    bids = load_feed(read_feed_lines(spark, data_dir)).write(f"{folder}/feed").bids
+    return train_bid_outcome_model(bids).report(f"{folder}/model")
 
 
 __all__ = [

@@ -219,6 +219,7 @@ def gaussian_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_logistic(pts, "features", "label", max_iter=100, reg_param=0.01)
     scored = model.transform(pts).select("label", positive_probability("probability").alias("p"))
     auc = roc_auc(scored, "p", "label", [], positive=1.0, negative=0.0)
+    pts.unpersist()  # the AUC reads its own checkpointed running totals from here on
     return auc.select(
         (F.col("positives") + F.col("negatives")).cast("bigint").alias("n"),
         F.col("positives").cast("bigint"), "auc",

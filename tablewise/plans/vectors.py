@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions import vectors as V
 from tablewise.operators import linalg
-from tablewise.workspace import table_path
+from tablewise.workspace import scratch_path, table_path
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,9 +21,15 @@ def _pair_status(df: DataFrame):
     )
 
 
-def vector_add(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Element-wise float sum of equal-length a and b per pair."""
+def vector_add(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Element-wise float sum of equal-length a and b per pair.
+
+    Pairs that cannot be added are written with pair_id and reason to
+    ``rejects_dir`` (a new folder under the shared checkpoint folder by default).
+    """
     pairs = _read(spark, data_dir, "vector_pairs")
+    rejects = pairs.select("pair_id", _pair_status(pairs).alias("reason")).filter(F.col("reason").isNotNull())
+    rejects.write.mode("overwrite").parquet(rejects_dir or scratch_path(spark, "vector_add_rejects"))
     ok = pairs.filter(_pair_status(pairs).isNull())
     return ok.select("pair_id", V.add_float(F.col("a"), F.col("b")).alias("total"))
 

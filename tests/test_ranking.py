@@ -81,3 +81,11 @@ def test_running_totals_survive_repartitioning(spark):
         for r in out:
             want = sum(v for g, s, v in rows if g == r["g"] and s < r["s"])
             assert r["v_before"] == want
+
+
+def test_one_class_against_the_rest(spark):
+    rows = [(0.1, 0), (0.2, 2), (0.3, 1), (0.4, 2), (0.9, 1)]
+    df = spark.createDataFrame(rows, "s double, y int")
+    got = roc_auc(df, "s", "y", positive=1, negative=None).first()
+    assert (got["positives"], got["negatives"]) == (2, 3)
+    assert got["auc"] == pytest.approx(brute_auc([(s, 1 if y == 1 else 0) for s, y in rows]))
