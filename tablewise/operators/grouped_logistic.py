@@ -1,11 +1,15 @@
 """Many small logistic regressions at once: one model per group, fitted jointly.
 
 pyspark.ml fits one model per call; fitting one per file in a driver loop
-would run a job per group.  Here every Newton step for *all* groups is one
-distributed aggregation: each task adds its rows' gradient and Hessian terms
-into per-group partial sums (map-side combine), so a group of any size is
-spread over many tasks.  Only the per-group (D+1)-sized step is solved in
-Python, on the aggregated table of one row per group.
+would run a job per group.  Instead groups are split by size (counted first):
+
+* groups of at most ``local_rows`` rows are solved in one task each with
+  ``applyInPandas`` (bounded memory per task, one pass for all of them);
+* larger groups are fitted by distributed Newton steps: each step for all of
+  them is one aggregation in which every task adds its rows' gradient and
+  Hessian terms into per-group partial sums (map-side combine), so a hot
+  group is spread over many tasks.  Only the (D+1)-sized step per group is
+  solved in Python, on the aggregated table of one row per group.
 
 Objective per group, on features standardised by their sample standard
 deviation (as pyspark.ml does):  mean log loss + reg_param / 2 * |w|^2,
@@ -26,11 +30,48 @@ from pyspark.sql import types as T
 
 from tablewise.operators.ranking import BROADCAST_ROW_LIMIT
 from tablewise.shipping import ship_with_tasks
-from tablewise.workspace import shared_dir
+from tablewise.workspace import reliable_checkpoint, shared_dir
 
 ship_with_tasks(__name__)
 
 
+def _newton_local(x: np.ndarray, y: np.ndarray, reg_param: float, max_iter: int, tol: float) -> np.ndarray:
+    """Intercept then weights (original scale) of one group's penalised fit by Newton steps."""
+    n, d = x.shape
+    mu = x.mean(axis=0)
+    sd = x.std(axis=0, ddof=1) if n > 1 else np.zeros(d)
+    safe = np.where(sd > 0, sd, 1.0)
+    z = np.where(sd > 0, (x - mu) / safe, 0.0)
+    z = np.hstack([z, np.ones((n, 1))])
+    pos = y.sum()
+    w = np.zeros(d + 1)
+    w[d] = np.log(pos / (n - pos))
+    pen = np.diag([reg_param] * d + [0.0])
+    for _ in range(max_iter):
+        p = 1.0 / (1.0 + np.exp(-(z @ w)))
+        g = z.T @ (p - y) / n + pen @ w
+        h = (z.T * (p * (1 - p))) @ z / n + pen
+        step = np.linalg.lstsq(h, g, rcond=None)[0]
+        w -= step
+        if np.max(np.abs(step)) < tol:
+            break
+    coef = np.where(sd > 0, w[:d] / safe, 0.0)
+    return np.concatenate([[w[d] - np.sum(np.where(sd > 0, w[:d] * mu / safe, 0.0))], coef])
+
+
+def _fit_each_group(group_cols: list[str], reg_param: float, max_iter: int, tol: float):
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.array([np.asarray(v, dtype=float) for v in pdf["_x"]])
+        y = pdf["_y"].to_numpy(dtype=float)
+        weights = _newton_local(x, y, reg_param, max_iter, tol)
+        out = {g: [pdf[g].iloc[0]] * len(weights) for g in group_cols}
+        out["term"] = ["intercept"] + [f"x{k}" for k in range(1, len(weights))]
+        out["weight"] = weights
+        return pd.DataFrame(out)
+
+    return fit
+
+
 def _newton_step(dims: int, reg_param: float):
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -70,11 +111,13 @@ def fit_grouped_logistic(
     reg_param: float = 0.01,
     max_iter: int = 50,
     tol: float = 1e-10,
+    local_rows: int = 1_000_000,
 ) -> DataFrame:
     """``group..., term, weight`` with terms 'intercept', 'x1'..'xD' per group.
 
     ``label_col`` must hold 1 for the positive class and 0 for the negative.
-    Group keys must be non-null.
+    Group keys must be non-null; all rows of a group have the same dimension.
+    Groups of at most ``local_rows`` rows are solved within one task each.
     """
     group_cols = list(group_cols)
     spark = points.sparkSession
@@ -94,9 +137,28 @@ def fit_grouped_logistic(
         *group_cols, "n", "d", *[f"m_{k}" for k in range(dims)], *[f"s_{k}" for k in range(dims)],
         F.log(F.col("_pos") / (F.col("n") - F.col("_pos"))).alias("b"),
         *[F.lit(0.0).alias(f"w_{k}") for k in range(dims)],
-    ).checkpoint(eager=True)
+    )
+    model = reliable_checkpoint(model)
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pts.schema.fields if f.name in group_cols)
+    out_schema_local = f"{key_schema}, term string, weight double"
+
+    # Bounded groups: one task each.
+    bounded = model.filter(F.col("n") <= local_rows).select(*group_cols)
+    if bounded.count() <= BROADCAST_ROW_LIMIT:
+        bounded = F.broadcast(bounded)
+    local_fits = pts.join(bounded, group_cols, "left_semi").groupBy(*group_cols).applyInPandas(
+        _fit_each_group(group_cols, reg_param, max_iter, tol), out_schema_local
+    )
+    local_fits = reliable_checkpoint(local_fits)
+
+    # Hot groups: distributed Newton steps.
+    model = model.filter(F.col("n") > local_rows)
     model_cols = model.columns
-    small = model.count() <= BROADCAST_ROW_LIMIT
+    hot_count = model.count()
+    if hot_count == 0:
+        pts.unpersist()
+        return local_fits
+    small = hot_count <= BROADCAST_ROW_LIMIT
 
     for _ in range(max_iter):
         side = F.broadcast(model) if small else model
@@ -118,7 +180,7 @@ def fit_grouped_logistic(
         )
         state = model.join(sums, group_cols, "inner")
         out_schema = T.StructType(list(state.schema.fields) + [T.StructField("step", T.DoubleType())])
-        stepped = state.mapInPandas(_newton_step(dims, reg_param), out_schema).checkpoint(eager=True)
+        stepped = reliable_checkpoint(state.mapInPandas(_newton_step(dims, reg_param), out_schema))
         largest = stepped.agg(F.max("step")).first()[0]
         model = stepped.select(*model_cols)
         if largest is None or largest < tol:
@@ -133,4 +195,5 @@ def fit_grouped_logistic(
         terms.append(F.struct(F.lit(f"x{k + 1}").alias("term"), w.alias("weight"), F.lit(k + 1).alias("k")))
     pts.unpersist()
     out = model.select(*group_cols, "d", F.inline(F.array(*terms)))
-    return out.filter(F.col("k") <= F.col("d")).select(*group_cols, "term", "weight")
+    distributed = out.filter(F.col("k") <= F.col("d")).select(*group_cols, "term", "weight")
+    return local_fits.unionByName(distributed)

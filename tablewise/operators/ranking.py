@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.shipping import ship_with_tasks
-from tablewise.workspace import shared_dir
+from tablewise.workspace import reliable_checkpoint, shared_dir
 
 ship_with_tasks(__name__)
 
@@ -118,7 +118,7 @@ def running_totals(
     )
     local = ranged.mapInPandas(_local_running(group_cols, value_cols), out_schema)
     # Both uses below must see one partitioning; a reliable checkpoint pins it.
-    local = local.checkpoint(eager=True)
+    local = reliable_checkpoint(local)
 
     totals = local.groupBy("_part", *group_cols).agg(
         *[F.sum(F.col(v).cast("double")).alias(f"_{v}_slice") for v in value_cols]

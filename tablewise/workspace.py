@@ -49,3 +49,19 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+
+    The frame is cached while it is written, so it is computed once (an
+    uncached checkpoint runs one job to count and a second to write).
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

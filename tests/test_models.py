@@ -52,7 +52,8 @@ def newton_reference(x: np.ndarray, y: np.ndarray, lam: float) -> np.ndarray:
     return np.concatenate([[w[-1] - np.sum(w[:-1] * mu / sd)], coef])
 
 
-def test_grouped_logistic_matches_newton_reference(spark):
+@pytest.mark.parametrize("local_rows", [1_000_000, 500])
+def test_grouped_logistic_matches_newton_reference(spark, local_rows):
     rng = np.random.default_rng(5)
     rows, expected = [], {}
     for g, d, n in [("a", 2, 300), ("b", 3, 150), ("hot", 2, 2000)]:
@@ -62,7 +63,8 @@ def test_grouped_logistic_matches_newton_reference(spark):
         rows += [(g, [float(v) for v in xi], float(yi)) for xi, yi in zip(x, y)]
     rows += [("one_class", [1.0, 2.0], 1.0), ("one_class", [2.0, 1.0], 1.0)]
     df = spark.createDataFrame(rows, "g string, features array<double>, y double").repartition(6)
-    got = fit_grouped_logistic(df, ["g"], "features", "y", reg_param=0.01).collect()
+    # local_rows=500 sends the 2000-row group through the distributed Newton steps.
+    got = fit_grouped_logistic(df, ["g"], "features", "y", reg_param=0.01, local_rows=local_rows).collect()
     by = {}
     for r in got:
         by.setdefault(r["g"], {})[r["term"]] = r["weight"]
