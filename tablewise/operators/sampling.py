@@ -18,6 +18,29 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def top_n_distinct(df: DataFrame, n: int, order: Sequence[Column], key: str) -> DataFrame:
+    """The first ``n`` distinct ``key`` values by ``order``, when rows sharing a key are copies.
+
+    Copies share their order values, so distinct keys first appear in a
+    prefix of the ordered raw rows: if the first ``m`` raw rows hold at least
+    ``n`` distinct keys, they hold the first ``n``.  Each round is a per-task
+    top-m (only m rows leave each task) de-duplicated on one small partition;
+    m starts just above n and doubles until the prefix suffices or covers the
+    table.  No full-table de-duplication shuffle is needed.
+    """
+    m = n + n // 10 + 16
+    total = None
+    while True:
+        candidates = df.orderBy(*order).limit(m).dropDuplicates([key])
+        if candidates.count() >= n:
+            break
+        total = df.count() if total is None else total
+        if m >= total:
+            break
+        m *= 2
+    return candidates.orderBy(*order).limit(n)
+
+
 def top_n_per_group(df: DataFrame, n: int, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows of each group by a total order.
 

@@ -13,7 +13,7 @@ from tablewise.functions.keyed import keyed_uniform
 from tablewise.operators.features import long_values, one_hot_table, vocabulary
 from tablewise.operators.profile import describe_numeric, histogram, moments
 from tablewise.operators.ranking import roc_auc, roc_auc_binned
-from tablewise.operators.sampling import partition_by_predicate, top_n
+from tablewise.operators.sampling import partition_by_predicate, top_n_distinct
 from tablewise.sources.bids import (
     BID_COLUMNS, ENCODED_CATEGORICALS, LABEL, MODEL_CATEGORICALS, MODEL_INPUT_COLUMNS,
     NUMERIC_BID_COLUMNS, distinct_bids, read_bids,
@@ -82,20 +82,20 @@ def shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """First ``n`` distinct bids by (Timestamp, BidId)."""
-    bids = distinct_bids(read_bids(spark, data_dir), ["Timestamp", "PublisherId"])
-    return top_n(bids, n, [F.col("Timestamp").asc(), F.col("BidId").asc()]).select(
-        "BidId", "Timestamp", "PublisherId"
-    )
+    """First ``n`` distinct bids by (Timestamp, BidId), without de-duplicating the whole table."""
+    bids = read_bids(spark, data_dir).select("BidId", "Timestamp", "PublisherId")
+    return top_n_distinct(bids, n, [F.col("Timestamp").asc(), F.col("BidId").asc()], "BidId")
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
-    """Exactly ``n`` distinct bids uniformly without replacement, keyed on BidId."""
-    bids = distinct_bids(read_bids(spark, data_dir), ["Timestamp", "PublisherId", "BidFloor", LABEL])
+    """Exactly ``n`` distinct bids uniformly without replacement, keyed on BidId.
+
+    The keyed uniform ``u`` is the same for every copy of a bid, so the sample
+    is a top-n on ``u`` over distinct bids, taken without a full-table shuffle.
+    """
+    bids = read_bids(spark, data_dir).select("BidId", "Timestamp", "PublisherId", "BidFloor", LABEL)
     keyed = bids.withColumn("u", keyed_uniform(F.col("BidId"), seed, "sample"))
-    return top_n(keyed, n, [F.col("u").asc(), F.col("BidId").asc()]).select(
-        "BidId", "Timestamp", "PublisherId", "BidFloor", LABEL, "u"
-    )
+    return top_n_distinct(keyed, n, [F.col("u").asc(), F.col("BidId").asc()], "BidId")
 
 
 def partition_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,14 @@ def test_holdout_vocabulary_ignores_unseen_test_values(spark, sf001):
     width = run.encoding.width
     assert entries.filter((F.col("position") < 0) | (F.col("position") >= width)).count() == 0
     assert not math.isnan(entries.agg(F.sum("value")).first()[0])
+
+
+def test_top_n_distinct_with_many_copies(spark):
+    from tablewise.operators.sampling import top_n_distinct
+
+    # Key 1 is sent 50 times; the first 5 distinct keys must still come back.
+    rows = [(1, 0.1)] * 50 + [(k, k / 100.0) for k in range(2, 40)] + [(3, 0.03)] * 5
+    df = spark.createDataFrame(rows, "k long, u double").repartition(4)
+    got = [r["k"] for r in top_n_distinct(df, 5, [F.col("u").asc(), F.col("k").asc()], "k").collect()]
+    assert got == [2, 3, 4, 5, 6]
+    assert top_n_distinct(df, 100, [F.col("u").asc(), F.col("k").asc()], "k").count() == 39
