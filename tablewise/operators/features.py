@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewise.operators.ranking import BROADCAST_ROW_LIMIT
 
@@ -205,10 +204,3 @@ def one_hot_table(df: DataFrame, columns: list[str], id_col: str) -> DataFrame:
     return values.join(table, ["column", "value"], "inner").select(
         id_col, "column", "value", "index", "hot", "width"
     )
-
-
-def schema_of_entries(id_type: T.DataType = T.LongType()) -> T.StructType:
-    return T.StructType([
-        T.StructField("BidId", id_type), T.StructField("position", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ])

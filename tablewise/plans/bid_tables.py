@@ -15,7 +15,7 @@ from tablewise.operators.profile import describe_numeric, histogram, moments
 from tablewise.operators.ranking import roc_auc, roc_auc_binned
 from tablewise.operators.sampling import partition_by_predicate, top_n_distinct
 from tablewise.sources.bids import (
-    BID_COLUMNS, ENCODED_CATEGORICALS, LABEL, MODEL_CATEGORICALS, MODEL_INPUT_COLUMNS,
+    ENCODED_CATEGORICALS, LABEL, MODEL_CATEGORICALS, MODEL_INPUT_COLUMNS,
     NUMERIC_BID_COLUMNS, distinct_bids, read_bids,
 )
 
@@ -132,8 +132,6 @@ def bid_group_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-assert len(BID_COLUMNS) == 29
-
 
 # ------------------------------------------------------------- reference SQL
 # Independent statements of exact results, in DuckDB SQL over tables of the

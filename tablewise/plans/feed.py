@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewise.plans.bid_model import train_bid_outcome_model
 from tablewise.sources.feed import load_feed, named_fields, split_lines
@@ -53,10 +52,6 @@ def bid_outcome_model_from_feed(spark: SparkSession, data_dir: str, output_dir:
     return train_bid_outcome_model(bids).report(f"{folder}/model")
 
 
-__all__ = [
-    "csv_scan", "rename_positional", "bid_feed_load", "bid_feed_quarantine",
-    "bid_outcome_model_from_feed", "F",
-]
 
 
 # ------------------------------------------------------------- reference SQL

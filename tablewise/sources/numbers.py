@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.text import DECIMAL_PATTERN, parse_once, whitespace_tokens
+from tablewise.functions.text import DECIMAL_PATTERN, double_text, parse_once, whitespace_tokens
 
 POINTS_FILE = r"(^|/)points_d([0-9]+)_[^/]*$"
 VALUES_FILE = r"(^|/)values_[^/]*$"
@@ -91,7 +91,7 @@ def scalar_values(lines: DataFrame) -> DataFrame:
 
 def points_text(points_df: DataFrame) -> Column:
     """Features then integer label, single-space separated, no trailing space."""
-    feats = F.transform("features", lambda x: x.cast("string"))
+    feats = F.transform("features", double_text)
     return F.concat_ws(" ", feats, F.col("label").cast("string"))
 
 
