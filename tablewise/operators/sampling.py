@@ -18,27 +18,45 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def top_n_distinct(df: DataFrame, n: int, order: Sequence[Column], key: str) -> DataFrame:
-    """The first ``n`` distinct ``key`` values by ``order``, when rows sharing a key are copies.
-
-    Copies share their order values, so distinct keys first appear in a
-    prefix of the ordered raw rows: if the first ``m`` raw rows hold at least
-    ``n`` distinct keys, they hold the first ``n``.  Each round is a per-task
-    top-m (only m rows leave each task) de-duplicated on one small partition;
-    m starts just above n and doubles until the prefix suffices or covers the
-    table.  No full-table de-duplication shuffle is needed.
+def top_n_distinct(df: DataFrame, n: int, order_cols: Sequence[str], key: str) -> DataFrame:
+    """The first ``n`` distinct ``key`` rows by ascending ``order_cols``, where rows sharing
+    a key are identical copies (``order_cols`` non-null, ending in a unique tie-break).
+
+    No full-table de-duplication and no limit larger than ``n``:
+
+    1. the bound is the order key of the n-th raw row (a per-task top-n);
+    2. distinct keys at or below the bound are counted: the filter reaches the
+       scan and partial aggregation collapses copies before the shuffle, so
+       even a bid sent millions of times moves at most one row per task;
+    3. with fewer than ``n`` distinct keys (copies filled the prefix) the bound
+       moves to the n-th raw row strictly after it and step 2 repeats.  Each
+       round passes at least one new key, so copies cost rounds, not memory.
     """
-    m = n + n // 10 + 16
-    total = None
+    spark = df.sparkSession
+    k = F.struct(*order_cols)
+    bound_schema = df.select(k.alias("k")).schema
+
+    def next_bound(after):
+        rest = df if after is None else df.filter(k > _scalar(spark, after, bound_schema))
+        return rest.orderBy(*order_cols).limit(n).select(F.max(k).alias("k")).first()["k"]
+
+    bound = next_bound(None)
+    if bound is None:
+        return df.limit(0)
     while True:
-        candidates = df.orderBy(*order).limit(m).dropDuplicates([key])
-        if candidates.count() >= n:
+        within = df.filter(k <= _scalar(spark, bound, bound_schema)).dropDuplicates([key])
+        if within.count() >= n:
             break
-        total = df.count() if total is None else total
-        if m >= total:
+        following = next_bound(bound)
+        if following is None:
             break
-        m *= 2
-    return candidates.orderBy(*order).limit(n)
+        bound = following
+    return within.orderBy(*order_cols).limit(n)
+
+
+def _scalar(spark, value, schema):
+    """A collected struct value as a typed scalar subquery (exact for every column type)."""
+    return spark.createDataFrame([(value,)], schema).select("k").scalar()
 
 
 def top_n_per_group(df: DataFrame, n: int, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:

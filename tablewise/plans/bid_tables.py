@@ -84,7 +84,7 @@ def shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """First ``n`` distinct bids by (Timestamp, BidId), without de-duplicating the whole table."""
     bids = read_bids(spark, data_dir).select("BidId", "Timestamp", "PublisherId")
-    return top_n_distinct(bids, n, [F.col("Timestamp").asc(), F.col("BidId").asc()], "BidId")
+    return top_n_distinct(bids, n, ["Timestamp", "BidId"], "BidId")
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
@@ -95,7 +95,7 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 4
     """
     bids = read_bids(spark, data_dir).select("BidId", "Timestamp", "PublisherId", "BidFloor", LABEL)
     keyed = bids.withColumn("u", keyed_uniform(F.col("BidId"), seed, "sample"))
-    return top_n_distinct(keyed, n, [F.col("u").asc(), F.col("BidId").asc()], "BidId")
+    return top_n_distinct(keyed, n, ["u", "BidId"], "BidId")
 
 
 def partition_rows(spark: SparkSession, data_dir: str) -> DataFrame:

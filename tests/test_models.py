@@ -109,9 +109,10 @@ def test_holdout_vocabulary_ignores_unseen_test_values(spark, sf001):
 def test_top_n_distinct_with_many_copies(spark):
     from tablewise.operators.sampling import top_n_distinct
 
-    # Key 1 is sent 50 times; the first 5 distinct keys must still come back.
-    rows = [(1, 0.1)] * 50 + [(k, k / 100.0) for k in range(2, 40)] + [(3, 0.03)] * 5
+    # Key 1 is sent 500 times and sorts near the front; key 3 is sent 6 times.
+    rows = [(1, 0.025)] * 500 + [(k, k / 100.0) for k in range(2, 40)] + [(3, 0.03)] * 5
     df = spark.createDataFrame(rows, "k long, u double").repartition(4)
-    got = [r["k"] for r in top_n_distinct(df, 5, [F.col("u").asc(), F.col("k").asc()], "k").collect()]
-    assert got == [2, 3, 4, 5, 6]
-    assert top_n_distinct(df, 100, [F.col("u").asc(), F.col("k").asc()], "k").count() == 39
+    got = [r["k"] for r in top_n_distinct(df, 5, ["u", "k"], "k").collect()]
+    assert got == [2, 1, 3, 4, 5]
+    assert top_n_distinct(df, 100, ["u", "k"], "k").count() == 39
+    assert top_n_distinct(df.limit(0), 5, ["u", "k"], "k").count() == 0
