@@ -29,8 +29,8 @@ from tablewise.workspace import scratch_path
 
 SEED = 42
 TRAIN_FRACTION = 0.8
-# The classic demo capped L-BFGS at 10 steps, which stops about 1% short of the
-# optimum on the bid table; the default solves to convergence (about 30 steps).
+# L-BFGS capped at 10 steps stops about 1% short of the optimum on the bid table;
+# the default solves to convergence (about 30 steps).
 MAX_ITER = 100
 REG_PARAM = 0.01
 

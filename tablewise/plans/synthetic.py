@@ -20,7 +20,7 @@ def _bid_rows(spark: SparkSession, data_dir: str) -> int:
 
 
 def _parts(n: int) -> int:
-    # At least the classic ten partitions; more as the range grows (about 1M ids each).
+    # At least ten partitions; more as the range grows (about 1M ids each).
     return max(RANGE_PARTS, -(-n // 1_000_000))
 
 
