@@ -24,21 +24,23 @@ def top_n_distinct(df: DataFrame, n: int, order_cols: Sequence[str], key: str) -
 
     No full-table de-duplication and no limit larger than ``n``:
 
-    1. the bound is the order key of the n-th raw row (a per-task top-n);
+    1. the bound is the order key of the m-th raw row, m a little above n so
+       that a few copies do not force a second round (a per-task top-m);
     2. distinct keys at or below the bound are counted: the filter reaches the
        scan and partial aggregation collapses copies before the shuffle, so
        even a bid sent millions of times moves at most one row per task;
     3. with fewer than ``n`` distinct keys (copies filled the prefix) the bound
-       moves to the n-th raw row strictly after it and step 2 repeats.  Each
+       moves to the m-th raw row strictly after it and step 2 repeats.  Each
        round passes at least one new key, so copies cost rounds, not memory.
     """
     spark = df.sparkSession
     k = F.struct(*order_cols)
     bound_schema = df.select(k.alias("k")).schema
+    m = n + n // 10 + 16
 
     def next_bound(after):
         rest = df if after is None else df.filter(k > _scalar(spark, after, bound_schema))
-        return rest.orderBy(*order_cols).limit(n).select(F.max(k).alias("k")).first()["k"]
+        return rest.orderBy(*order_cols).limit(m).select(F.max(k).alias("k")).first()["k"]
 
     bound = next_bound(None)
     if bound is None:

@@ -75,3 +75,46 @@ RENAME_POSITIONAL_SQL = f"""
 SELECT file_name, line_no, f[1] AS BidId, f[8] AS Timestamp, f[22] AS Zipcode, f[29] AS Outcome
 FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM bid_feed_lines) WHERE len(f) = 29
 """
+
+
+def _feed_load_sql() -> str:
+    """Typed bids of valid feed lines, one row per BidId, built from the declared column types."""
+    from tablewise.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, TIMESTAMP_PATTERN
+    from tablewise.sources.bids import BID_COLUMNS, BID_TYPES
+    from tablewise.sources.feed import HEADER_LINE
+
+    def rx(pattern: str) -> str:
+        return pattern.replace("^", "").replace("$", "")
+
+    checks, typed = [], []
+    for i, c in enumerate(BID_COLUMNS, start=1):
+        f = f"f[{i}]"
+        kind = BID_TYPES[c].simpleString()
+        if kind in ("bigint", "int"):
+            sql_type = "BIGINT" if kind == "bigint" else "INTEGER"
+            ok = (f"(regexp_full_match({f}, '{rx(INTEGER_PATTERN)}') "
+                  f"AND TRY_CAST(trim({f}) AS {sql_type}) IS NOT NULL)")
+            checks.append(ok if c == "BidId" else f"({f} IS NULL OR {ok})")
+            typed.append(f"TRY_CAST(trim({f}) AS {sql_type}) AS {c}")
+        elif kind == "double":
+            checks.append(f"({f} IS NULL OR (regexp_full_match({f}, '{rx(DECIMAL_PATTERN)}') "
+                          f"AND TRY_CAST(trim({f}) AS DOUBLE) IS NOT NULL))")
+            typed.append(f"TRY_CAST(trim({f}) AS DOUBLE) AS {c}")
+        elif kind == "timestamp_ntz":
+            checks.append(f"({f} IS NULL OR (regexp_full_match({f}, '{rx(TIMESTAMP_PATTERN)}') "
+                          f"AND TRY_CAST({f} AS TIMESTAMP) IS NOT NULL))")
+            typed.append(f"TRY_CAST({f} AS TIMESTAMP) AS {c}")
+        else:
+            typed.append(f"{f} AS {c}")
+    return f"""
+WITH f AS (SELECT line, {_FIELDS_SQL} AS f FROM bid_feed_lines),
+valid AS (SELECT {", ".join(typed)} FROM f
+          WHERE trim(line) <> '' AND line <> '{HEADER_LINE}' AND len(f) = 29
+            AND {" AND ".join(checks)})
+SELECT DISTINCT * FROM valid
+"""
+
+
+BID_FEED_LOAD_SQL = _feed_load_sql()
+
+BID_FEED_STREAM_LOAD_SQL = f"SELECT BidId, Timestamp, Zipcode, Outcome FROM ({BID_FEED_LOAD_SQL})"
