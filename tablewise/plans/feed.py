@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewise.plans.bid_model import train_bid_outcome_model
-from tablewise.sources.feed import load_feed, named_fields, split_lines
+from tablewise.sources.feed import classify_lines, load_feed, named_fields, split_lines
 from tablewise.workspace import scratch_path, table_path
 
 
@@ -35,6 +36,16 @@ def bid_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return load_feed(read_feed_lines(spark, data_dir)).write(folder).bids
 
 
+def bid_feed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: lines, valid (loadable) lines, skipped (blank or header) and quarantined lines."""
+    classified = classify_lines(read_feed_lines(spark, data_dir))
+    return classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("bigint").alias(s)
+          for s in ("valid", "skipped", "quarantined")],
+    )
+
+
 def bid_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that failed validation, with the first reason."""
     return load_feed(read_feed_lines(spark, data_dir)).quarantined
@@ -77,11 +88,10 @@ FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM bid_feed_lines) WHERE l
 """
 
 
-def _feed_load_sql() -> str:
-    """Typed bids of valid feed lines, one row per BidId, built from the declared column types."""
+def _feed_sql_parts() -> tuple[list[str], list[str]]:
+    """Per-field validity checks and typed projections, built from the declared column types."""
     from tablewise.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, TIMESTAMP_PATTERN
     from tablewise.sources.bids import BID_COLUMNS, BID_TYPES
-    from tablewise.sources.feed import HEADER_LINE
 
     def rx(pattern: str) -> str:
         return pattern.replace("^", "").replace("$", "")
@@ -106,6 +116,14 @@ def _feed_load_sql() -> str:
             typed.append(f"TRY_CAST({f} AS TIMESTAMP) AS {c}")
         else:
             typed.append(f"{f} AS {c}")
+    return checks, typed
+
+
+def _feed_load_sql() -> str:
+    """Typed bids of valid feed lines, one row per BidId."""
+    from tablewise.sources.feed import HEADER_LINE
+
+    checks, typed = _feed_sql_parts()
     return f"""
 WITH f AS (SELECT line, {_FIELDS_SQL} AS f FROM bid_feed_lines),
 valid AS (SELECT {", ".join(typed)} FROM f
@@ -115,6 +133,27 @@ SELECT DISTINCT * FROM valid
 """
 
 
+def _feed_line_counts_sql() -> str:
+    from tablewise.sources.feed import HEADER_LINE
+
+    checks, _ = _feed_sql_parts()
+    return f"""
+WITH f AS (SELECT file_name, line, {_FIELDS_SQL} AS f FROM bid_feed_lines),
+s AS (SELECT file_name,
+             CASE WHEN trim(line) = '' OR line = '{HEADER_LINE}' THEN 'skipped'
+                  WHEN len(f) = 29 AND {" AND ".join(checks)} THEN 'valid'
+                  ELSE 'quarantined' END AS status
+      FROM f)
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(CASE WHEN status = 'valid' THEN 1 ELSE 0 END) AS BIGINT) AS valid,
+       CAST(sum(CASE WHEN status = 'skipped' THEN 1 ELSE 0 END) AS BIGINT) AS skipped,
+       CAST(sum(CASE WHEN status = 'quarantined' THEN 1 ELSE 0 END) AS BIGINT) AS quarantined
+FROM s GROUP BY file_name
+"""
+
+
 BID_FEED_LOAD_SQL = _feed_load_sql()
 
+BID_FEED_LINE_COUNTS_SQL = _feed_line_counts_sql()
+
 BID_FEED_STREAM_LOAD_SQL = f"SELECT BidId, Timestamp, Zipcode, Outcome FROM ({BID_FEED_LOAD_SQL})"
