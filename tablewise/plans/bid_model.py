@@ -119,9 +119,14 @@ class BidOutcomeRun:
         ).parquet(f"{path}/vocabulary")
 
 
-def prepare_model_rows(bids: DataFrame, seed: int = SEED, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Distinct bids with every model column present, a 0/1 ``label`` and a ``split``."""
-    rows = model_rows(bids).withColumn("split", split_column(seed, train_fraction)).withColumn(
+def prepare_model_rows(
+    bids: DataFrame, seed: int = SEED, train_fraction: float = TRAIN_FRACTION, extra: list[str] | None = None
+) -> DataFrame:
+    """Distinct bids with every model column present, a 0/1 ``label`` and a ``split``.
+
+    ``extra`` columns ride along unchanged (for per-segment reports).
+    """
+    rows = model_rows(bids, extra).withColumn("split", split_column(seed, train_fraction)).withColumn(
         "label", F.col(LABEL).cast("double")
     )
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,6 +139,7 @@ def train_bid_outcome_model(
     train_fraction: float = TRAIN_FRACTION,
     max_iter: int = MAX_ITER,
     reg_param: float = REG_PARAM,
+    extra: list[str] | None = None,
 ) -> BidOutcomeRun:
     """Fit the bid outcome model.
 
@@ -141,7 +147,7 @@ def train_bid_outcome_model(
     test); ``'train'`` fits them on the train split only, so test categories
     never leak and unseen ones encode as zeros.
     """
-    rows = prepare_model_rows(bids, seed, train_fraction)
+    rows = prepare_model_rows(bids, seed, train_fraction, extra)
     vocab_rows = rows if vocabulary_from == "all" else rows.filter(F.col("split") == "train")
     encoding = CategoricalEncoding.fit(vocab_rows, MODEL_CATEGORICALS, MODEL_NUMERICS)
     train = encoding.transform(rows.filter(F.col("split") == "train"), "features")
@@ -169,6 +175,20 @@ def bid_outcome_model_holdout(spark: SparkSession, data_dir: str, output_dir: st
     return run.report(output_dir or scratch_path(spark, "bid_outcome_model_holdout"))
 
 
+def bid_model_auc_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split ROC AUC of the bid outcome model per PublisherId: where the model ranks well.
+
+    ``PublisherId, positives, negatives, auc`` (auc null when a publisher's test
+    bids hold one class).  The grouped AUC spreads a dominant publisher over
+    many tasks.
+    """
+    run = train_bid_outcome_model(read_bids(spark, data_dir), extra=["PublisherId"])
+    test = run.score(run.rows.filter(F.col("split") == "test"))
+    result = roc_auc(test, "probability", LABEL, ["PublisherId"])
+    run.release()
+    return result
+
+
 def bid_label_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome classes with their model label index and distinct-bid counts."""
     return label_classes(distinct_bids(read_bids(spark, data_dir), ["BidId", LABEL]))
