@@ -189,6 +189,26 @@ def bid_model_auc_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def bid_model_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of the bid outcome model on the test split.
+
+    Test bids in ``bins`` equal-width probability bins: ``bin`` (1..bins),
+    ``bids``, ``mean_probability`` and ``observed_rate`` (share with Outcome 1).
+    A well-calibrated model has the two means close in every populated bin.
+    One grouped aggregation with partial sums; no bin is ever collected.
+    """
+    run = train_bid_outcome_model(read_bids(spark, data_dir))
+    test = run.score(run.rows.filter(F.col("split") == "test"))
+    b = F.least(F.floor(F.col("probability") * bins).cast("int") + 1, F.lit(bins))
+    result = test.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("bids"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col(LABEL).cast("double")).alias("observed_rate"),
+    ).collect()
+    run.release()
+    return spark.createDataFrame(result, "bin int, bids bigint, mean_probability double, observed_rate double")
+
+
 def bid_label_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome classes with their model label index and distinct-bid counts."""
     return label_classes(distinct_bids(read_bids(spark, data_dir), ["BidId", LABEL]))

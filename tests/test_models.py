@@ -116,3 +116,12 @@ def test_top_n_distinct_with_many_copies(spark):
     assert got == [2, 1, 3, 4, 5]
     assert top_n_distinct(df, 100, ["u", "k"], "k").count() == 39
     assert top_n_distinct(df.limit(0), 5, ["u", "k"], "k").count() == 0
+
+
+def test_calibration_bins_cover_the_test_split(spark, sf001):
+    cal = bid_model.bid_model_calibration(spark, sf001).collect()
+    test_rows = {r["split"]: r["rows"] for r in bid_model.bid_outcome_model(spark, sf001).collect()}["test"]
+    assert sum(r["bids"] for r in cal) == test_rows
+    for r in cal:
+        assert 1 <= r["bin"] <= 10
+        assert (r["bin"] - 1) / 10 <= r["mean_probability"] <= r["bin"] / 10
