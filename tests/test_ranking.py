@@ -89,3 +89,23 @@ def test_one_class_against_the_rest(spark):
     got = roc_auc(df, "s", "y", positive=1, negative=None).first()
     assert (got["positives"], got["negatives"]) == (2, 3)
     assert got["auc"] == pytest.approx(brute_auc([(s, 1 if y == 1 else 0) for s, y in rows]))
+
+
+def test_running_totals_across_arrow_batches(spark):
+    # Tiny Arrow batches force group slices to continue from one batch into the next.
+    rows = [(g, float(i), (i * 7) % 5) for g in ["p", None, "q"] for i in range(57)]
+    single = [(float(i) / 3, (i * 11) % 4) for i in range(90)]
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        grouped = running_totals(spark.createDataFrame(rows, "g string, s double, v long").repartition(2),
+                                 ["g"], "s", ["v"]).collect()
+        ungrouped = running_totals(spark.createDataFrame(single, "s double, v long").repartition(3),
+                                   [], "s", ["v"]).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert len(grouped) == len(rows) and len(ungrouped) == len(single)
+    for r in grouped:
+        assert r["v_before"] == sum(v for g, s, v in rows if g == r["g"] and s < r["s"])
+    for r in ungrouped:
+        assert r["v_before"] == sum(v for s, v in single if s < r["s"])
