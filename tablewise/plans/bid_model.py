@@ -103,9 +103,11 @@ class BidOutcomeRun:
         self.save(folder)
         self.classes().write.mode("overwrite").parquet(f"{folder}/classes")
         self.weights().write.mode("overwrite").parquet(f"{folder}/weights")
-        metrics = self.metrics().collect()
+        found = {r["split"]: (r["split"], r["rows"], r["auc"]) for r in self.metrics().collect()}
         self.release()
-        return spark.createDataFrame(metrics, "split string, rows bigint, auc double")
+        # Always one row per split, an empty split reporting 0 rows and no AUC.
+        rows = [found.get(name, (name, 0, None)) for name in ("train", "test")]
+        return spark.createDataFrame(rows, "split string, rows bigint, auc double")
 
     def save(self, path: str) -> None:
         """Write the model and its vocabularies below ``path`` for later scoring."""
