@@ -51,8 +51,24 @@ def whitespace_tokens(line: Column) -> Column:
 
 
 def double_text(x: Column) -> Column:
-    """Shortest-round-trip decimal text of a double ('.0' kept for whole numbers)."""
-    return x.cast("string")
+    """Shortest-round-trip decimal text of a double, '.0' kept for whole numbers.
+
+    Spark prints the shortest digits but switches to exponent form from 1e7
+    ('1.0000007E7'); up to 1e16 the digits are moved back into plain decimal
+    form ('10000007.0'), the usual text for such numbers.  Other values keep
+    Spark's text, which reads back to the same double.
+    """
+    s = x.cast("string")
+    parts = r"^(-?)([0-9])\.([0-9]+)E([0-9]+)$"
+    sign = F.regexp_extract(s, parts, 1)
+    lead = F.regexp_extract(s, parts, 2)
+    frac = F.regexp_extract(s, parts, 3)
+    exp = F.regexp_extract(s, parts, 4)
+    e = F.when(exp != "", exp.cast("int"))
+    whole = F.concat(lead, F.rpad(F.substring(frac, 1, e), e, "0"))
+    tail = F.when(F.length(frac) > e, F.substring(frac, e + 1, 400)).otherwise(F.lit("0"))
+    plain = F.concat(sign, whole, F.lit("."), F.regexp_replace(tail, "^$", "0"))
+    return F.when(e.isNotNull() & (e < 16), plain).otherwise(s)
 
 
 def parse_once(df: DataFrame, keep: list[str], name: str, parsed: Column) -> DataFrame:

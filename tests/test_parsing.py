@@ -85,3 +85,16 @@ def test_numeric_lines_and_round_trip(spark):
 def test_expected_width_from_file_name(spark, name, width):
     got = spark.range(1).select(numbers.expected_width(F.lit(name))).first()[0]
     assert got == width
+
+
+def test_double_text_is_shortest_plain_decimal(spark):
+    import random
+
+    from tablewise.functions.text import double_text
+
+    rnd = random.Random(2)
+    vals = [0.7, 2.0999999999999996, -3.5, 123.0, 1e7, -1e7, 12345678901.2, 9.999999999999998e15]
+    vals += [rnd.uniform(1e7, 1e16) for _ in range(300)] + [i * 0.7 for i in range(14_285_700, 14_285_800)]
+    got = spark.createDataFrame([(v,) for v in vals], "x double").select("x", double_text(F.col("x")).alias("t"))
+    for r in got.collect():
+        assert r["t"] == repr(r["x"]) and float(r["t"]) == r["x"]
