@@ -229,6 +229,13 @@ def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.weights()
 
 
+def fit_logistic_weights_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named weights of the model whose vocabularies come from the train split only."""
+    run = train_bid_outcome_model(read_bids(spark, data_dir), vocabulary_from="train")
+    run.release()
+    return run.weights()
+
+
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split bids with P(Outcome = 1), predicted class and label."""
     run = train_bid_outcome_model(read_bids(spark, data_dir))

@@ -46,6 +46,12 @@ def bid_feed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bid_feed_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed lines counted by reason (what is wrong with the feed, and how often)."""
+    bad = load_feed(read_feed_lines(spark, data_dir)).quarantined
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def bid_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that failed validation, with the first reason."""
     return load_feed(read_feed_lines(spark, data_dir)).quarantined
