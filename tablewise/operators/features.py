@@ -26,11 +26,13 @@ from tablewise.operators.ranking import BROADCAST_ROW_LIMIT
 
 
 def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Unpivot ``columns`` into ``(keep..., column, value)`` rows; values as exact text."""
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]
-    )
-    return df.select(*(keep or []), F.inline(pairs))
+    """Unpivot ``columns`` into ``(keep..., column, value)`` rows; values as exact text.
+
+    Plans as one ``Expand`` inside whole-stage code generation.
+    """
+    keep = list(keep or [])
+    as_text = df.select(*keep, *[F.col(c).cast("string").alias(c) for c in columns])
+    return as_text.unpivot(keep, columns, "column", "value")
 
 
 def vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
