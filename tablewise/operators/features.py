@@ -31,8 +31,12 @@ def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None
     Plans as one ``Expand`` inside whole-stage code generation.
     """
     keep = list(keep or [])
-    as_text = df.select(*keep, *[F.col(c).cast("string").alias(c) for c in columns])
-    return as_text.unpivot(keep, columns, "column", "value")
+    # A kept column may also be unpivoted: carry it under a temporary name.
+    kept = {k: (f"__keep_{k}" if k in columns else k) for k in keep}
+    as_text = df.select(*[F.col(k).alias(kept[k]) for k in keep],
+                        *[F.col(c).cast("string").alias(c) for c in columns])
+    out = as_text.unpivot(list(kept.values()), columns, "column", "value")
+    return out.select(*[F.col(kept[k]).alias(k) for k in keep], "column", "value")
 
 
 def vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:

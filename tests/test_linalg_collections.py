@@ -90,3 +90,11 @@ def test_sparse_fault_order(spark):
     )
     got = [r[0] for r in df.select(sparse_fault(F.col("size"), F.col("indices"), F.col("vals"))).collect()]
     assert got == [None, "range", "order", "order", "length", "null", None]
+
+
+def test_long_values_keeps_a_column_that_is_also_unpivoted(spark):
+    from tablewise.operators.features import long_values
+
+    df = spark.createDataFrame([(1, "a", 5), (2, None, 6)], "id long, c1 string, c2 int")
+    rows = sorted(map(tuple, long_values(df, ["c1", "c2"], ["id", "c1"]).collect()), key=repr)
+    assert rows == sorted([(1, "a", "c1", "a"), (1, "a", "c2", "5"), (2, None, "c1", None), (2, None, "c2", "6")], key=repr)
