@@ -27,7 +27,7 @@ def bid_feed_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines ingested as a stream; the typed bids it loaded (BidId, Timestamp, Zipcode, Outcome)."""
     home = _home(spark, "bid_feed", data_dir)
     schema = spark.read.parquet(table_path(data_dir, "bid_feed_lines")).schema
-    lines = feed_stream.read_table_stream(spark, data_dir, "bid_feed_lines.parquet", schema)
+    lines = feed_stream.read_table_stream(spark, table_path(data_dir, "bid_feed_lines"), schema)
     query = feed_stream.start_feed_ingest(lines, f"{home}/out", f"{home}/checkpoint")
     query.awaitTermination()
     return feed_stream.loaded_bids(spark, f"{home}/out").select("BidId", "Timestamp", "Zipcode", "Outcome")
@@ -44,7 +44,7 @@ def bid_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         run.save(model_dir)
         encoding, model = run.encoding, run.model
     schema = read_bids(spark, data_dir).schema
-    stream = feed_stream.read_table_stream(spark, data_dir, "bids.parquet", schema)
+    stream = feed_stream.read_table_stream(spark, table_path(data_dir, "bids"), schema)
     query = scoring_stream.start_scoring(stream, encoding, model, f"{home}/out", f"{home}/checkpoint")
     query.awaitTermination()
     return scoring_stream.scored_bids(spark, f"{home}/out")

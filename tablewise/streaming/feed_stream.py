@@ -19,14 +19,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewise.sources.feed import classify_lines, quarantine, typed_bids
 
 
-def read_table_stream(spark: SparkSession, folder: str, table_file: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files named ``table_file`` (a glob) that land in ``folder``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", table_file)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """Stream a Parquet table as its files land.
+
+    ``table`` is either a folder of part files (every file landing in it is
+    streamed) or a single Parquet file (streamed from its folder, matching
+    only its name).
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, table):
+        return reader.parquet(table)
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _dedupe_key() -> F.Column:

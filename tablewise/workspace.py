@@ -17,21 +17,31 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting one only in local mode."""
+    """The session's shared folder (``spark.checkpoint.dir``), stable across applications.
+
+    Spark checkpoints RDDs into a per-application subfolder of it; paths built
+    here (stream checkpoints, saved models, outputs) use the configured folder
+    itself, so a new session finds what an earlier one wrote.  Only a
+    local-mode session without the setting gets a fresh local folder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        # Set programmatically: the application subfolder sits below the chosen folder.
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="tablewise-")
-    sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
-    return sc.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

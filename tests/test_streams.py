@@ -68,3 +68,25 @@ def test_scoring_stream_scores_each_bid_once(spark, sf001, tmp_path):
     batch = {r["BidId"]: r["probability"] for r in run.score(eligible.dropDuplicates(["BidId"])).collect()}
     for r in scored.collect():
         assert abs(r["probability"] - batch[r["BidId"]]) < 1e-12
+
+
+def test_shared_paths_are_the_configured_folder(spark):
+    from tablewise.workspace import shared_dir, stable_path
+
+    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert shared_dir(spark) == configured
+    assert stable_path(spark, "streams", "x") == stable_path(spark, "streams", "x") == f"{configured}/streams/x"
+
+
+def test_feed_stream_job_reads_a_folder_table_and_resumes(spark, sf001, tmp_path):
+    from tablewise.plans import feed as feed_jobs
+    from tablewise.plans import streams
+
+    data_dir = str(tmp_path / "data")
+    lines = spark.read.parquet(os.path.join(sf001, "bid_feed_lines.parquet"))
+    lines.repartition(3).write.parquet(os.path.join(data_dir, "bid_feed_lines.parquet"))  # a folder of parts
+    first = streams.bid_feed_stream_load(spark, data_dir).collect()
+    again = streams.bid_feed_stream_load(spark, data_dir).collect()
+    batch = feed_jobs.bid_feed_load(spark, data_dir).select("BidId", "Timestamp", "Zipcode", "Outcome").collect()
+    assert len(first) > 0
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again)) == sorted(map(tuple, batch))
