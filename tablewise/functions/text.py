@@ -41,8 +41,9 @@ def is_integer_text(s: Column) -> Column:
 
 
 def is_decimal_text(s: Column) -> Column:
-    """True when ``s`` is a finite decimal literal (plain or exponent form)."""
-    return s.rlike(DECIMAL_PATTERN) & s.try_cast("double").isNotNull()
+    """True when ``s`` is a finite decimal literal (plain or exponent form; '1e400' overflows)."""
+    value = F.trim(s).try_cast("double")
+    return s.rlike(DECIMAL_PATTERN) & value.isNotNull() & (F.abs(value) != F.lit(float("inf")))
 
 
 def whitespace_tokens(line: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerM
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.ranking import BROADCAST_ROW_LIMIT
+from tablewise.operators.ranking import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 
 def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -204,8 +204,7 @@ def one_hot_table(df: DataFrame, columns: list[str], id_col: str) -> DataFrame:
         F.when(F.col("index") < F.col("k") - 1, F.col("index")).cast("int").alias("hot"),
         (F.col("k") - 1).cast("int").alias("width"),
     )
-    if table.count() <= BROADCAST_ROW_LIMIT:
-        table = F.broadcast(table)
+    table = broadcast_if_small(table)
     values = long_values(df, columns, [id_col]).filter(F.col("value").isNotNull())
     return values.join(table, ["column", "value"], "inner").select(
         id_col, "column", "value", "index", "hot", "width"

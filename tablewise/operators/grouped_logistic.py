@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewise.operators.ranking import BROADCAST_ROW_LIMIT
+from tablewise.operators.ranking import BROADCAST_ROW_LIMIT, broadcast_if_small
 from tablewise.shipping import ship_with_tasks
 from tablewise.workspace import reliable_checkpoint, shared_dir
 
@@ -143,9 +143,7 @@ def fit_grouped_logistic(
     out_schema_local = f"{key_schema}, term string, weight double"
 
     # Bounded groups: one task each.
-    bounded = model.filter(F.col("n") <= local_rows).select(*group_cols)
-    if bounded.count() <= BROADCAST_ROW_LIMIT:
-        bounded = F.broadcast(bounded)
+    bounded = broadcast_if_small(model.filter(F.col("n") <= local_rows).select(*group_cols))
     local_fits = pts.join(bounded, group_cols, "left_semi").groupBy(*group_cols).applyInPandas(
         _fit_each_group(group_cols, reg_param, max_iter, tol), out_schema_local
     )

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.operators.ranking import BROADCAST_ROW_LIMIT
+from tablewise.operators.ranking import broadcast_if_small
 
 
 def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
+    return broadcast_if_small(df)
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -55,7 +55,9 @@ def _dense_frame(vectors: DataFrame, shapes: DataFrame, length_col: str, index_n
 def matrix_vector(cells: DataFrame, shapes: DataFrame, vectors: DataFrame) -> DataFrame:
     """``vector_id, matrix_id, i, value`` = sum_j M[i, j] x[j] for every row i of the shape."""
     m = cells_in_shape(cells, shapes)
-    x = vectors.select("vector_id", "matrix_id", F.col("i").alias("j"), F.col("value").alias("x"))
+    x = vectors.dropDuplicates(["vector_id", "i"]).select(
+        "vector_id", "matrix_id", F.col("i").alias("j"), F.col("value").alias("x")
+    )
     sums = m.join(x, ["matrix_id", "j"], "inner").groupBy("vector_id", "i").agg(
         F.sum(F.col("value") * F.col("x")).alias("_sum")
     )
@@ -68,7 +70,7 @@ def matrix_vector(cells: DataFrame, shapes: DataFrame, vectors: DataFrame) -> Da
 def vector_matrix(cells: DataFrame, shapes: DataFrame, vectors: DataFrame) -> DataFrame:
     """``vector_id, matrix_id, j, value`` = sum_i x[i] M[i, j] for every column j of the shape."""
     m = cells_in_shape(cells, shapes)
-    x = vectors.select("vector_id", "matrix_id", "i", F.col("value").alias("x"))
+    x = vectors.dropDuplicates(["vector_id", "i"]).select("vector_id", "matrix_id", "i", F.col("value").alias("x"))
     sums = m.join(x, ["matrix_id", "i"], "inner").groupBy("vector_id", "j").agg(
         F.sum(F.col("x") * F.col("value")).alias("_sum")
     )

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,16 @@ ship_with_tasks(__name__)
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else as is (shuffle join).
+
+    The side is cached before it is counted, so the join reuses the counted
+    rows instead of computing the side a second time.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def _partition_count(df: DataFrame) -> int:
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -129,8 +140,7 @@ def running_totals(
         *[F.col(g).alias(f"_o_{g}") for g in group_cols],
         *[F.coalesce(F.sum(f"_{v}_slice").over(w), F.lit(0.0)).alias(f"_{v}_offset") for v in value_cols],
     )
-    if offsets.count() <= BROADCAST_ROW_LIMIT:
-        offsets = F.broadcast(offsets)
+    offsets = broadcast_if_small(offsets)
     cond = [F.col("_part") == F.col("_o_part")] + [
         F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group_cols
     ]
@@ -219,9 +229,10 @@ def roc_auc_binned(
         "one", F.lit(1)
     )
     ranked = running_totals(counts, group_cols, "_score", ["one"])
-    sizes = counts.groupBy(*group_cols).agg(F.count("*").alias("_distinct"))
-    if sizes.count() <= BROADCAST_ROW_LIMIT:
-        sizes = F.broadcast(sizes)
+    # Distinct scores per group, from the materialised running totals (no second pass over the input).
+    sizes = broadcast_if_small(
+        ranked.groupBy(*group_cols).agg((F.max("one_before") + 1).cast("long").alias("_distinct"))
+    )
     grouped = ranked.join(
         sizes.select(*[F.col(g).alias(f"_s_{g}") for g in group_cols], "_distinct"),
         [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in group_cols],

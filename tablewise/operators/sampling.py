@@ -72,7 +72,7 @@ def top_n_per_group(df: DataFrame, n: int, group_cols: Sequence[str], order: Seq
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")
 
 
-def partition_by_predicate(df: DataFrame, predicate: Column, yes: str = "yes", no: str = "no") -> Column:
+def partition_by_predicate(predicate: Column, yes: str = "yes", no: str = "no") -> Column:
     """Side label: ``yes`` when the predicate holds, ``no`` when it is false or null."""
     return F.when(F.coalesce(predicate, F.lit(False)), F.lit(yes)).otherwise(F.lit(no))
 

@@ -101,7 +101,7 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 4
 def partition_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct bid on side 'yes' (BidFloor > 1.0) or 'no' (false or null)."""
     bids = distinct_bids(read_bids(spark, data_dir), ["BidFloor"])
-    return bids.select("BidId", partition_by_predicate(bids, F.col("BidFloor") > 1.0).alias("side"))
+    return bids.select("BidId", partition_by_predicate(F.col("BidFloor") > 1.0).alias("side"))
 
 
 def bid_floor_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

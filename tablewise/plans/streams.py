@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.plans.bid_model import train_bid_outcome_model
 from tablewise.sources.bids import read_bids
 from tablewise.streaming import feed_stream, scoring_stream
-from tablewise.workspace import stable_path, table_path
+from tablewise.workspace import is_directory, stable_path, table_path
 
 
 def _home(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -37,11 +37,12 @@ def bid_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bids scored on a stream by the fitted outcome model: BidId, Timestamp, probability."""
     home = _home(spark, "bid_scoring", data_dir)
     model_dir = f"{home}/model"
-    try:
+    if is_directory(spark, f"{model_dir}/model") and is_directory(spark, f"{model_dir}/vocabulary"):
         encoding, model = scoring_stream.load_run(spark, model_dir)
-    except Exception:
+    else:
         run = train_bid_outcome_model(read_bids(spark, data_dir))
         run.save(model_dir)
+        run.release()
         encoding, model = run.encoding, run.model
     schema = read_bids(spark, data_dir).schema
     stream = feed_stream.read_table_stream(spark, table_path(data_dir, "bids"), schema)

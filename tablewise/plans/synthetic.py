@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.partitions import double_values, map_partitions
 from tablewise.sources.bids import read_bids
-from tablewise.sources.generators import integer_range
+from tablewise.sources.generators import integer_range, range_parts
 from tablewise.workspace import table_path
 
 RANGE_START = 1
@@ -19,21 +19,16 @@ def _bid_rows(spark: SparkSession, data_dir: str) -> int:
     return read_bids(spark, data_dir).count()
 
 
-def _parts(n: int) -> int:
-    # At least ten partitions; more as the range grows (about 1M ids each).
-    return max(RANGE_PARTS, -(-n // 1_000_000))
-
-
 def range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integers start .. start + N - 1 (N = stored bid rows) as a partitioned ``id`` column."""
     n = _bid_rows(spark, data_dir)
-    return integer_range(spark, RANGE_START, RANGE_START + n, RANGE_STEP, _parts(n))
+    return integer_range(spark, RANGE_START, RANGE_START + n, RANGE_STEP, range_parts(spark, n, RANGE_PARTS))
 
 
 def map_partitions_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bid-sized range passed partition by partition through a doubling function."""
     n = _bid_rows(spark, data_dir)
-    ids = integer_range(spark, RANGE_START, RANGE_START + n, RANGE_STEP, _parts(n))
+    ids = integer_range(spark, RANGE_START, RANGE_START + n, RANGE_STEP, range_parts(spark, n, RANGE_PARTS))
     return map_partitions(ids, double_values("id", "value"), "id long, value long")
 
 

@@ -128,10 +128,14 @@ class FeedLoad:
 def load_feed(lines: DataFrame, bids_path: str | None = None, quarantine_path: str | None = None) -> FeedLoad:
     """Type the feed; optionally write the bid table and quarantine as Parquet."""
     classified = classify_lines(lines)
-    bids = typed_bids(classified).dropDuplicates(["BidId"])
-    bad = quarantine(classified)
-    if bids_path:
-        bids.write.mode("overwrite").parquet(bids_path)
-    if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    return FeedLoad(bids, bad, classified)
+    load = FeedLoad(typed_bids(classified).dropDuplicates(["BidId"]), quarantine(classified), classified)
+    if bids_path or quarantine_path:
+        classified.persist(StorageLevel.MEMORY_AND_DISK)  # parse once for both outputs
+        try:
+            if bids_path:
+                load.bids.write.mode("overwrite").parquet(bids_path)
+            if quarantine_path:
+                load.quarantined.write.mode("overwrite").parquet(quarantine_path)
+        finally:
+            classified.unpersist()
+    return load

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from tablewise.functions.keyed import keyed_normal
 
 
-def _parts(spark: SparkSession, n: int, rows_per_part: int = 1_000_000) -> int:
-    return max(spark.sparkContext.defaultParallelism, -(-n // rows_per_part), 1)
+def range_parts(spark: SparkSession, n: int, minimum: int | None = None, rows_per_part: int = 1_000_000) -> int:
+    """Partitions for n generated rows: about ``rows_per_part`` each, at least ``minimum``
+    (default: the cluster's parallelism)."""
+    floor = spark.sparkContext.defaultParallelism if minimum is None else minimum
+    return max(floor, -(-n // rows_per_part), 1)
 
 
 def integer_range(spark: SparkSession, start: int, end: int, step: int = 1, parts: int | None = None) -> DataFrame:
@@ -21,12 +24,12 @@ def integer_range(spark: SparkSession, start: int, end: int, step: int = 1, part
     if step == 0:
         raise ValueError("step must not be 0")
     n = max(0, -(-(end - start) // step))
-    return spark.range(start, end, step, parts or _parts(spark, n))
+    return spark.range(start, end, step, parts or range_parts(spark, n))
 
 
 def ramp_points(spark: SparkSession, n: int, dims: int = 2, scale: float = 0.7, threshold: int = 50) -> DataFrame:
     """``id, features, label``: every coordinate is id * scale; label 0 below ``threshold``."""
-    ids = spark.range(1, n + 1, 1, _parts(spark, n))
+    ids = spark.range(1, n + 1, 1, range_parts(spark, n))
     x = F.col("id").cast("double") * F.lit(float(scale))
     return ids.select(
         "id",
@@ -37,7 +40,7 @@ def ramp_points(spark: SparkSession, n: int, dims: int = 2, scale: float = 0.7,
 
 def gaussian_points(spark: SparkSession, n: int, dims: int = 2, scale: float = 0.7, seed: int = 42) -> DataFrame:
     """``id, features, label``: label = id parity; coordinate d = N(0, 1) + label * scale."""
-    ids = spark.range(1, n + 1, 1, _parts(spark, n))
+    ids = spark.range(1, n + 1, 1, range_parts(spark, n))
     label = (F.col("id") % 2).cast("int")
     feats = [
         keyed_normal(F.col("id"), seed, f"g{d}a", f"g{d}b") + label.cast("double") * F.lit(float(scale))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.text import DECIMAL_PATTERN, double_text, parse_once, whitespace_tokens
+from tablewise.functions.text import double_text, is_decimal_text, parse_once, whitespace_tokens
 
 POINTS_FILE = r"(^|/)points_d([0-9]+)_[^/]*$"
 VALUES_FILE = r"(^|/)values_[^/]*$"
@@ -34,7 +34,7 @@ def expected_width(file_name: Column) -> Column:
 
 
 def _finite_token(t: Column) -> Column:
-    return t.rlike(DECIMAL_PATTERN) & (F.abs(t.try_cast("double")) != F.lit(float("inf")))
+    return is_decimal_text(t)
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def points(lines: DataFrame) -> DataFrame:
     return rows.select(
         "file_name", "line_no",
         F.when(F.size("values") > 0, F.slice("values", 1, F.greatest(F.size("values") - 1, F.lit(0)))).alias("features"),
-        F.try_element_at("values", F.lit(-1)).try_cast("int").alias("label"),
+        # Labels are written as integers; a fractional one rounds to the nearest (halves away from zero).
+        F.round(F.try_element_at("values", F.lit(-1))).try_cast("int").alias("label"),
     )
 
 

@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.sources.feed import classify_lines, quarantine, typed_bids
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+from tablewise.workspace import is_directory
 
 
 def read_table_stream(spark: SparkSession, table: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -34,7 +28,7 @@ def read_table_stream(spark: SparkSession, table: str, schema, files_per_batch:
     only its name).
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if _is_directory(spark, table):
+    if is_directory(spark, table):
         return reader.parquet(table)
     folder, name = table.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)

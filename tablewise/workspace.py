@@ -75,3 +75,11 @@ def reliable_checkpoint(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder (on any Hadoop-compatible file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

@@ -98,3 +98,10 @@ def test_double_text_is_shortest_plain_decimal(spark):
     got = spark.createDataFrame([(v,) for v in vals], "x double").select("x", double_text(F.col("x")).alias("t"))
     for r in got.collect():
         assert r["t"] == repr(r["x"]) and float(r["t"]) == r["x"]
+
+
+def test_overflowing_decimals_are_not_finite(spark):
+    from tablewise.functions.text import is_decimal_text
+
+    df = spark.createDataFrame([("1e400",), ("-1e309",), ("1e308",), (" 2.5 ",), ("NaN",), ("inf",)], "s string")
+    assert [r[0] for r in df.select(is_decimal_text(F.col("s"))).collect()] == [False, False, True, True, False, False]
