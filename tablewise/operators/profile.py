@@ -85,6 +85,37 @@ def padded_extent(df: DataFrame, value: Column, group_cols: Sequence[str] = (),
     )
 
 
+def _finite(df: DataFrame, value: str, keep: Sequence[str] = ()) -> DataFrame:
+    x = F.col(value).cast("double")
+    return df.select(*keep, x.alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v") & (F.abs("_v") != F.lit(float("inf")))
+    )
+
+
+def _bin_of(v: Column, lo: Column, hi: Column, bins: int) -> Column:
+    raw = F.floor((v - lo) / (hi - lo) * F.lit(float(bins))).cast("int") + 1
+    return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
+
+
+def _histogram_whole(df: DataFrame, value: str, bins: int) -> DataFrame:
+    """Histogram of a whole column: the extent is read as a scalar subquery (no join)."""
+    finite = _finite(df, value)
+    extent = finite.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi")).alias("e")).scalar()
+    lo, hi = extent.getField("lo"), extent.getField("hi")
+    counted = finite.groupBy(_bin_of(F.col("_v"), lo, hi, bins).alias("_c_bin")).agg(
+        F.count(F.lit(1)).alias("_count")
+    )
+    width = (hi - lo) / F.lit(float(bins))
+    frame = df.sparkSession.range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (lo + (F.col("id") - 1) * width).alias("low"),
+        F.when(F.col("id") == bins, hi).otherwise(lo + F.col("id") * width).alias("high"),
+    ).filter(F.col("low").isNotNull())
+    return frame.join(counted, frame["bin"] == counted["_c_bin"], "left").select(
+        "bin", "low", "high", F.coalesce(F.col("_count"), F.lit(0)).cast("bigint").alias("count")
+    )
+
+
 def histogram(df: DataFrame, value: str, group_cols: Sequence[str] = (), bins: int = 20) -> DataFrame:
     """``group..., bin, low, high, count`` over ``bins`` equal-width bins per group.
 
@@ -94,8 +125,8 @@ def histogram(df: DataFrame, value: str, group_cols: Sequence[str] = (), bins: i
     """
     visible = list(group_cols)
     if not visible:
-        df = df.withColumn("_all", F.lit(0))
-    group_cols = visible or ["_all"]
+        return _histogram_whole(df, value, bins)
+    group_cols = visible
     x = F.col(value).cast("double")
     finite = df.select(*group_cols, x.alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v") & (F.abs("_v") != F.lit(float("inf")))

@@ -24,3 +24,26 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "ReadSchema: struct<BidId:bigint,TrafficType:string" in plan
     assert "Model" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "PushedFilters: [IsNotNull(Outcome)]" in plan
+
+
+def _all_jobs():
+    import inspect
+
+    from tablewise.plans import bid_model, points, streams, synthetic
+
+    jobs = []
+    for module in (bid_model, bid_tables, collections, feed, points, students, synthetic, vectors, streams):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+                jobs.append(fn)
+    return jobs
+
+
+ALL_JOBS = _all_jobs()
+
+
+@pytest.mark.parametrize("job", ALL_JOBS, ids=[f"{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}" for j in ALL_JOBS])
+def test_no_cartesian_products(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
