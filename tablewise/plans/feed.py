@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.plans.bid_model import train_bid_outcome_model
 from tablewise.sources.feed import classify_lines, load_feed, named_fields, split_lines
+from tablewise.sources.raw_lines import read_lines
 from tablewise.workspace import scratch_path, table_path
 
 
@@ -57,6 +58,16 @@ def bid_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_feed(read_feed_lines(spark, data_dir)).quarantined
 
 
+def load_feed_files(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Load raw headerless bid CSV files (a file, folder or glob) into the typed bid table.
+
+    Same validation and outputs as ``bid_feed_load`` (bids, quarantine, line
+    counts below ``output_dir``), reading the files themselves.
+    """
+    folder = output_dir or scratch_path(spark, "bid_feed_files")
+    return load_feed(read_lines(spark, path)).write(folder).bids
+
+
 def bid_outcome_model_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bid outcome model trained end to end from raw feed lines.
 

@@ -12,6 +12,7 @@ from tablewise.operators.profile import histogram as histogram_op
 from tablewise.operators.ranking import roc_auc
 from tablewise.operators.sampling import top_n_per_group
 from tablewise.sources import generators, numbers
+from tablewise.sources.raw_lines import read_lines
 from tablewise.sources.bids import read_bids
 from tablewise.workspace import scratch_path, table_path
 
@@ -33,6 +34,12 @@ def numeric_text_scan(spark: SparkSession, data_dir: str, quarantine_dir: str |
     return numbers.scan(read_number_lines(spark, data_dir), folder).rows
 
 
+def scan_number_files(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid lines of whitespace-separated numeric files (a file, folder or glob) as arrays of doubles."""
+    folder = quarantine_dir or scratch_path(spark, "number_files_quarantine")
+    return numbers.scan(read_lines(spark, path), folder).rows
+
+
 def numeric_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the wrong width or with a non-finite token, with the reason."""
     return numbers.scan(read_number_lines(spark, data_dir)).quarantined

@@ -1,5 +1,7 @@
 """Text parsing of CSV feed lines, JSON student lines and numeric text on built rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,38 @@ def test_overflowing_decimals_are_not_finite(spark):
 
     df = spark.createDataFrame([("1e400",), ("-1e309",), ("1e308",), (" 2.5 ",), ("NaN",), ("inf",)], "s string")
     assert [r[0] for r in df.select(is_decimal_text(F.col("s"))).collect()] == [False, False, True, True, False, False]
+
+
+def test_read_lines_numbers_lines_across_many_splits(spark, tmp_path):
+    from tablewise.sources.raw_lines import read_lines
+
+    expected = {}
+    for k in range(3):
+        # Made-up feed lines for the test, including blank lines.
+        lines = [f"{k},{i},x" if i % 17 else "" for i in range(1, 251)]
+        ending = "\r\n" if k == 2 else "\n"
+        (tmp_path / f"part_{k}.csv").write_text(ending.join(lines) + ending)
+        expected.update({(f"part_{k}.csv", i + 1): s for i, s in enumerate(lines)})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")  # many splits per file
+    try:
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in read_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
+
+
+def test_file_loaders_match_table_loaders(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from tablewise.plans import feed as feed_jobs
+
+    rows = pq.read_table(os.path.join(sf001, "bid_feed_lines.parquet")).to_pylist()
+    by_file = {}
+    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, lines in by_file.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    from_files = feed_jobs.load_feed_files(spark, str(tmp_path)).collect()
+    from_table = feed_jobs.bid_feed_load(spark, sf001).collect()
+    assert sorted(map(tuple, from_files)) == sorted(map(tuple, from_table))
