@@ -40,6 +40,23 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stats.select(F.inline(rows))
 
 
+def column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+    """``column, non_null, nulls, approx_distinct`` per column.
+
+    Columns are unpivoted to ``(column, value-as-text)`` and grouped by column,
+    so each group carries one HyperLogLog sketch (relative error about ``rsd``)
+    merged across tasks; no column's values are gathered in one place.
+    """
+    from tablewise.operators.features import long_values
+
+    long = long_values(df, list(columns))
+    return long.groupBy("column").agg(
+        F.count("value").cast("bigint").alias("non_null"),
+        (F.count(F.lit(1)) - F.count("value")).cast("bigint").alias("nulls"),
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
+    )
+
+
 def describe_mixed(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
     """``column, count, mean, stddev, min, max`` where min/max are text.
 

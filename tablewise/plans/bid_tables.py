@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.keyed import keyed_uniform
 from tablewise.operators.features import long_values, one_hot_table, vocabulary
-from tablewise.operators.profile import describe_numeric, histogram, moments
+from tablewise.operators.profile import column_profile, describe_numeric, histogram, moments
 from tablewise.operators.ranking import roc_auc, roc_auc_binned
 from tablewise.operators.sampling import partition_by_predicate, top_n_distinct
 from tablewise.sources.bids import (
@@ -116,6 +116,12 @@ def bid_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numeric(bids, NUMERIC_BID_COLUMNS)
 
 
+def bid_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bid column over distinct bids: non-null and null counts and an approximate distinct count."""
+    bids = read_bids(spark, data_dir)
+    return column_profile(distinct_bids(bids), bids.columns)
+
+
 def bid_floor_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population mean, variance and stddev of BidFloor per TrafficType."""
     bids = distinct_bids(read_bids(spark, data_dir), ["TrafficType", "BidFloor"])

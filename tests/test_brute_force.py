@@ -70,3 +70,19 @@ def test_ramp_lines_are_shortest_round_trip_text(spark, sf001):
     for r in points.ramp_points_file(spark, sf001).collect():
         x = r["id"] * 0.7
         assert r["line"] == f"{x!r} {x!r} {0 if r['id'] < 50 else 1}"
+
+
+def test_column_profile_counts(spark, sf001):
+    from tablewise.plans import bid_tables
+
+    rows = {}
+    for r in table(sf001, "bids"):
+        rows[r["BidId"]] = r  # copies are identical; one per bid
+    prof = {r["column"]: r for r in bid_tables.bid_column_profile(spark, sf001).collect()}
+    assert len(prof) == 29
+    for col, p in prof.items():
+        values = [r[col] for r in rows.values()]
+        present = [v for v in values if v is not None]
+        assert (p["non_null"], p["nulls"]) == (len(present), len(values) - len(present))
+        exact = len(set(present))
+        assert abs(p["approx_distinct"] - exact) <= max(3, 0.05 * exact)
