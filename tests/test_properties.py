@@ -64,3 +64,41 @@ def test_student_typing_matches_json_module(spark, records, ascii_only):
             assert i + 1 not in got, line
         else:
             assert got[i + 1] == want, line
+
+
+DECIMAL_TEXT = st.builds(
+    lambda sign, whole, frac, exp: f"{sign}{whole}{frac}{exp}",
+    st.sampled_from(["", "-", "+"]),
+    st.text(alphabet="0123456789", min_size=1, max_size=12),
+    st.one_of(st.just(""), st.text(alphabet="0123456789", max_size=10).map(lambda d: "." + d)),
+    st.one_of(st.just(""), st.integers(-330, 330).map(lambda e: f"e{e}")),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(tokens=st.lists(DECIMAL_TEXT, min_size=1, max_size=40))
+def test_decimal_tokens_parse_like_python(spark, tokens):
+    import math
+
+    from tablewise.functions.text import is_decimal_text
+
+    df = spark.createDataFrame([(t,) for t in tokens], "t string")
+    out = df.select("t", is_decimal_text(F.col("t")).alias("ok"), F.col("t").try_cast("double").alias("v")).collect()
+    for r in out:
+        finite = math.isfinite(float(r["t"]))
+        assert r["ok"] == finite, r["t"]
+        if finite:
+            assert r["v"] == float(r["t"]), r["t"]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=50))
+def test_keyed_uniform_matches_md5_definition(spark, keys):
+    import hashlib
+
+    from tablewise.functions.keyed import keyed_uniform
+
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    for r in df.select("k", keyed_uniform(F.col("k"), 42, "split").alias("u")).collect():
+        h = int(hashlib.md5(f"42:{r['k']}:split".encode()).hexdigest()[:13], 16)
+        assert r["u"] == (h + 0.5) / 2**52
