@@ -168,3 +168,14 @@ FROM int_lists
 ARRAY_DISTINCT_SQL = "SELECT list_id, list_sort(list_distinct(xs)) AS distinct_values FROM int_lists"
 
 PREFIX_STRINGS_SQL = "SELECT list_id, list_transform(tags, lambda t: 'tag_' || t) AS prefixed FROM int_lists"
+
+MAP_LOOKUP_SQL = """
+SELECT list_id,
+       CASE WHEN codes IS NULL THEN NULL ELSE codes[1] END AS at_1,
+       CASE WHEN codes IS NULL THEN NULL
+            WHEN list_contains(map_keys(codes), 10) THEN codes[10] ELSE 'Not found' END AS at_10,
+       CASE WHEN codes IS NULL THEN NULL
+            ELSE map_concat(map_from_entries(list_filter(map_entries(codes), lambda e: e.key <> 2)),
+                            MAP {2: 'two'}) END AS updated
+FROM int_lists
+"""

@@ -207,3 +207,8 @@ SELECT vector_id, min(matrix_id) AS matrix_id, list(CAST(i AS INTEGER) ORDER BY
        list(value ORDER BY i) AS vals
 FROM e GROUP BY vector_id
 """
+
+VECTOR_ADD_SQL = """
+SELECT pair_id, list_transform(range(1, len(a) + 1), lambda i: a[i] + b[i]) AS total
+FROM vector_pairs WHERE a IS NOT NULL AND b IS NOT NULL AND len(a) = len(b)
+"""
