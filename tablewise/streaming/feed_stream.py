@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewise.sources.bids import BID_SCHEMA
 from tablewise.sources.feed import classify_lines, quarantine, typed_bids
 from tablewise.workspace import is_directory
 
@@ -60,10 +61,20 @@ def start_feed_ingest(
     return writer.start()
 
 
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
+
+
+def _written(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """What the stream wrote to ``folder`` so far; an empty table before its first batch."""
+    if not is_directory(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).drop("batch_id")
+
+
 def loaded_bids(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed bid table written by the ingest query so far."""
-    return spark.read.parquet(f"{output_dir}/bids").drop("batch_id")
+    return _written(spark, f"{output_dir}/bids", BID_SCHEMA)
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/quarantine").drop("batch_id")
+    return _written(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)

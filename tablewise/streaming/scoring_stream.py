@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewise.operators.features import CategoricalEncoding
 from tablewise.plans.bid_model import BidOutcomeRun
 from tablewise.sources.bids import LABEL, MODEL_CATEGORICALS, MODEL_NUMERICS
+from tablewise.workspace import is_directory
 
 
 def load_run(spark: SparkSession, path: str) -> tuple[CategoricalEncoding, LogisticRegressionModel]:
@@ -58,4 +59,8 @@ def start_scoring(
 
 
 def scored_bids(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/scores").drop("batch_id")
+    """Scores written by the scoring query so far; an empty table before its first batch."""
+    folder = f"{output_dir}/scores"
+    if not is_directory(spark, folder):
+        return spark.createDataFrame([], "BidId bigint, Timestamp timestamp_ntz, probability double")
+    return spark.read.parquet(folder).drop("batch_id")

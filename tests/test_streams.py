@@ -90,3 +90,10 @@ def test_feed_stream_job_reads_a_folder_table_and_resumes(spark, sf001, tmp_path
     batch = feed_jobs.bid_feed_load(spark, data_dir).select("BidId", "Timestamp", "Zipcode", "Outcome").collect()
     assert len(first) > 0
     assert sorted(map(tuple, first)) == sorted(map(tuple, again)) == sorted(map(tuple, batch))
+
+
+def test_outputs_before_the_first_batch_are_empty_tables(spark, tmp_path):
+    out = str(tmp_path / "never_written")
+    assert feed_stream.loaded_bids(spark, out).count() == 0
+    assert feed_stream.quarantined_lines(spark, out).columns == ["file_name", "line_no", "reason", "line"]
+    assert scoring_stream.scored_bids(spark, out).columns == ["BidId", "Timestamp", "probability"]
