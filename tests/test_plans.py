@@ -47,3 +47,12 @@ ALL_JOBS = _all_jobs()
 def test_no_cartesian_products(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+
+
+def test_command_line_runner_writes_a_job_result(spark, data_root, tmp_path):
+    from tablewise.__main__ import main
+
+    out = str(tmp_path / "shape")
+    main(["bid_tables.shape", f"{data_root}/sf0.001", "--out", out])
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and rows[0]["columns"] == 29 and rows[0]["rows"] > 0
