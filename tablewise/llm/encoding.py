@@ -14,12 +14,27 @@ import struct
 
 from pyspark.sql import SparkSession
 
-#: Words whose ids one Python worker remembers; the cache starts anew beyond it.
-CACHED_WORDS = 1_000_000
+#: Words whose ids one Python worker remembers; later new words are encoded each time.
+CACHED_WORDS = 1_200_000
 
 _encoders: dict[str, TextEncoder] = {}
 
 
+def _byte_characters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+def _latin(text: str) -> bool:
+    """Only characters up to U+00FF, whose normal form and lower case don't depend on their surroundings."""
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class _WholeText(Exception):
     """The text has white space that must be encoded together with its surroundings."""
 
@@ -27,26 +42,40 @@ class _WholeText(Exception):
 class _Words(dict):
     """Word -> little-endian 32-bit ids of ``before + word``."""
 
+    characters = _byte_characters()
+
     def __init__(self, tokenizer, before: str, at_line_start: _Words | None = None):
         self._tokenizer = tokenizer
+        self._tokenize = tokenizer.model.tokenize
         self._before = before
         self._at_line_start = self if at_line_start is None else at_line_start
+        self.lowers = self.ids("A") == self.ids("a")
+        self._mark = "" if self.ids(" a") == self.ids("a") else before.translate(self.characters)
+        self._newline = self.ids("\n")
 
     def ids(self, text: str) -> bytes:
         found = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(found)}I", *found)
 
+    def letters(self, encoded: bytes) -> bytes:
+        """Ids of a word of Latin letters, which normalising and splitting leave as it is."""
+        found = [x.id for x in self._tokenize(self._mark + encoded.decode("latin-1").translate(self.characters))]
+        return struct.pack(f"<{len(found)}I", *found)
+
     def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self._at_line_start[word[-1]]
         if not word or word[0].isspace() or word[-1].isspace():
             raise _WholeText
         head, newline, tail = word.partition("\n")
         if newline and not head[-1].isspace() and not tail[0].isspace():
-            return self[head] + self._at_line_start.ids("\n") + self._at_line_start[tail]
-        if word[-1] in ",." and word[-2:-1].isalpha():
-            return self[word[:-1]] + self._at_line_start.ids(word[-1])
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self[word] = self.ids(self._before + word)
+            return self[head] + self._at_line_start._newline + self._at_line_start[tail]
+        if word.isalpha() and _latin(word):
+            found = self.letters(word.encode())
+        else:
+            found = self.ids(self._before + word)
+        if len(self) < CACHED_WORDS:
+            self[word] = found
         return found
 
 
@@ -65,6 +94,8 @@ class TextEncoder:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; null and empty texts have none."""
         if not text:
             return b""
+        if self._first.lowers and _latin(text):
+            text = text.lower()
         first, *others = text.split(" ")
         try:
             return self._first[first] + b"".join(map(self._others.__getitem__, others))

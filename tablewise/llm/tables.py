@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewise.workspace import scratch_path, table_path
 
@@ -16,18 +17,23 @@ from tablewise.workspace import scratch_path, table_path
 _with_package: set[str] = set()
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` for functions of this package, which is sent to the executors once per application.
+def send_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
 
     Executors import it as a module, so what a worker has learnt (the ids of
     common words, say) serves all tasks that it runs.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.applicationId not in _with_package:
         root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
         archive = os.path.join(tempfile.mkdtemp(prefix="tablewise-code-"), "tablewise")
         context.addPyFile(shutil.make_archive(archive, "zip", root, "tablewise"))
         _with_package.add(context.applicationId)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package."""
+    send_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
