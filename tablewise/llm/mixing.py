@@ -92,9 +92,10 @@ def mixing_plan(sizes: DataFrame, levels: tuple[str, ...], weights: dict, share:
     running = Window.partitionBy(*levels).orderBy("range")
     ranges = (placed.groupBy(*levels, "rest", "range").agg(F.sum("tokens").alias("size"))
               .withColumn("until", F.sum("size").over(running)))
-    cut = (ranges.where("until > rest").groupBy(*levels)
-           .agg(F.min(F.struct("range", (F.col("until") - F.col("size")).alias("before"))).alias("cut"))
-           .select(*levels, "cut.range", "cut.before"))
+    # Written, so that Spark knows its size and picks out the few documents of these ranges before it groups them.
+    cut = written(ranges.where("until > rest").groupBy(*levels)
+                  .agg(F.min(F.struct("range", (F.col("until") - F.col("size")).alias("before"))).alias("cut"))
+                  .select(*levels, "cut.range", "cut.before"), "mixing-cuts")
     # Documents of the one range in which the budget runs out; one that is half inside still counts.
     taken = F.col("before") + F.sum("tokens").over(Window.partitionBy(*levels).orderBy("position")) - F.col("tokens") / 2
     last = (placed.join(cut, [*levels, "range"]).withColumn("taken", taken).where("taken <= rest")

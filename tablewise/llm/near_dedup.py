@@ -20,7 +20,7 @@ from tablewise.llm.tables import map_batches, read_table, written
 
 SKETCH = 32
 RUN = 3
-CENTERS = 4
+CENTERS = 8
 
 #: ASCII upper case to lower case.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
