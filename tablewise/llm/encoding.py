@@ -52,18 +52,27 @@ class _Words(dict):
         self.lowers = self.ids("A") == self.ids("a")
         self._mark = "" if self.ids(" a") == self.ids("a") else before.translate(self.characters)
         self._newline = self.ids("\n")
+        self.drops_space = not self._newline and not self.ids(" ")
 
     def ids(self, text: str) -> bytes:
         found = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(found)}I", *found)
 
-    def letters(self, encoded: bytes) -> bytes:
+    def letters(self, word: str) -> bytes:
         """Ids of a word of Latin letters, which normalising and splitting leave as it is."""
-        found = [x.id for x in self._tokenize(self._mark + encoded.decode("latin-1").translate(self.characters))]
+        word = word.lower() if self.lowers else word
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+        found = [x.id for x in self._tokenize(self._mark + written)]
         return struct.pack(f"<{len(found)}I", *found)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+        found = self.new(word)
+        if len(self) < CACHED_WORDS:
+            self[word] = found
+        return found
+
+    def new(self, word: str) -> bytes:
+        if word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2] <= "\xff":
             return self[word[:-1]] + self._at_line_start[word[-1]]
         if not word or word[0].isspace() or word[-1].isspace():
             raise _WholeText
@@ -71,12 +80,8 @@ class _Words(dict):
         if newline and not head[-1].isspace() and not tail[0].isspace():
             return self[head] + self._at_line_start._newline + self._at_line_start[tail]
         if word.isalpha() and _latin(word):
-            found = self.letters(word.encode())
-        else:
-            found = self.ids(self._before + word)
-        if len(self) < CACHED_WORDS:
-            self[word] = found
-        return found
+            return self.letters(word)
+        return self.ids(self._before + word)
 
 
 class TextEncoder:
@@ -96,6 +101,8 @@ class TextEncoder:
             return b""
         if self._first.lowers and _latin(text):
             text = text.lower()
+        if self._first.drops_space:
+            text = text.replace("\n", " ")
         first, *others = text.split(" ")
         try:
             return self._first[first] + b"".join(map(self._others.__getitem__, others))
