@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 # One CSV field after its leading comma: a double-quoted field (quotes doubled
 # inside) or a run of non-comma characters.  The line gets a comma prepended,
-# so every match is non-empty and a leading empty field is never skipped.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# so every match is non-empty and a leading empty field is never skipped.  The
+# possessive repeats need no stack, however long a field is.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -29,7 +30,7 @@ def csv_fields(line: Column) -> Column:
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        body = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+        body = F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         return F.when(f == "", F.lit(None).cast("string")).when(quoted, body).otherwise(f)
 
     return F.transform(raw, unquote)

@@ -248,7 +248,7 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_feature_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries ``BidId, position, value`` of every kept bid's feature vector."""
-    rows = model_rows(read_bids(spark, data_dir)).drop(LABEL)
+    rows = model_rows(read_bids(spark, data_dir), labelled=False)
     encoding = CategoricalEncoding.fit(rows, MODEL_CATEGORICALS, MODEL_NUMERICS)
     return encoding.entries(rows, "BidId")
 

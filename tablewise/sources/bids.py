@@ -73,10 +73,10 @@ def distinct_bids(bids: DataFrame, columns: list[str] | None = None) -> DataFram
     return bids.select(*cols).distinct()
 
 
-def model_rows(bids: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct bids with a known Outcome and all ten model attributes present."""
-    cols = ["BidId"] + MODEL_CATEGORICALS + MODEL_NUMERICS + [LABEL] + list(extra or [])
-    needed = MODEL_CATEGORICALS + MODEL_NUMERICS + [LABEL]
+def model_rows(bids: DataFrame, extra: list[str] | None = None, labelled: bool = True) -> DataFrame:
+    """Distinct bids with all ten model attributes present and, if ``labelled``, a known Outcome."""
+    needed = MODEL_CATEGORICALS + MODEL_NUMERICS + ([LABEL] if labelled else [])
+    cols = ["BidId"] + needed + list(extra or [])
     cond = F.lit(True)
     for c in needed:
         cond = cond & F.col(c).isNotNull()

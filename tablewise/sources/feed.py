@@ -72,6 +72,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     header = F.col("line") == F.lit(HEADER_LINE)
     n = F.size("_f")
     field = {c: F.get(F.col("_f"), i) for i, c in enumerate(BID_COLUMNS)}
+    # A quoted empty field is empty text in a text column and null in any other.
+    field |= {c: F.nullif(field[c], F.lit("")) for c in BID_COLUMNS if not isinstance(BID_TYPES[c], T.StringType)}
     reason = F.when(n != len(BID_COLUMNS), F.concat(F.lit("expected 29 fields, got "), n.cast("string")))
     for c in BID_COLUMNS:
         reason = reason.when(~_field_ok(c, field[c]), F.lit(f"bad {c}"))

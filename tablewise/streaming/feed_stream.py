@@ -21,14 +21,16 @@ from tablewise.sources.feed import classify_lines, quarantine, typed_bids
 from tablewise.workspace import is_directory
 
 
-def read_table_stream(spark: SparkSession, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet table as its files land.
 
     ``table`` is either a folder of part files (every file landing in it is
     streamed) or a single Parquet file (streamed from its folder, matching
     only its name).
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_directory(spark, table):
         return reader.parquet(table)
     folder, name = table.rstrip("/").rsplit("/", 1)
