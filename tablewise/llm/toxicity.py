@@ -84,7 +84,7 @@ class Scorer:
         return per_word / (per_word + self._density)
 
 
-def choose_terms(counts: list[tuple[str, bool, int, int]], toxic_docs: int, clean_docs: int, share: float = 0.01) -> list[Term]:
+def choose_terms(counts: list[tuple[str, bool, int, int]], toxic_docs: int, clean_docs: int, share: float = 0.03) -> list[Term]:
     """Lexicon terms from (text, whole_word, toxic documents, clean documents) rows.
 
     A term occurs in ``share`` of the toxic documents at least, so the rare words
@@ -92,7 +92,7 @@ def choose_terms(counts: list[tuple[str, bool, int, int]], toxic_docs: int, clea
     A beginning stands in the lexicon only if it covers far more documents than any
     single word with it, in its longest form that loses none of them.
     """
-    fewest = max(3, share * toxic_docs)
+    fewest = max(5, share * toxic_docs)
 
     def weight(toxic, clean):
         return math.log((toxic + 0.5) / (toxic_docs + 1)) - math.log((clean + 0.5) / (clean_docs + 1))
@@ -148,7 +148,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> lis
     counts = (map_batches(chosen.select("text", "toxic"), _count_words, "term string, whole_word boolean, toxic long, clean long")
               .groupBy("term", "whole_word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     # A sample of fixed size has a bounded number of words that occur in several of its documents.
-    rows = counts.where("toxic >= 3 and clean * 20 <= toxic").collect()
+    rows = counts.where("toxic >= 5 and clean * 20 <= toxic").collect()
     return choose_terms([tuple(r) for r in rows], sizes.get(1, 0), sizes.get(0, 0))
 
 
