@@ -9,7 +9,7 @@ small shape table, exploded per vector, then left-joined to the sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.ranking import broadcast_if_small
@@ -121,11 +121,12 @@ def sparse_from_cells(vectors: DataFrame) -> DataFrame:
 def densify(vectors: DataFrame) -> DataFrame:
     """``vector_id, dense``: length max(i) + 1, absent positions 0.0."""
     entries = vectors.dropDuplicates(["vector_id", "i"])
-    grouped = entries.groupBy("vector_id").agg(
-        F.max("i").alias("_max"), F.map_from_entries(F.collect_list(F.struct("i", "value"))).alias("_m")
-    )
-    return grouped.select(
-        "vector_id",
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("_max")),
-                    lambda k: F.coalesce(F.try_element_at(F.col("_m"), k), F.lit(0.0))).alias("dense"),
-    )
+    grouped = entries.groupBy("vector_id").agg(F.array_sort(F.collect_list(F.struct("i", "value"))).alias("_cells"))
+
+    def with_gap(cell: Column, at: Column) -> Column:
+        """The zeros since the cell before, then the cell's value."""
+        before = F.when(at == 0, F.lit(-1).cast("long")).otherwise(F.get(F.col("_cells"), at - 1).getField("i"))
+        zeros = F.array_repeat(F.lit(0.0), (cell.getField("i") - before - 1).cast("int"))
+        return F.concat(zeros, F.array(F.coalesce(cell.getField("value"), F.lit(0.0))))
+
+    return grouped.select("vector_id", F.flatten(F.transform("_cells", with_gap)).alias("dense"))

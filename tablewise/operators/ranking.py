@@ -212,11 +212,10 @@ def roc_auc_binned(
     positive=1,
     negative=0,
 ) -> DataFrame:
-    """Approximate ROC AUC from a curve down-sampled to about ``num_bins`` points.
+    """Approximate ROC AUC from a curve down-sampled to at most ``num_bins`` points.
 
     Consecutive distinct scores of a group are merged into chunks of
-    ``floor(distinct / num_bins)`` scores (no merging below two per chunk) and
-    each chunk counts as one tied score, which is how a binned evaluator
+    ``ceil(distinct / num_bins)`` scores and each chunk counts as one tied score, which is how a binned evaluator
     thins the curve.  Output as ``roc_auc``.
     """
     score_c = F.col(score) if isinstance(score, str) else score
@@ -238,14 +237,11 @@ def roc_auc_binned(
         [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in group_cols],
         "inner",
     )
-    chunk_size = F.floor(F.col("_distinct") / F.lit(num_bins))
-    chunk = F.when(chunk_size >= 2, F.floor(F.col("one_before") / chunk_size)).otherwise(
-        F.col("one_before")
-    )
+    chunk = F.floor(F.col("one_before") / F.ceil(F.col("_distinct") / F.lit(num_bins)))
     binned = grouped.groupBy(*group_cols, chunk.alias("_chunk")).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
-    # At most num_bins (or 2 * num_bins) chunks per group: a small window.
+    # At most num_bins chunks per group: a small window.
     w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     area = binned.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0))).groupBy(
         *group_cols
