@@ -22,7 +22,7 @@ from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerM
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.ranking import BROADCAST_ROW_LIMIT, broadcast_if_small
+from tablewise.workspace import materialised
 
 
 def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -97,13 +97,14 @@ class CategoricalEncoding:
         return names + list(self.numerics)
 
     def positions(self, spark: SparkSession) -> DataFrame:
-        """``column, value, position`` for every value that sets an indicator."""
+        """``column, value, position`` for every value that sets an indicator, and for each numeric (value '')."""
         offsets = self.offsets()
         rows = [
             (c, v, offsets[c] + i)
             for c in self.categoricals
             for i, v in enumerate(self.labels[c][: self.block_width(c)])
         ]
+        rows += [(c, "", self.width - len(self.numerics) + i) for i, c in enumerate(self.numerics)]
         schema = "column string, value string, position int"
         return spark.createDataFrame(rows, schema)
 
@@ -165,47 +166,42 @@ class CategoricalEncoding:
     def entries(self, df: DataFrame, id_col: str, carry: list[str] | None = None) -> DataFrame:
         """Non-zero feature entries as rows ``(id, carry..., position, value)``.
 
-        Indicators join the (small, driver-built) position table; numeric
-        features follow the blocks and give a row only when non-zero.
+        One pass over ``df`` spells out every attribute; a join with the position
+        table, which Spark broadcasts if it is small, places those that count.
         """
         carry = list(carry or [])
-        spark = df.sparkSession
-        positions = self.positions(spark)
-        if sum(len(v) for v in self.labels.values()) <= BROADCAST_ROW_LIMIT:
-            positions = F.broadcast(positions)
-        hot = (
-            long_values(df, self.categoricals, [id_col, *carry])
-            .join(positions, ["column", "value"], "inner")
-            .select(id_col, *carry, "position", F.lit(1.0).alias("value"))
-        )
-        base = self.width - len(self.numerics)
-        numeric_parts = [
-            df.select(
-                id_col, *carry, F.lit(base + i).alias("position"), F.col(c).cast("double").alias("value")
-            ).filter((F.col("value") != 0.0) & F.col("value").isNotNull())
-            for i, c in enumerate(self.numerics)
+        attributes = [
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), F.lit(1.0).alias("entry"))
+            for c in self.categoricals
+        ] + [
+            F.struct(F.lit(c).alias("column"), F.lit("").alias("value"), F.col(c).cast("double").alias("entry"))
+            for c in self.numerics
         ]
-        out = hot
-        for part in numeric_parts:
-            out = out.unionByName(part)
-        return out.withColumn("position", F.col("position").cast("int"))
+        rows = df.select(id_col, *carry, F.inline(F.array(*attributes))).filter(F.col("entry") != 0.0)
+        return rows.join(self.positions(df.sparkSession), ["column", "value"]).select(
+            id_col, *carry, "position", F.col("entry").alias("value")
+        )
 
 
 def one_hot_table(df: DataFrame, columns: list[str], id_col: str) -> DataFrame:
     """``id, column, value, index, hot, width`` for each entity and non-null value.
 
     Index comes from the vocabulary over all rows of ``df``; ``hot`` is null for
-    the reference level (index k - 1); ``width`` is k - 1.
+    the reference level (index k - 1); ``width`` is k - 1.  Each column joins its
+    own vocabulary: Spark broadcasts the small ones, and splits the rows of a
+    common value where it has to shuffle.
     """
-    vocab = vocabulary(df, columns)
-    sizes = vocab.groupBy("column").agg(F.count(F.lit(1)).alias("k"))
-    table = vocab.join(sizes, "column").select(
-        "column", "value", "index",
-        F.when(F.col("index") < F.col("k") - 1, F.col("index")).cast("int").alias("hot"),
-        (F.col("k") - 1).cast("int").alias("width"),
-    )
-    table = broadcast_if_small(table)
-    values = long_values(df, columns, [id_col]).filter(F.col("value").isNotNull())
-    return values.join(table, ["column", "value"], "inner").select(
-        id_col, "column", "value", "index", "hot", "width"
-    )
+    df = materialised(df.select(id_col, *[F.col(c).cast("string").alias(f"_{c}") for c in columns]), "encoded-rows")
+    vocab = materialised(vocabulary(df.select(*[F.col(f"_{c}").alias(c) for c in columns]), columns), "vocabulary")
+    sizes = {r["column"]: r["k"] for r in vocab.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+    out = df
+    for c in columns:
+        k = sizes.get(c, 0)
+        entry = F.struct(
+            "column", "value", "index", F.when(F.col("index") < k - 1, F.col("index")).alias("hot"),
+            F.lit(k - 1).alias("width"),
+        )
+        places = vocab.filter(F.col("column") == c).select(F.col("value").alias(f"_{c}"), entry.alias(f"_{c}_entry"))
+        out = out.join(places, f"_{c}", "left")
+    entries = F.filter(F.array(*[F.col(f"_{c}_entry") for c in columns]), lambda e: e.isNotNull())
+    return out.select(id_col, F.inline(entries))

@@ -1,15 +1,12 @@
 """Many small logistic regressions at once: one model per group, fitted jointly.
 
 pyspark.ml fits one model per call; fitting one per file in a driver loop
-would run a job per group.  Instead groups are split by size (counted first):
-
-* groups of at most ``local_rows`` rows are solved in one task each with
-  ``applyInPandas`` (bounded memory per task, one pass for all of them);
-* larger groups are fitted by distributed Newton steps: each step for all of
-  them is one aggregation in which every task adds its rows' gradient and
-  Hessian terms into per-group partial sums (map-side combine), so a hot
-  group is spread over many tasks.  Only the (D+1)-sized step per group is
-  solved in Python, on the aggregated table of one row per group.
+would run a job per group and step.  Here each Newton step of all groups is one
+aggregation, in which every task adds its rows' gradient and Hessian terms
+into per-group partial sums (map-side combine), so a hot group is spread over
+many tasks.  Only the small system of each group is solved in Python, on the
+aggregated table of one row per group.  A step that raises a group's loss is
+halved until it lowers it.
 
 Objective per group, on features standardised by their sample standard
 deviation (as pyspark.ml does):  mean log loss + reg_param / 2 * |w|^2,
@@ -23,84 +20,43 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablewise.operators.ranking import BROADCAST_ROW_LIMIT, broadcast_if_small
 from tablewise.shipping import ship_with_tasks
-from tablewise.workspace import reliable_checkpoint, shared_dir
+from tablewise.workspace import materialised
 
 ship_with_tasks(__name__)
 
 
-def _newton_local(x: np.ndarray, y: np.ndarray, reg_param: float, max_iter: int, tol: float) -> np.ndarray:
-    """Intercept then weights (original scale) of one group's penalised fit by Newton steps."""
-    n, d = x.shape
-    mu = x.mean(axis=0)
-    sd = x.std(axis=0, ddof=1) if n > 1 else np.zeros(d)
-    safe = np.where(sd > 0, sd, 1.0)
-    z = np.where(sd > 0, (x - mu) / safe, 0.0)
-    z = np.hstack([z, np.ones((n, 1))])
-    pos = y.sum()
-    w = np.zeros(d + 1)
-    w[d] = np.log(pos / (n - pos))
-    pen = np.diag([reg_param] * d + [0.0])
-    for _ in range(max_iter):
-        p = 1.0 / (1.0 + np.exp(-(z @ w)))
-        g = z.T @ (p - y) / n + pen @ w
-        h = (z.T * (p * (1 - p))) @ z / n + pen
-        step = np.linalg.lstsq(h, g, rcond=None)[0]
-        w -= step
-        if np.max(np.abs(step)) < tol:
-            break
-    coef = np.where(sd > 0, w[:d] / safe, 0.0)
-    return np.concatenate([[w[d] - np.sum(np.where(sd > 0, w[:d] * mu / safe, 0.0))], coef])
-
-
-def _fit_each_group(group_cols: list[str], reg_param: float, max_iter: int, tol: float):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.array([np.asarray(v, dtype=float) for v in pdf["_x"]])
-        y = pdf["_y"].to_numpy(dtype=float)
-        weights = _newton_local(x, y, reg_param, max_iter, tol)
-        out = {g: [pdf[g].iloc[0]] * len(weights) for g in group_cols}
-        out["term"] = ["intercept"] + [f"x{k}" for k in range(1, len(weights))]
-        out["weight"] = weights
-        return pd.DataFrame(out)
-
-    return fit
-
-
-def _newton_step(dims: int, reg_param: float):
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            steps = []
-            for i in range(len(pdf)):
-                row = pdf.iloc[i]
-                n = float(row["n"])
-                size = dims + 1
-                g = np.zeros(size)
-                h = np.zeros((size, size))
-                for k in range(dims):
-                    g[k] = row[f"g_{k}"] / n + reg_param * row[f"w_{k}"]
-                    h[k, k] += reg_param
-                    h[k, dims] = h[dims, k] = row[f"hb_{k}"] / n
-                    for m in range(k, dims):
-                        h[k, m] += row[f"h_{k}_{m}"] / n
-                        if m != k:
-                            h[m, k] = h[k, m]
-                g[dims] = row["gb"] / n
-                h[dims, dims] = row["hbb"] / n
-                delta = np.linalg.lstsq(h, g, rcond=None)[0]
-                for k in range(dims):
-                    pdf.at[pdf.index[i], f"w_{k}"] = row[f"w_{k}"] - delta[k]
-                pdf.at[pdf.index[i], "b"] = row["b"] - delta[dims]
-                steps.append(float(np.max(np.abs(delta))))
-            pdf["step"] = steps
-            yield pdf
-
-    return step
+def _next_weights(w: np.ndarray, step: np.ndarray, last_loss: float, n: int, loss: float,
+                  gradient: np.ndarray, hessian: np.ndarray, reg_param: float):
+    """Weights (intercept last), step and loss after one more look at a group's sums."""
+    size = len(w)
+    penalty = np.full(size, reg_param)
+    penalty[-1] = 0.0
+    loss = loss / n + 0.5 * np.sum(penalty * w * w)
+    if loss > last_loss + 1e-12 * (1.0 + abs(last_loss)):
+        return w + step / 2, step / 2, last_loss
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = hessian / n
+    full = upper + np.triu(upper, 1).T + np.diag(penalty)
+    step = np.linalg.lstsq(full, gradient / n + penalty * w, rcond=None)[0]
+    return w - step, step, loss
+
+
+def _newton_steps(reg_param: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in batches:
+            found = [
+                _next_weights(np.array(g.w), np.array(g.step), g.loss, g.n, g.new_loss,
+                              np.array(g.gradient), np.array(g.hessian), reg_param)
+                for g in groups.itertuples(index=False)
+            ]
+            groups = groups.drop(columns=["new_loss", "gradient", "hessian"])
+            yield groups.assign(w=[f[0] for f in found], step=[f[1] for f in found], loss=[f[2] for f in found])
+
+    return run
 
 
 def fit_grouped_logistic(
@@ -109,89 +65,69 @@ def fit_grouped_logistic(
     features_col: str = "features",
     label_col: str = "label",
     reg_param: float = 0.01,
-    max_iter: int = 50,
-    tol: float = 1e-10,
-    local_rows: int = 1_000_000,
+    max_iter: int = 100,
+    tol: float = 1e-8,
 ) -> DataFrame:
     """``group..., term, weight`` with terms 'intercept', 'x1'..'xD' per group.
 
     ``label_col`` must hold 1 for the positive class and 0 for the negative.
     Group keys must be non-null; all rows of a group have the same dimension.
-    Groups of at most ``local_rows`` rows are solved within one task each.
+    Raises if a group's weights still move by ``tol`` or more after ``max_iter`` steps.
     """
     group_cols = list(group_cols)
-    spark = points.sparkSession
-    shared_dir(spark)
-    pts = points.select(
+    pts = materialised(points.select(
         *group_cols, F.col(features_col).alias("_x"), F.col(label_col).cast("double").alias("_y")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ), "labelled-points")
     dims = pts.agg(F.max(F.size("_x"))).first()[0] or 0
     x = [F.coalesce(F.get(F.col("_x"), k), F.lit(0.0)) for k in range(dims)]
+    numbers = lambda columns: F.array(*columns).cast("array<double>")
+    sd = [F.coalesce(F.stddev_samp(xk), F.lit(0.0)) for xk in x]
 
     stats = pts.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").alias("_pos"), F.max(F.size("_x")).alias("d"),
-        *[F.avg(x[k]).alias(f"m_{k}") for k in range(dims)],
-        *[F.coalesce(F.stddev_samp(x[k]), F.lit(0.0)).alias(f"s_{k}") for k in range(dims)],
+        numbers([F.avg(xk) for xk in x]).alias("mean"), numbers(sd).alias("sd"),
     ).filter((F.col("_pos") > 0) & (F.col("_pos") < F.col("n")))
-    model = stats.select(
-        *group_cols, "n", "d", *[f"m_{k}" for k in range(dims)], *[f"s_{k}" for k in range(dims)],
-        F.log(F.col("_pos") / (F.col("n") - F.col("_pos"))).alias("b"),
-        *[F.lit(0.0).alias(f"w_{k}") for k in range(dims)],
-    )
-    model = reliable_checkpoint(model)
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pts.schema.fields if f.name in group_cols)
-    out_schema_local = f"{key_schema}, term string, weight double"
-
-    # Bounded groups: one task each.
-    bounded = broadcast_if_small(model.filter(F.col("n") <= local_rows).select(*group_cols))
-    local_fits = pts.join(bounded, group_cols, "left_semi").groupBy(*group_cols).applyInPandas(
-        _fit_each_group(group_cols, reg_param, max_iter, tol), out_schema_local
-    )
-    local_fits = reliable_checkpoint(local_fits)
-
-    # Hot groups: distributed Newton steps.
-    model = model.filter(F.col("n") > local_rows)
-    model_cols = model.columns
-    hot_count = model.count()
-    if hot_count == 0:
-        pts.unpersist()
-        return local_fits
-    small = hot_count <= BROADCAST_ROW_LIMIT
-
+    odds = F.log(F.col("_pos") / (F.col("n") - F.col("_pos")))
+    model = materialised(stats.select(
+        *group_cols, "n", "d", "mean", "sd", numbers([F.lit(0.0)] * dims + [odds]).alias("w"),
+        numbers([F.lit(0.0)] * (dims + 1)).alias("step"), F.lit(float("inf")).alias("loss"),
+    ), "grouped-logistic")
+
+    # Standardised features, then the intercept's constant 1.
+    z = [F.when(F.col("sd")[k] > 0, (x[k] - F.col("mean")[k]) / F.col("sd")[k]).otherwise(0.0) for k in range(dims)]
+    names = [f"_z{k}" for k in range(dims + 1)]
     for _ in range(max_iter):
-        side = F.broadcast(model) if small else model
-        joined = pts.join(side, group_cols, "inner")
-        z = [F.when(F.col(f"s_{k}") > 0, (x[k] - F.col(f"m_{k}")) / F.col(f"s_{k}")).otherwise(0.0)
-             for k in range(dims)]
-        eta = F.col("b")
+        eta = F.col("w")[dims]
         for k in range(dims):
-            eta = eta + F.col(f"w_{k}") * z[k]
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        scored = joined.select(*group_cols, (p - F.col("_y")).alias("_r"), (p * (1 - p)).alias("_q"),
-                               *[zk.alias(f"_z{k}") for k, zk in enumerate(z)])
+            eta = eta + F.col("w")[k] * F.col(names[k])
+        scored = (
+            pts.join(model, group_cols)
+            .select(*group_cols, "_y", "w", *[c.alias(name) for c, name in zip([*z, F.lit(1.0)], names)])
+            .select(*group_cols, "_y", *names, eta.alias("_eta"))
+            .withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
+        )
+        residual, weight = F.col("_p") - F.col("_y"), F.col("_p") * (1 - F.col("_p"))
+        log_loss = F.log1p(F.exp(-F.abs("_eta"))) + F.greatest("_eta", F.lit(0.0)) - F.col("_y") * F.col("_eta")
         sums = scored.groupBy(*group_cols).agg(
-            F.sum("_r").alias("gb"), F.sum("_q").alias("hbb"),
-            *[F.sum(F.col("_r") * F.col(f"_z{k}")).alias(f"g_{k}") for k in range(dims)],
-            *[F.sum(F.col("_q") * F.col(f"_z{k}")).alias(f"hb_{k}") for k in range(dims)],
-            *[F.sum(F.col("_q") * F.col(f"_z{k}") * F.col(f"_z{m}")).alias(f"h_{k}_{m}")
-              for k in range(dims) for m in range(k, dims)],
+            F.sum(log_loss).alias("new_loss"),
+            numbers([F.sum(residual * F.col(a)) for a in names]).alias("gradient"),
+            numbers([F.sum(weight * F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[i:]]).alias("hessian"),
+        )
+        model = materialised(
+            model.join(sums, group_cols).mapInPandas(_newton_steps(reg_param), model.schema), "grouped-logistic"
         )
-        state = model.join(sums, group_cols, "inner")
-        out_schema = T.StructType(list(state.schema.fields) + [T.StructField("step", T.DoubleType())])
-        stepped = reliable_checkpoint(state.mapInPandas(_newton_step(dims, reg_param), out_schema))
-        largest = stepped.agg(F.max("step")).first()[0]
-        model = stepped.select(*model_cols)
-        if largest is None or largest < tol:
+        moving = model.filter(F.array_max(F.transform("step", F.abs)) >= tol).count()
+        if moving == 0:
             break
+    else:
+        raise RuntimeError(f"{moving} groups have not converged after {max_iter} steps")
 
-    intercept = F.col("b")
-    for k in range(dims):
-        intercept = intercept - F.when(F.col(f"s_{k}") > 0, F.col(f"w_{k}") * F.col(f"m_{k}") / F.col(f"s_{k}")).otherwise(0.0)
-    terms = [F.struct(F.lit("intercept").alias("term"), intercept.alias("weight"), F.lit(0).alias("k"))]
+    scaled = [F.when(F.col("sd")[k] > 0, F.col("w")[k] / F.col("sd")[k]).otherwise(0.0) for k in range(dims)]
+    intercept = F.col("w")[dims]
     for k in range(dims):
-        w = F.when(F.col(f"s_{k}") > 0, F.col(f"w_{k}") / F.col(f"s_{k}")).otherwise(0.0)
-        terms.append(F.struct(F.lit(f"x{k + 1}").alias("term"), w.alias("weight"), F.lit(k + 1).alias("k")))
-    pts.unpersist()
-    out = model.select(*group_cols, "d", F.inline(F.array(*terms)))
-    distributed = out.filter(F.col("k") <= F.col("d")).select(*group_cols, "term", "weight")
-    return local_fits.unionByName(distributed)
+        intercept = intercept - scaled[k] * F.col("mean")[k]
+    terms = [
+        F.struct(F.lit(k).alias("k"), F.lit(f"x{k}" if k else "intercept").alias("term"), weight.alias("weight"))
+        for k, weight in enumerate([intercept, *scaled])
+    ]
+    return model.select(*group_cols, "d", F.inline(F.array(*terms))).filter("k <= d").select(*group_cols, "term", "weight")

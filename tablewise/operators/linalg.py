@@ -12,12 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.operators.ranking import broadcast_if_small
-
-
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return broadcast_if_small(df)
-
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """One row per (matrix_id, i, j); repeated rows are identical copies."""
@@ -26,7 +20,7 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
 
 def cells_in_shape(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     """Distinct cells inside their matrix's declared shape (cells of undeclared matrices dropped)."""
-    s = _maybe_broadcast(shapes.select("matrix_id", "n_rows", "n_cols"))
+    s = shapes.select("matrix_id", "n_rows", "n_cols")
     joined = distinct_cells(cells).join(s, "matrix_id", "inner")
     return joined.filter(
         (F.col("i") >= 0) & (F.col("i") < F.col("n_rows")) & (F.col("j") >= 0) & (F.col("j") < F.col("n_cols"))
@@ -44,7 +38,7 @@ def scale(cells: DataFrame, c: float) -> DataFrame:
 
 
 def _dense_frame(vectors: DataFrame, shapes: DataFrame, length_col: str, index_name: str) -> DataFrame:
-    s = _maybe_broadcast(shapes.select("matrix_id", length_col))
+    s = shapes.select("matrix_id", length_col)
     ids = vectors.select("vector_id", "matrix_id").distinct()
     return ids.join(s, "matrix_id", "inner").select(
         "vector_id", "matrix_id",
@@ -85,9 +79,7 @@ def shape_check(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     per_cell = cells.groupBy("matrix_id", "i", "j").agg(
         F.count(F.lit(1)).alias("_copies"), F.max("value").alias("_value")
     )
-    s = _maybe_broadcast(shapes.select(
-        F.col("matrix_id").alias("_m"), F.col("n_rows").alias("_r"), F.col("n_cols").alias("_c")
-    ))
+    s = shapes.select(F.col("matrix_id").alias("_m"), F.col("n_rows").alias("_r"), F.col("n_cols").alias("_c"))
     located = per_cell.join(s, per_cell["matrix_id"] == s["_m"], "left")
     outside = (F.col("_r").isNull() | (F.col("i") < 0) | (F.col("i") >= F.col("_r"))
                | (F.col("j") < 0) | (F.col("j") >= F.col("_c")))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.ranking import broadcast_if_small
+from tablewise.workspace import materialised
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -150,7 +150,7 @@ def histogram(df: DataFrame, value: str, group_cols: Sequence[str] = (), bins: i
     )
     extent = finite.groupBy(*group_cols).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     extent = extent.select(*[F.col(g).alias(f"_e_{g}") for g in group_cols], "_lo", "_hi")
-    extent = broadcast_if_small(extent)
+    extent = materialised(extent, "histogram-extent")
     lo, hi = F.col("_lo"), F.col("_hi")
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col("_v") - lo) / (hi - lo) * F.lit(float(bins))).cast("int") + 1

@@ -6,10 +6,10 @@ large share of the rows that task becomes the job.  ``running_totals`` instead
 range-partitions on ``(g, s)`` so a hot group is spread over many tasks:
 
 1. range-partition and sort on the group and order columns;
-2. per partition, compute running sums within each group slice (pandas over
-   Arrow batches, carrying the running sum across batches);
-3. materialise that to the shared checkpoint folder, so both later uses see
-   the same partitioning even if an executor is lost;
+2. per partition, compute running sums within each group slice (Arrow batches,
+   carrying the running sum across batches);
+3. write that to the shared folder, so both later uses see the same
+   partitioning even if an executor is lost;
 4. sum each partition's group slices (at most partitions + groups rows) and
    turn them into per-slice offsets with a small window;
 5. add the offsets back with a join on (partition, group).
@@ -21,30 +21,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.shipping import ship_with_tasks
-from tablewise.workspace import reliable_checkpoint, shared_dir
+from tablewise.workspace import materialised
 
 ship_with_tasks(__name__)
 
-# Joins against a side with at most this many rows (counted, not assumed) broadcast it.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else as is (shuffle join).
-
-    The side is cached before it is counted, so the join reuses the counted
-    rows instead of computing the side a second time.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if df.count() <= limit else df
-
 
 def _partition_count(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -52,55 +40,51 @@ def _partition_count(df: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism, 1)
 
 
-def _same_group(a: pd.Series, b: pd.Series) -> pd.Series:
-    return (a == b) | (a.isna() & b.isna())
+def _equal(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Position by position: equal values, both null or both NaN (compared in their own type, never as doubles)."""
+    same = pc.or_(pc.fill_null(pc.equal(a, b), False), pc.and_(pc.is_null(a), pc.is_null(b)))
+    if pa.types.is_floating(a.type):
+        same = pc.or_(same, pc.fill_null(pc.and_(pc.is_nan(a), pc.is_nan(b)), False))
+    return same.to_numpy(zero_copy_only=False)
 
 
-def _local_running(group_cols: list[str], value_cols: list[str]):
-    """Per-partition running sums (exclusive) within consecutive group slices."""
+def _local_running(group_cols: list[str], order_col: str, value_cols: list[str]):
+    """Per-partition running sums (exclusive) and previous order value within consecutive group slices."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        carry_key = None
-        carry = {v: 0 for v in value_cols}
-        for pdf in batches:
-            if pdf.empty:
+        last, carry = None, dict.fromkeys(value_cols, 0.0)
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            pdf = pdf.reset_index(drop=True)
-            if group_cols:
-                starts = pd.Series(False, index=pdf.index)
-                for g in group_cols:
-                    starts |= ~_same_group(pdf[g], pdf[g].shift(1))
-                starts.iloc[0] = True
-                segment = starts.cumsum()
-                first_key = tuple(pdf.loc[0, group_cols])
-                same_as_carry = carry_key is not None and all(
-                    (x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(first_key, carry_key)
-                )
-            else:
-                segment = pd.Series(1, index=pdf.index)
-                same_as_carry = carry_key is not None
-            in_first = segment == 1
-            for v in value_cols:
-                vals = pdf[v].astype("float64")
-                before = vals.groupby(segment).cumsum() - vals
-                if same_as_carry:
-                    before = before + in_first * carry[v]
-                pdf[f"{v}_before"] = before
-            last_seg = segment.iloc[-1]
-            last_rows = segment == last_seg
-            new_carry = {}
+            before = last or batch.slice(0, 1)
+
+            def shifted(name: str) -> pa.Array:
+                return pa.concat_arrays([before.column(name), batch.column(name).slice(0, n - 1)])
+
+            starts = np.zeros(n, bool)
+            for g in group_cols:
+                starts |= ~_equal(batch.column(g), shifted(g))
+            starts[0] |= last is None
+            # The row at which each row's slice starts; -1 where it goes on from the batch before.
+            first = np.maximum.accumulate(np.where(starts, np.arange(n), -1))
+            sums = []
             for v in value_cols:
-                tail = float(pdf.loc[last_rows, v].astype("float64").sum())
-                if same_as_carry and last_seg == 1:
-                    tail += carry[v]
-                new_carry[v] = tail
-            carry = new_carry
-            carry_key = tuple(pdf.loc[len(pdf) - 1, group_cols]) if group_cols else ()
-            pdf["_part"] = part
-            yield pdf
+                values = batch.column(v).cast(pa.float64()).fill_null(0.0).to_numpy(zero_copy_only=False)
+                running = np.cumsum(values) - values
+                running = running - np.where(first >= 0, running[first], -carry[v])
+                carry[v] = running[-1] + values[-1]
+                sums.append(pa.array(running))
+            order = shifted(order_col)
+            previous = pc.if_else(pa.array(starts), pa.scalar(None, order.type), order)
+            last = batch.slice(n - 1, 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *sums, previous, pa.array(np.full(n, part, np.int32))],
+                [*batch.schema.names, *[f"{v}_before" for v in value_cols], f"{order_col}_before", "_part"],
+            )
 
     return run
 
@@ -111,36 +95,35 @@ def running_totals(
     order_col: str,
     value_cols: Sequence[str],
 ) -> DataFrame:
-    """Add ``<v>_before``: the sum of ``v`` over earlier rows of the same group.
+    """Add ``<v>_before``: the sum of ``v`` over earlier rows of the same group,
+    and ``<order_col>_before``: the order value of the row before (null at a group's first row).
 
     Rows must be unique in ``group_cols + [order_col]`` (aggregate first); the
     order is ascending with nulls first.  Adds columns only.
     """
     group_cols = list(group_cols)
     value_cols = list(value_cols)
-    spark = df.sparkSession
-    shared_dir(spark)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(order_col).asc_nulls_first()]
     ranged = df.repartitionByRange(_partition_count(df), *keys).sortWithinPartitions(*keys)
     out_schema = T.StructType(
         list(df.schema.fields)
         + [T.StructField(f"{v}_before", T.DoubleType(), True) for v in value_cols]
+        + [T.StructField(f"{order_col}_before", df.schema[order_col].dataType, True)]
         + [T.StructField("_part", T.IntegerType(), False)]
     )
-    local = ranged.mapInPandas(_local_running(group_cols, value_cols), out_schema)
-    # Both uses below must see one partitioning; a reliable checkpoint pins it.
-    local = reliable_checkpoint(local)
+    # Both uses below must see one partitioning: the written table pins it.
+    local = materialised(ranged.mapInArrow(_local_running(group_cols, order_col, value_cols), out_schema), "running-totals")
 
     totals = local.groupBy("_part", *group_cols).agg(
-        *[F.sum(F.col(v).cast("double")).alias(f"_{v}_slice") for v in value_cols]
+        F.max(order_col).alias("_last"), *[F.sum(F.col(v).cast("double")).alias(f"_{v}_slice") for v in value_cols]
     )
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    offsets = materialised(totals.select(
         F.col("_part").alias("_o_part"),
         *[F.col(g).alias(f"_o_{g}") for g in group_cols],
+        F.max("_last").over(w).alias("_o_last"),
         *[F.coalesce(F.sum(f"_{v}_slice").over(w), F.lit(0.0)).alias(f"_{v}_offset") for v in value_cols],
-    )
-    offsets = broadcast_if_small(offsets)
+    ), "running-offsets")
     cond = [F.col("_part") == F.col("_o_part")] + [
         F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group_cols
     ]
@@ -148,6 +131,7 @@ def running_totals(
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"{v}_before") + F.col(f"_{v}_offset")).alias(f"{v}_before") for v in value_cols],
+        F.coalesce(f"{order_col}_before", "_o_last").alias(f"{order_col}_before"),
     )
 
 
@@ -228,9 +212,9 @@ def roc_auc_binned(
         "one", F.lit(1)
     )
     ranked = running_totals(counts, group_cols, "_score", ["one"])
-    # Distinct scores per group, from the materialised running totals (no second pass over the input).
-    sizes = broadcast_if_small(
-        ranked.groupBy(*group_cols).agg((F.max("one_before") + 1).cast("long").alias("_distinct"))
+    # Distinct scores per group, from the written running totals (no second pass over the input).
+    sizes = materialised(
+        ranked.groupBy(*group_cols).agg((F.max("one_before") + 1).cast("long").alias("_distinct")), "distinct-scores"
     )
     grouped = ranked.join(
         sizes.select(*[F.col(g).alias(f"_s_{g}") for g in group_cols], "_distinct"),

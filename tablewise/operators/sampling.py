@@ -7,58 +7,58 @@ keyed uniform: each task keeps its n best rows and only those are merged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows by a total order (planned as a per-task top-k, then a merge)."""
     return df.orderBy(*order).limit(n)
 
 
+def _smallest_distinct(n: int):
+    """The ``n`` smallest distinct rows of a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            names = rows.column_names
+            rows = (rows if best is None else pa.concat_tables([best, rows])).group_by(names).aggregate([]).select(names)
+            best = rows.sort_by([(name, "ascending") for name in names]).slice(0, n).combine_chunks()
+        if best is not None:
+            yield from best.to_batches()
+
+    return run
+
+
 def top_n_distinct(df: DataFrame, n: int, order_cols: Sequence[str], key: str) -> DataFrame:
     """The first ``n`` distinct ``key`` rows by ascending ``order_cols``, where rows sharing
     a key are identical copies (``order_cols`` non-null, ending in a unique tie-break).
 
-    No full-table de-duplication and no limit larger than ``n``:
-
-    1. the bound is the order key of the m-th raw row, m a little above n so
-       that a few copies do not force a second round (a per-task top-m);
-    2. distinct keys at or below the bound are counted: the filter reaches the
-       scan and partial aggregation collapses copies before the shuffle, so
-       even a bid sent millions of times moves at most one row per task;
-    3. with fewer than ``n`` distinct keys (copies filled the prefix) the bound
-       moves to the m-th raw row strictly after it and step 2 repeats.  Each
-       round passes at least one new key, so copies cost rounds, not memory.
+    Two passes whatever the number of copies, and no full de-duplication: each
+    task keeps its ``n`` smallest distinct order keys, the n-th of them all is the
+    bound, and only rows up to it are de-duplicated.  A filter on the first order
+    column alone lets the scan skip what lies beyond.
     """
     spark = df.sparkSession
-    k = F.struct(*order_cols)
-    bound_schema = df.select(k.alias("k")).schema
-    m = n + n // 10 + 16
-
-    def next_bound(after):
-        rest = df if after is None else df.filter(k > _scalar(spark, after, bound_schema))
-        return rest.orderBy(*order_cols).limit(m).select(F.max(k).alias("k")).first()["k"]
-
-    bound = next_bound(None)
-    if bound is None:
+    keys = df.select(*order_cols)
+    firsts = keys.mapInArrow(_smallest_distinct(n), keys.schema).distinct().orderBy(*order_cols).limit(n)
+    last = firsts.select(F.max(F.struct(*order_cols)).alias("k")).first()["k"]
+    if last is None:
         return df.limit(0)
-    while True:
-        within = df.filter(k <= _scalar(spark, bound, bound_schema)).dropDuplicates([key])
-        if within.count() >= n:
-            break
-        following = next_bound(bound)
-        if following is None:
-            break
-        bound = following
-    return within.orderBy(*order_cols).limit(n)
-
-
-def _scalar(spark, value, schema):
-    """A collected struct value as a typed scalar subquery (exact for every column type)."""
-    return spark.createDataFrame([(value,)], schema).select("k").scalar()
+    bound = spark.createDataFrame([tuple(last)], keys.schema)
+    within = df.filter(F.col(order_cols[0]) <= bound.select(order_cols[0]).scalar()).filter(
+        F.struct(*order_cols) <= bound.select(F.struct(*order_cols)).scalar()
+    )
+    return within.dropDuplicates([key]).orderBy(*order_cols).limit(n)
 
 
 def top_n_per_group(df: DataFrame, n: int, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:

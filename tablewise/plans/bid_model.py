@@ -25,7 +25,7 @@ from tablewise.operators.ranking import roc_auc
 from tablewise.sources.bids import (
     LABEL, MODEL_CATEGORICALS, MODEL_NUMERICS, distinct_bids, model_rows, read_bids,
 )
-from tablewise.workspace import scratch_path
+from tablewise.workspace import materialised, scratch_path
 
 SEED = 42
 TRAIN_FRACTION = 0.8
@@ -248,16 +248,16 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_feature_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries ``BidId, position, value`` of every kept bid's feature vector."""
-    rows = model_rows(read_bids(spark, data_dir), labelled=False)
+    rows = materialised(model_rows(read_bids(spark, data_dir), labelled=False), "model-rows")
     encoding = CategoricalEncoding.fit(rows, MODEL_CATEGORICALS, MODEL_NUMERICS)
     return encoding.entries(rows, "BidId")
 
 
 def prepare_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split feature entries with vocabularies fitted on the train split only."""
-    rows = model_rows(read_bids(spark, data_dir)).withColumn("split", split_column()).withColumn(
+    rows = materialised(model_rows(read_bids(spark, data_dir)).withColumn("split", split_column()).withColumn(
         "label", F.col(LABEL).cast("double")
-    )
+    ), "model-rows")
     encoding = CategoricalEncoding.fit(rows.filter(F.col("split") == "train"), MODEL_CATEGORICALS, MODEL_NUMERICS)
     test = rows.filter(F.col("split") == "test")
     return encoding.entries(test, "BidId", ["label"]).select("BidId", "position", "value", "label")

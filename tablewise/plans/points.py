@@ -14,7 +14,7 @@ from tablewise.operators.sampling import top_n_per_group
 from tablewise.sources import generators, numbers
 from tablewise.sources.raw_lines import read_lines
 from tablewise.sources.bids import read_bids
-from tablewise.workspace import scratch_path, table_path
+from tablewise.workspace import materialised, scratch_path, table_path
 
 # Decision-line weights (intercept, x, y) of the two-feature example model.
 BOUNDARY_WEIGHTS = (-23.520847587836172, 17.397301833575906, 21.913091272856963)
@@ -162,8 +162,7 @@ def point_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     positives, negatives, preview (five line numbers), low, high, y_low,
     y_high, busiest_bin, busiest_count.
     """
-    lines = read_number_lines(spark, data_dir)
-    pts = numbers.points(lines)
+    pts = materialised(numbers.points(read_number_lines(spark, data_dir)), "points")
     counts = pts.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("points"),
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("positives"),

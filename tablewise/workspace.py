@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,20 +61,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def reliable_checkpoint(df):
-    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and return a frame reading it back.
 
-    The frame is cached while it is written, so it is computed once (an
-    uncached checkpoint runs one job to count and a second to write).
+    Later uses repeat no work and all see the same rows, also after an executor
+    is lost.  Spark knows the written size in bytes, so it decides by itself
+    whether a join with the table broadcasts it.
     """
-    from pyspark import StorageLevel
-
-    shared_dir(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

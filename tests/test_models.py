@@ -52,8 +52,7 @@ def newton_reference(x: np.ndarray, y: np.ndarray, lam: float) -> np.ndarray:
     return np.concatenate([[w[-1] - np.sum(w[:-1] * mu / sd)], coef])
 
 
-@pytest.mark.parametrize("local_rows", [1_000_000, 500])
-def test_grouped_logistic_matches_newton_reference(spark, local_rows):
+def test_grouped_logistic_matches_newton_reference(spark):
     rng = np.random.default_rng(5)
     rows, expected = [], {}
     for g, d, n in [("a", 2, 300), ("b", 3, 150), ("hot", 2, 2000)]:
@@ -63,8 +62,7 @@ def test_grouped_logistic_matches_newton_reference(spark, local_rows):
         rows += [(g, [float(v) for v in xi], float(yi)) for xi, yi in zip(x, y)]
     rows += [("one_class", [1.0, 2.0], 1.0), ("one_class", [2.0, 1.0], 1.0)]
     df = spark.createDataFrame(rows, "g string, features array<double>, y double").repartition(6)
-    # local_rows=500 sends the 2000-row group through the distributed Newton steps.
-    got = fit_grouped_logistic(df, ["g"], "features", "y", reg_param=0.01, local_rows=local_rows).collect()
+    got = fit_grouped_logistic(df, ["g"], "features", "y", reg_param=0.01).collect()
     by = {}
     for r in got:
         by.setdefault(r["g"], {})[r["term"]] = r["weight"]
@@ -74,6 +72,24 @@ def test_grouped_logistic_matches_newton_reference(spark, local_rows):
         assert [by[g][t] for t in terms] == pytest.approx(list(w), abs=1e-7)
 
 
+def test_grouped_logistic_reports_a_fit_that_has_not_converged(spark):
+    df = spark.createDataFrame([("a", [float(i)], float(i % 3 == 0)) for i in range(30)], "g string, features array<double>, y double")
+    with pytest.raises(RuntimeError, match="1 groups have not converged after 1 steps"):
+        fit_grouped_logistic(df, ["g"], "features", "y", max_iter=1)
+
+
+def test_grouped_logistic_with_separated_classes(spark):
+    x = np.array([[v] for v in [*np.linspace(-9, -8, 40), *np.linspace(8, 9, 40), 500.0]])
+    y = (x[:, 0] > 0).astype(float)
+    df = spark.createDataFrame([("a", [float(v[0])], float(t)) for v, t in zip(x, y)], "g string, features array<double>, y double")
+    got = {r["term"]: r["weight"] for r in fit_grouped_logistic(df, ["g"], "features", "y", reg_param=1e-4).collect()}
+    # At the optimum the penalised loss has no slope.
+    p = 1 / (1 + np.exp(-(got["intercept"] + got["x1"] * x[:, 0])))
+    sd = x.std(ddof=1)
+    assert np.mean(p - y) == pytest.approx(0, abs=1e-7)
+    assert np.mean((p - y) * (x[:, 0] - x.mean()) / sd) + 1e-4 * got["x1"] * sd == pytest.approx(0, abs=1e-7)
+
+
 def test_bid_outcome_model_reports_both_splits(spark, sf001):
     run = bid_model.train_bid_outcome_model(read_bids(spark, sf001))
     metrics = {r["split"]: r for r in run.metrics().collect()}

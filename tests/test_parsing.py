@@ -142,3 +142,20 @@ def test_file_loaders_match_table_loaders(spark, sf001, tmp_path):
     from_files = feed_jobs.load_feed_files(spark, str(tmp_path)).collect()
     from_table = feed_jobs.bid_feed_load(spark, sf001).collect()
     assert sorted(map(tuple, from_files)) == sorted(map(tuple, from_table))
+
+
+def test_read_lines_keeps_its_numbers_when_the_split_size_changes(spark, tmp_path):
+    from tablewise.sources.raw_lines import read_lines
+
+    lines = [f"line {i}" for i in range(1, 3001)]
+    (tmp_path / "a.txt").write_text("\n".join(lines) + "\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "4096")
+        numbered = read_lines(spark, str(tmp_path))
+        spark.conf.set(setting, "1500")
+        got = sorted((r["line_no"], r["line"]) for r in numbered.collect())
+    finally:
+        spark.conf.set(setting, previous)
+    assert got == list(enumerate(lines, 1))

@@ -109,3 +109,22 @@ def test_running_totals_across_arrow_batches(spark):
         assert r["v_before"] == sum(v for g, s, v in rows if g == r["g"] and s < r["s"])
     for r in ungrouped:
         assert r["v_before"] == sum(v for s, v in single if s < r["s"])
+
+
+def test_large_whole_number_groups_stay_apart(spark):
+    # Neighbours above 2^53 are the same number as doubles; a null key makes some batches hold nulls.
+    groups = [2**60 + 1, 2**60 + 2, None]
+    rows = [(g, float(i), i) for g in groups for i in range(20)]
+    out = running_totals(spark.createDataFrame(rows, "g long, s double, v long").repartition(3), ["g"], "s", ["v"]).collect()
+    assert len(out) == len(rows)
+    for r in out:
+        assert r["v_before"] == sum(range(int(r["s"])))
+        assert r["s_before"] == (r["s"] - 1 if r["s"] else None)
+
+
+def test_auc_leaves_no_cached_tables(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    df = spark.createDataFrame([("a", i / 9, i % 2) for i in range(50)], "g string, s double, y int")
+    roc_auc_binned(df, "s", "y", ["g"]).collect()
+    roc_auc(df, "s", "y", ["g"]).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
