@@ -21,11 +21,16 @@ def fit_logistic(
     max_iter: int = 10,
     reg_param: float = 0.01,
     tol: float = 1e-6,
+    family: str = "binomial",
 ) -> LogisticRegressionModel:
-    """Fit a binary L2-penalised logistic regression; the label must be 0.0/1.0."""
+    """Fit an L2-penalised logistic regression.
+
+    The label must be 0.0/1.0, or 0.0 to k - 1 with ``family='multinomial'``,
+    which gives each of k classes its own intercept and weights.
+    """
     lr = LogisticRegression(
         featuresCol=features_col, labelCol=label_col, maxIter=max_iter, regParam=reg_param,
-        elasticNetParam=0.0, standardization=True, fitIntercept=True, tol=tol, family="binomial",
+        elasticNetParam=0.0, standardization=True, fitIntercept=True, tol=tol, family=family,
     )
     return lr.fit(train)
 
@@ -42,3 +47,14 @@ def weights_table(spark: SparkSession, model: LogisticRegressionModel, names: li
         raise ValueError(f"model has {len(coefs)} weights but {len(names)} feature names")
     rows = [("intercept", float(model.intercept))] + [(n, float(w)) for n, w in zip(names, coefs)]
     return spark.createDataFrame(rows, "term string, weight double")
+
+
+def class_weights_table(spark: SparkSession, model: LogisticRegressionModel, classes: list, names: list[str]) -> DataFrame:
+    """``class, term, weight`` of a multinomial model: every class's intercept and named feature weights."""
+    weights = model.coefficientMatrix.toArray()
+    rows = [
+        (str(c), term, float(w))
+        for i, c in enumerate(classes)
+        for term, w in zip(["intercept", *names], [model.interceptVector[i], *weights[i]])
+    ]
+    return spark.createDataFrame(rows, "class string, term string, weight double")

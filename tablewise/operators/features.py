@@ -163,6 +163,15 @@ class CategoricalEncoding:
             cond = cond & F.col(c).cast("string").isin(self.labels[c])
         return cond
 
+    def first_unseen(self) -> Column:
+        """The first categorical ``(column, value)`` of a row that is not in its vocabulary; null if all are."""
+        unseen = [
+            F.when(~F.col(c).cast("string").isin(self.labels[c]),
+                   F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")))
+            for c in self.categoricals
+        ]
+        return F.coalesce(*unseen)
+
     def entries(self, df: DataFrame, id_col: str, carry: list[str] | None = None) -> DataFrame:
         """Non-zero feature entries as rows ``(id, carry..., position, value)``.
 

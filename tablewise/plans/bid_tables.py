@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tablewise.functions.keyed import keyed_uniform
 from tablewise.operators.features import long_values, one_hot_table, vocabulary
 from tablewise.operators.profile import column_profile, describe_numeric, histogram, moments
-from tablewise.operators.ranking import roc_auc, roc_auc_binned
+from tablewise.operators.ranking import roc_auc, roc_auc_binned, running_totals
 from tablewise.operators.sampling import partition_by_predicate, top_n_distinct
 from tablewise.sources.bids import (
     ENCODED_CATEGORICALS, LABEL, MODEL_CATEGORICALS, MODEL_INPUT_COLUMNS,
     NUMERIC_BID_COLUMNS, distinct_bids, read_bids,
 )
+from tablewise.workspace import materialised
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,26 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 4
     return top_n_distinct(keyed, n, ["u", "BidId"], "BidId")
 
 
+def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each bid's device before it: ``BidId, earlier_bids, earlier_positives, previous_bid``.
+
+    Only strictly earlier bids of the same DeviceId count.  Bids without a
+    DeviceId share no device.  Counts per device and instant get running totals
+    over range partitions, so a device with very many bids is spread over tasks.
+    """
+    bids = materialised(distinct_bids(read_bids(spark, data_dir), ["DeviceId", "Timestamp", LABEL]), "device-bids")
+    instants = bids.filter(F.col("DeviceId").isNotNull()).groupBy("DeviceId", "Timestamp").agg(
+        F.count(F.lit(1)).alias("bids"), F.count_if(F.col(LABEL) == 1).alias("positives")
+    )
+    history = running_totals(instants, ["DeviceId"], "Timestamp", ["bids", "positives"]).drop("bids", "positives")
+    return bids.join(history, ["DeviceId", "Timestamp"], "left").select(
+        "BidId",
+        F.coalesce("bids_before", F.lit(0)).cast("bigint").alias("earlier_bids"),
+        F.coalesce("positives_before", F.lit(0)).cast("bigint").alias("earlier_positives"),
+        F.col("Timestamp_before").alias("previous_bid"),
+    )
+
+
 def partition_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct bid on side 'yes' (BidFloor > 1.0) or 'no' (false or null)."""
     bids = distinct_bids(read_bids(spark, data_dir), ["BidFloor"])
@@ -268,3 +289,14 @@ SELECT AppSiteCategory, CAST(count(*) AS BIGINT) AS bids,
 FROM (SELECT DISTINCT BidId, AppSiteCategory, Position, BidFloor, Age, ExchangeBid, Outcome FROM bids)
 GROUP BY AppSiteCategory
 """
+
+DEVICE_HISTORY_SQL = """
+WITH b AS (SELECT DISTINCT BidId, DeviceId, Timestamp, Outcome FROM bids)
+SELECT BidId,
+       CASE WHEN DeviceId IS NULL THEN 0 ELSE count(*) OVER earlier END AS earlier_bids,
+       CASE WHEN DeviceId IS NULL THEN 0 ELSE count(*) FILTER (WHERE Outcome = 1) OVER earlier END AS earlier_positives,
+       CASE WHEN DeviceId IS NOT NULL THEN max(Timestamp) OVER earlier END AS previous_bid
+FROM b
+WINDOW earlier AS (PARTITION BY DeviceId ORDER BY Timestamp
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.plans.bid_model import train_bid_outcome_model
+from tablewise.sources.bids import MODEL_CATEGORICALS, MODEL_NUMERICS, read_bids
 from tablewise.sources.feed import classify_lines, load_feed, named_fields, split_lines
 from tablewise.sources.raw_lines import read_lines
 from tablewise.workspace import scratch_path, table_path
@@ -80,6 +81,23 @@ def bid_outcome_model_from_feed(spark: SparkSession, data_dir: str, output_dir:
     return train_bid_outcome_model(bids).report(f"{folder}/model")
 
 
+def new_feed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bids of the raw feed scored by the model of the bids table: BidId, probability, unseen_column, unseen_value.
+
+    A bid with a category value that the model never saw is set aside: it has no
+    probability, and its first such column and value are named.  Feed bids that
+    lack one of the model's attributes give no row.
+    """
+    run = train_bid_outcome_model(read_bids(spark, data_dir))
+    run.release()
+    new = load_feed(read_feed_lines(spark, data_dir)).bids.dropna(subset=MODEL_CATEGORICALS + MODEL_NUMERICS)
+    unseen = run.encoding.first_unseen()
+    return run.score(new.withColumn("_unseen", unseen)).select(
+        "BidId",
+        F.when(F.col("_unseen").isNull(), F.col("probability")).alias("probability"),
+        F.col("_unseen.column").alias("unseen_column"),
+        F.col("_unseen.value").alias("unseen_value"),
+    )
 
 
 # ------------------------------------------------------------- reference SQL

@@ -1,51 +1,109 @@
 """Stream jobs run to completion over a data folder, returning the tables they wrote.
 
-Checkpoints and outputs live below the session's shared checkpoint folder,
-under a name derived from the data folder, so running a job again resumes
-from its checkpoint instead of starting over.
+Checkpoints and outputs live below the session's shared checkpoint folder, under
+a name derived from the input table.  Running a job again resumes from its
+checkpoint and reads only files that have landed since.  If a file that was read
+before has been replaced or removed, the job starts over in a new folder, so its
+result is always that of the present table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewise.plans.bid_model import train_bid_outcome_model
 from tablewise.sources.bids import read_bids
-from tablewise.streaming import feed_stream, scoring_stream
-from tablewise.workspace import is_directory, stable_path, table_path
+from tablewise.streaming import feed_stream, outcome_report, scoring_stream
+from tablewise.workspace import path_exists, stable_path, table_path
 
 
-def _home(spark: SparkSession, job: str, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return stable_path(spark, "streams", job, digest)
+def _input_files(spark: SparkSession, table: str) -> DataFrame:
+    """``path, length, modificationTime`` of the table's files; their contents are not read."""
+    return spark.read.format("binaryFile").load(table).select("path", "length", "modificationTime")
+
+
+def _base(spark: SparkSession, job: str, table: str) -> str:
+    name = table if "://" in table else os.path.abspath(table)
+    return stable_path(spark, "streams", job, hashlib.sha1(name.encode()).hexdigest()[:12])
+
+
+def _growing_home(spark: SparkSession, job: str, table: str) -> str:
+    """The last run's folder if all files it knew are unchanged, else a new one; new files are noted down."""
+    base, now = _base(spark, job, table), _input_files(spark, table)
+    home = None
+    if path_exists(spark, f"{base}/inputs/_SUCCESS"):
+        known = spark.read.parquet(f"{base}/inputs")
+        latest = known.agg(F.max_by("home", "noted")).first()[0]
+        before = known.filter(F.col("home") == latest)
+        if before.join(now, now.columns, "left_anti").isEmpty():
+            home = latest
+    home = home or uuid.uuid4().hex[:12]
+    noted = now.select(F.lit(home).alias("home"), F.current_timestamp().alias("noted"), *now.columns)
+    noted.coalesce(1).write.mode("append").parquet(f"{base}/inputs")
+    return f"{base}/{home}"
+
+
+def _exact_home(spark: SparkSession, job: str, table: str) -> str:
+    """One folder for each state of the table's files."""
+    files = _input_files(spark, table).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    ).first()
+    return f"{_base(spark, job, table)}/{hashlib.sha1(repr(tuple(files)).encode()).hexdigest()[:12]}"
 
 
 def bid_feed_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines ingested as a stream; the typed bids it loaded (BidId, Timestamp, Zipcode, Outcome)."""
-    home = _home(spark, "bid_feed", data_dir)
-    schema = spark.read.parquet(table_path(data_dir, "bid_feed_lines")).schema
-    lines = feed_stream.read_table_stream(spark, table_path(data_dir, "bid_feed_lines"), schema)
+    table = table_path(data_dir, "bid_feed_lines")
+    home = _growing_home(spark, "bid_feed", table)
+    lines = feed_stream.read_table_stream(spark, table, spark.read.parquet(table).schema)
     query = feed_stream.start_feed_ingest(lines, f"{home}/out", f"{home}/checkpoint")
     query.awaitTermination()
     return feed_stream.loaded_bids(spark, f"{home}/out").select("BidId", "Timestamp", "Zipcode", "Outcome")
 
 
 def bid_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bids scored on a stream by the fitted outcome model: BidId, Timestamp, probability."""
-    home = _home(spark, "bid_scoring", data_dir)
+    """Bids scored on a stream by the fitted outcome model: BidId, Timestamp, probability.
+
+    A table with new or changed files gets a new model, and all its bids are scored by it.
+    """
+    table = table_path(data_dir, "bids")
+    home = _exact_home(spark, "bid_scoring", table)
     model_dir = f"{home}/model"
-    if is_directory(spark, f"{model_dir}/model") and is_directory(spark, f"{model_dir}/vocabulary"):
+    # The vocabulary is written last.
+    if path_exists(spark, f"{model_dir}/vocabulary/_SUCCESS"):
         encoding, model = scoring_stream.load_run(spark, model_dir)
     else:
         run = train_bid_outcome_model(read_bids(spark, data_dir))
         run.save(model_dir)
         run.release()
         encoding, model = run.encoding, run.model
-    schema = read_bids(spark, data_dir).schema
-    stream = feed_stream.read_table_stream(spark, table_path(data_dir, "bids"), schema)
+    stream = feed_stream.read_table_stream(spark, table, read_bids(spark, data_dir).schema)
     query = scoring_stream.start_scoring(stream, encoding, model, f"{home}/out", f"{home}/checkpoint")
     query.awaitTermination()
     return scoring_stream.scored_bids(spark, f"{home}/out")
+
+
+def hourly_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bids, positives and positive rate per hour and traffic type, counted on a stream."""
+    table = table_path(data_dir, "bids")
+    home = _growing_home(spark, "hourly_outcomes", table)
+    stream = feed_stream.read_table_stream(spark, table, read_bids(spark, data_dir).schema)
+    query = outcome_report.start_hourly_report(stream, f"{home}/out", f"{home}/checkpoint")
+    query.awaitTermination()
+    return outcome_report.hourly_report(spark, f"{home}/out")
+
+
+# ------------------------------------------------------------- reference SQL
+
+HOURLY_OUTCOME_SQL = """
+WITH b AS (SELECT DISTINCT BidId, Timestamp, TrafficType, Outcome FROM bids)
+SELECT date_trunc('hour', Timestamp) AS hour, TrafficType, count(*) AS bids,
+       count(*) FILTER (WHERE Outcome = 1) AS positives,
+       count(*) FILTER (WHERE Outcome = 1) / nullif(count(Outcome), 0) AS rate
+FROM b GROUP BY ALL
+"""

@@ -97,3 +97,26 @@ def test_outputs_before_the_first_batch_are_empty_tables(spark, tmp_path):
     assert feed_stream.loaded_bids(spark, out).count() == 0
     assert feed_stream.quarantined_lines(spark, out).columns == ["file_name", "line_no", "reason", "line"]
     assert scoring_stream.scored_bids(spark, out).columns == ["BidId", "Timestamp", "probability"]
+
+
+def test_stream_jobs_start_over_when_a_file_was_replaced_and_resume_when_one_landed(spark, sf001, tmp_path):
+    from tablewise.plans import streams
+
+    bids = read_bids(spark, sf001).select("*").limit(400)
+    table = str(tmp_path / "bids.parquet")
+    bids.coalesce(1).write.parquet(table)
+
+    def counted() -> int:
+        return sum(r["bids"] for r in streams.hourly_outcome_stream(spark, str(tmp_path)).collect())
+
+    first = counted()
+    assert first == bids.select("BidId").distinct().count()
+    landed = read_bids(spark, sf001).limit(900)  # holds the first bids again: resent ones count once
+    landed.coalesce(1).write.mode("append").parquet(table)
+    states = spark.sparkContext._jvm.java.io.File(spark.conf.get("spark.checkpoint.dir") + "/streams/hourly_outcomes")
+    assert counted() == landed.unionByName(bids).select("BidId").distinct().count()
+    homes = lambda: sum(len([f for f in d.listFiles() if f.getName() != "inputs"]) for d in states.listFiles())
+    before = homes()
+    bids.limit(50).coalesce(1).write.mode("overwrite").parquet(table)
+    assert counted() == read_bids(spark, str(tmp_path)).select("BidId").distinct().count() <= 50
+    assert homes() == before + 1
