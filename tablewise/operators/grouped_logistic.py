@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewise.shipping import ship_with_tasks
@@ -66,13 +66,14 @@ def fit_grouped_logistic(
     label_col: str = "label",
     reg_param: float = 0.01,
     max_iter: int = 100,
-    tol: float = 1e-8,
+    tol: float = 1e-5,
 ) -> DataFrame:
     """``group..., term, weight`` with terms 'intercept', 'x1'..'xD' per group.
 
     ``label_col`` must hold 1 for the positive class and 0 for the negative.
     Group keys must be non-null; all rows of a group have the same dimension.
-    Raises if a group's weights still move by ``tol`` or more after ``max_iter`` steps.
+    Raises if a group's weights still move by ``tol`` or more after ``max_iter`` steps;
+    what is left after a smaller step is of the order of its square.
     """
     group_cols = list(group_cols)
     pts = materialised(points.select(
@@ -95,28 +96,31 @@ def fit_grouped_logistic(
 
     # Standardised features, then the intercept's constant 1.
     z = [F.when(F.col("sd")[k] > 0, (x[k] - F.col("mean")[k]) / F.col("sd")[k]).otherwise(0.0) for k in range(dims)]
+    state = model.columns
     names = [f"_z{k}" for k in range(dims + 1)]
+    eta = F.col("w")[dims]
+    for k in range(dims):
+        eta = eta + F.col("w")[k] * F.col(names[k])
+    residual, weight = F.col("_p") - F.col("_y"), F.col("_p") * (1 - F.col("_p"))
+    log_loss = F.log1p(F.exp(-F.abs("_eta"))) + F.greatest("_eta", F.lit(0.0)) - F.col("_y") * F.col("_eta")
+    # The same for every step, so spelt out once.
+    inputs = [*state, "_y", *[c.alias(name) for c, name in zip([*z, F.lit(1.0)], names)]]
+    scores = [*state, "_y", *names, eta.alias("_eta")]
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
+    sums = [
+        *[F.first(c).alias(c) for c in state if c not in group_cols],
+        F.sum(log_loss).alias("new_loss"),
+        numbers([F.sum(residual * F.col(a)) for a in names]).alias("gradient"),
+        numbers([F.sum(weight * F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[i:]]).alias("hessian"),
+    ]
+    still_moving = F.count_if(F.array_max(F.transform("step", F.abs)) >= tol).alias("moving")
     for _ in range(max_iter):
-        eta = F.col("w")[dims]
-        for k in range(dims):
-            eta = eta + F.col("w")[k] * F.col(names[k])
-        scored = (
-            pts.join(model, group_cols)
-            .select(*group_cols, "_y", "w", *[c.alias(name) for c, name in zip([*z, F.lit(1.0)], names)])
-            .select(*group_cols, "_y", *names, eta.alias("_eta"))
-            .withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
-        )
-        residual, weight = F.col("_p") - F.col("_y"), F.col("_p") * (1 - F.col("_p"))
-        log_loss = F.log1p(F.exp(-F.abs("_eta"))) + F.greatest("_eta", F.lit(0.0)) - F.col("_y") * F.col("_eta")
-        sums = scored.groupBy(*group_cols).agg(
-            F.sum(log_loss).alias("new_loss"),
-            numbers([F.sum(residual * F.col(a)) for a in names]).alias("gradient"),
-            numbers([F.sum(weight * F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[i:]]).alias("hessian"),
-        )
-        model = materialised(
-            model.join(sums, group_cols).mapInPandas(_newton_steps(reg_param), model.schema), "grouped-logistic"
-        )
-        moving = model.filter(F.array_max(F.transform("step", F.abs)) >= tol).count()
+        scored = pts.join(model, group_cols).select(*inputs).select(*scores).withColumn("_p", probability)
+        summed = scored.groupBy(*group_cols).agg(*sums)
+        progress = Observation()
+        stepped = summed.mapInPandas(_newton_steps(reg_param), model.schema).observe(progress, still_moving)
+        model = materialised(stepped, "grouped-logistic")
+        moving = progress.get.get("moving", 0)
         if moving == 0:
             break
     else:
