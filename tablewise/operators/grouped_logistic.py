@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.shipping import ship_with_tasks
@@ -113,14 +113,12 @@ def fit_grouped_logistic(
         numbers([F.sum(residual * F.col(a)) for a in names]).alias("gradient"),
         numbers([F.sum(weight * F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[i:]]).alias("hessian"),
     ]
-    still_moving = F.count_if(F.array_max(F.transform("step", F.abs)) >= tol).alias("moving")
+    still_moving = F.array_max(F.transform("step", F.abs)) >= tol
     for _ in range(max_iter):
         scored = pts.join(model, group_cols).select(*inputs).select(*scores).withColumn("_p", probability)
         summed = scored.groupBy(*group_cols).agg(*sums)
-        progress = Observation()
-        stepped = summed.mapInPandas(_newton_steps(reg_param), model.schema).observe(progress, still_moving)
-        model = materialised(stepped, "grouped-logistic")
-        moving = progress.get.get("moving", 0)
+        model = materialised(summed.mapInPandas(_newton_steps(reg_param), model.schema), "grouped-logistic")
+        moving = model.filter(still_moving).count()
         if moving == 0:
             break
     else:
