@@ -3,10 +3,12 @@
 One hash function orders all shingles, and each distinct shingle set keeps its k
 smallest hashes.  Inverted lists over runs of three neighbouring retained values
 bring similar sets together: similar sets agree on such a run almost surely, while
-a passage that many texts share rarely fills one.  In each list every set is
-compared with the list's most central ones only, so a list of n sets gives a
-multiple of n candidates.  The sketch of the union filters them, the Jaccard
-similarity of the full sets decides, and links are joined into components.
+a passage that many texts share rarely fills one.  In each list every set is first
+compared with the list's most central ones, so a list of n sets gives a multiple of
+n candidates.  Where this leaves the members of a list in several components, texts
+from one template say, they are compared again through their rarest shingles, of
+which similar sets always share one.  The sketch of the union filters candidates, the
+Jaccard similarity of the full sets decides, and links are joined into components.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from tablewise.llm.tables import map_batches, read_table, written
 SKETCH = 32
 RUN = 3
 CENTERS = 8
+#: Counters that order shingles by how common they are; shingles may share one.
+COUNTERS = 1 << 20
+#: Sets of one shingle's list that a task compares with as many others.
+BLOCK = 1000
 
 #: ASCII upper case to lower case.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -87,11 +93,15 @@ def _runs(sets: DataFrame) -> DataFrame:
             .select("id", "n_shingles", F.explode(F.array_distinct(keys)).alias("key")))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (id, other) worth comparing: each set with the most central sets of its lists."""
+def _lists(sets: DataFrame) -> DataFrame:
+    """(key, id, n_shingles, size) for each run that several sets have."""
     runs = _runs(sets)
     sizes = runs.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = written(runs.join(sizes, "key"), "near-duplicate-lists")
+    return written(runs.join(sizes, "key"), "near-duplicate-lists")
+
+
+def _central_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) worth comparing: each set with the most central sets of its lists."""
     # A set whose runs many others have is close to what its group has in common.
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
     # Spark applies this limit within each task before it deals the rows out by key.
@@ -107,6 +117,78 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
+def _unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, root) of the sets in lists with more than the central sets and with several components."""
+    long = (shared.where(F.col("size") > CENTERS).join(roots, "id", "left")
+            .select("key", "id", F.coalesce("root", "id").alias("root")))
+    several = long.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return written(long.join(several, "key", "left_semi").select("id", "root").distinct(), "unsettled")
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur, save those that a batch has once."""
+
+    def count(batches):
+        for batch in batches:
+            values, counts = np.unique(batch.column("shingles").flatten().to_numpy(), return_counts=True)
+            found = np.bincount(values[counts > 1] & (COUNTERS - 1), counts[counts > 1], COUNTERS)
+            used = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used].astype(np.int64))], ["counter", "n"])
+
+    found = map_batches(sets, count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_pairs(unsettled: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share one of their rarest shingles.
+
+    Of two sets that are similar enough, with their shingles in one common order, the
+    first ones of the smaller set and the first ones of the larger set have one in
+    common.  This holds for every order; with the rarest first, lists are short.
+    """
+
+    def shingles(batches):
+        for batch in batches:
+            hashes = _Hashes()
+            sets = [shingle_set(text, words, hashes).view(np.int64) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("root"), pa.array(sets, pa.list_(pa.int64()))],
+                                             ["id", "root", "shingles"])
+
+    sets = written(map_batches(texts.join(unsettled, "id"), shingles, "id long, root long, shingles array<long>"), "unsettled-sets")
+    sent = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    def rarest(batches):
+        for batch in batches:
+            firsts, smaller, sizes = [], [], []
+            for found in batch.column("shingles"):
+                found = found.values.to_numpy()
+                sizes.append(n := len(found))
+                order = np.lexsort((found, sent.value[found & (COUNTERS - 1)]))
+                # Shingles that may be missing from the other set, and one more: at least
+                # percent of the larger set are common, and more of the smaller one.
+                firsts.append(found[order[: n + 1 + -percent * n // 100]])
+                smaller.append(n + 1 + -2 * percent * n // (100 + percent))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("root"), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())),
+                                              pa.array(smaller, pa.int64())], ["id", "root", "n", "firsts", "smaller"])
+
+    rows = (map_batches(sets, rarest, "id long, root long, n long, firsts array<long>, smaller long")
+            .select("id", "root", "n", "smaller", F.posexplode("firsts").alias("at", "key"))
+            .select("id", "root", "n", "key", (F.col("at") < F.col("smaller")).alias("smaller")))
+    rows = written(rows, "rarest-shingles")
+    lists = (rows.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"), F.max("smaller").alias("any"))
+             .where("low < high and any").select("key", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    # Long lists are dealt out in blocks, and each block meets every other one.
+    dealt = rows.join(lists, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = dealt.where("smaller").select("key", F.col("own").alias("i"), every.alias("j"), *[F.col(c).alias(f"{c}_a") for c in ("id", "root", "n")])
+    right = dealt.select("key", every.alias("i"), F.col("own").alias("j"), *[F.col(c).alias(f"{c}_b") for c in ("id", "root", "n")])
+    return (left.join(right, ["key", "i", "j"])
+            .where(f"root_a <> root_b and (n_a < n_b or n_a = n_b and id_a < id_b) and 100 * n_a >= {percent} * n_b")
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+
+
 def _similar_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose similarity, estimated from the sketch of their union, isn't far below the threshold.
 
@@ -175,8 +257,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     rows = written(shingle_sets(texts, words), "shingle-sets")
     sets = written(rows.where(F.col("content").isNotNull()).groupBy("content")
                    .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "distinct-sets")
-    pairs = _similar_sketches(_candidates(sets, percent), sets, percent)
-    roots = components(_linked(pairs, texts, words, percent))
+    shared = _lists(sets)
+    linked = lambda pairs: _linked(_similar_sketches(pairs, sets, percent), texts, words, percent)
+    roots = components(linked(_central_pairs(shared, percent)))
+    unsettled = _unsettled(shared, roots)
+    if not unsettled.isEmpty():
+        more = linked(_rare_pairs(unsettled, texts, words, percent))
+        roots = components(more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     named = sets.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     return (rows.join(named, "content", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

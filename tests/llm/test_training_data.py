@@ -91,6 +91,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made up for the test: 450 words of template and 50 own words, each text with one near copy.
+    template = " ".join(f"t{i}" for i in range(450))
+    rows = []
+    for i in range(400):
+        own = [f"o{i}_{j}" for j in range(50)]
+        rows += [(2 * i, f"{template} {' '.join(own)}", None, None), (2 * i + 1, f"{template} {' '.join(own[:-1])} end{i}", None, None)]
+    found = near_dedup.near_duplicates(frame(spark, rows), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(800)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.root for r in near_dedup.components(links).collect()}
