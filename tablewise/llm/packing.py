@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.encoding import encoder_factory
-from tablewise.llm.tables import map_batches, read_table, record_batch
+from tablewise.llm.tables import map_batches, read_table
 
-PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+PIECE_SCHEMA = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
                 "sequence_id long, offset long")
+DIGEST_SCHEMA = PIECE_SCHEMA.replace("ids array<int>", "ids_crc32 long")
+
+#: Pieces returned in one Arrow batch, which bounds its size.
+BATCH_PIECES = 4096
 
 #: Tails packed together: bounds a task's memory (a tail is under one window) whatever its input.
 BLOCK_TAILS = 20_000
@@ -102,7 +106,7 @@ def packer(window: int, first_sequence: int):
         nonlocal sequence
         offset = 0
         for p in pieces:
-            yield (p.doc_id, p.start, p.length, zlib.crc32(p.ids), p.doc_tokens, sequence, offset)
+            yield (p.doc_id, p.start, p.length, p.ids, p.doc_tokens, sequence, offset)
             offset += p.length
         sequence += 1
 
@@ -149,9 +153,19 @@ def packer(window: int, first_sequence: int):
     return add, finish
 
 
+def piece_batches(rows: list[tuple]):
+    """Arrow batches of PIECE_SCHEMA from the packer's rows."""
+    names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
+    for at in range(0, len(rows), BATCH_PIECES):
+        columns = dict(zip(names, zip(*rows[at: at + BATCH_PIECES])))
+        ends = np.cumsum([0, *columns["length"]], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(columns.pop("ids")), "<i4")))
+        yield pa.RecordBatch.from_arrays([ids if n == "ids" else pa.array(columns[n], pa.int64()) for n in names], names)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 1024,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pack all documents into sequences of ``window`` tokens -> one row per piece.
+    """Pack all documents into sequences of ``window`` tokens -> one row per piece, with its token ids.
 
     A document is its text's ids and ``end_id``; null and empty texts have the
     end id alone.  Sequences are full, save that the last tokens of a task form
@@ -163,7 +177,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
 
     encoder = encoder_factory(docs.sparkSession, tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
-    schema = pa.schema([(field.split()[0], pa.int64()) for field in PIECE_SCHEMA.split(", ")])
 
     def pack(batches):
         encode = encoder().encode
@@ -172,18 +185,27 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 rows.extend(add(doc_id, encode(text) + end))
-            if rows:
-                yield record_batch(rows, schema)
-                rows = []
-        rows.extend(finish())
-        if rows:
-            yield record_batch(rows, schema)
+            yield from piece_batches(rows)
+            rows = []
+        yield from piece_batches(list(finish()))
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return map_batches(texts, pack, PIECE_SCHEMA)
 
 
+def with_digests(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the CRC-32 of their ids, as little-endian 32-bit integers, in place of the ids."""
+
+    def digest(batches):
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            crcs = [zlib.crc32(ids.values.to_numpy().astype("<i4", copy=False)) for ids in batch.column(at)]
+            yield batch.set_column(at, "ids_crc32", pa.array(crcs, pa.int64()))
+
+    return map_batches(pieces, digest, DIGEST_SCHEMA)
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of at most 1024 tokens."""
+    """Pack all documents into sequences of at most 1024 tokens -> one row per piece, with a digest of its ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), end_id=0)
+    return with_digests(pack_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), end_id=0))

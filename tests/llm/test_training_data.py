@@ -111,11 +111,14 @@ def test_components_of_a_long_chain(spark):
 def test_packing_covers_every_token_once(spark):
     rows = frame(spark, ODD + [(20 + i, "word " * (i * 7 % 400), None, None) for i in range(300)])
     plain = plain_tokenizer("byte_bpe_50k.json")
-    pieces = packing.pack_documents(rows.where("doc_id <> 7"), tokenizer_file("byte_bpe_50k.json"), 0, window=256).collect()
+    packed = packing.pack_documents(rows.where("doc_id <> 7"), tokenizer_file("byte_bpe_50k.json"), 0, window=256)
+    pieces = packed.collect()
+    digests = {(r.doc_id, r.start): r.ids_crc32 for r in packing.with_digests(packed).collect()}
     ids = {r.doc_id: np.array(plain.encode(r.text or "", add_special_tokens=False).ids + [0], "<u4") for r in rows.collect()}
     at, fill = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
-        assert p.start == at.get(p.doc_id, 0) and p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start: p.start + p.length])
+        expected = ids[p.doc_id][p.start: p.start + p.length]
+        assert p.start == at.get(p.doc_id, 0) and p.ids == expected.tolist() and digests[p.doc_id, p.start] == zlib.crc32(expected)
         at[p.doc_id] = p.start + p.length
     assert at == {i: len(x) for i, x in ids.items() if i != 7}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
