@@ -9,7 +9,6 @@ header that names an algorithm) are reported as such.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 
@@ -26,7 +25,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Decoded candidates: encoded text of at least 48 characters, over one or several lines.
-BASE64 = re.compile(r"[A-Za-z0-9+/]{48,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+#: Line ends may be escaped, as in JSON; the n of such a line end isn't part of the text after it.
+BASE64 = re.compile(r"(?!(?<=\\)n)[A-Za-z0-9+/]{48,}(?:(?:\r?\n|(?:\\+r)?\\+n)[A-Za-z0-9+/]+)*={0,2}")
+BASE64_LINE = re.compile(r"(?!(?<=\\)[rn])[A-Za-z0-9+/]+")
 LONG_HEX = re.compile(r"[0-9A-Fa-f]{96,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -69,11 +70,65 @@ def holds_private_key(data: bytes) -> bool:
     return general or tags[1:2] == [OCTETS] or (len(tags) >= 9 and set(tags[:9]) == {INTEGER})
 
 
-def _decoded(text: str, hexadecimal: bool) -> bytes:
-    try:
-        return bytes.fromhex(text) if hexadecimal else base64.b64decode("".join(text.split()), validate=True)
-    except (ValueError, binascii.Error):
-        return b""
+def stated_length(data: bytes) -> int | None:
+    """The length of the private key that ``data`` begins with, by its own header; None if there is none."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for _ in range(3):
+            at += 4 + int.from_bytes(data[at: at + 4], "big")
+        keys, at = int.from_bytes(data[at: at + 4], "big"), at + 4
+        for _ in range(keys + 1):  # the public keys and the private part
+            if at + 4 > len(data):
+                return None
+            at += 4 + int.from_bytes(data[at: at + 4], "big")
+        return at
+    if len(data) < 6 or data[0] != SEQUENCE:
+        return None
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    return 2 + width + int.from_bytes(data[2: 2 + width], "big") if width else 2 + data[1]
+
+
+def _base64(letters: str) -> bytes:
+    """Decoded letters without padding; a single letter over is left out."""
+    letters = letters[: len(letters) - (len(letters) % 4 == 1)]
+    return base64.b64decode(letters + "=" * (-len(letters) % 4))
+
+
+def encoded_private_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the private keys in base64.
+
+    A key ends where its header says, so what follows it without padding or an end
+    line, the next line's first word say, isn't taken for a part of it.
+    """
+    found = []
+    for m in BASE64.finditer(text):
+        lines = [x.span() for x in BASE64_LINE.finditer(text, *m.span())]
+        done = m.start()
+        for first, (start, stop) in enumerate(lines):
+            # These letters are the first ones of a DER sequence and of an OpenSSH key file.
+            if start < done or not text.startswith(("M", "b3BlbnNzaC1rZXktdjE"), start):
+                continue
+            openssh = text[start] == "b"
+            size = stated_length(_base64("".join(text[a:b] for a, b in lines[first:]) if openssh else text[start: min(stop, start + 8)]))
+            if openssh and size is None:  # cut short, but a key file by its header
+                size = sum(b - a for a, b in lines[first:]) * 3 // 4
+            wanted, letters, end = -(-(size or 0) * 4 // 3), [], start
+            for at in range(first, len(lines)):
+                if not wanted:
+                    break
+                a, b = lines[at]
+                end = min(b, a + wanted)
+                letters.append(text[a:end])
+                wanted -= end - a
+            if letters and not wanted and holds_private_key(_base64("".join(letters))):
+                padding = -sum(map(len, letters)) % 4
+                done = end + padding if text.startswith("=" * padding, end) else end
+                found.append((start, done))
+    return found
+
+
+def _from_hex(text: str) -> bytes:
+    return bytes.fromhex(text) if len(text) % 2 == 0 else b""
 
 
 def is_signed_token(text: str) -> bool:
@@ -90,11 +145,11 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", m) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", m) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", m) for m in HEX.finditer(text)]
-    for pattern, hexadecimal in ((BASE64, False), (LONG_HEX, True)):
-        found += [("private_key", m) for m in pattern.finditer(text) if holds_private_key(_decoded(m[0], hexadecimal))]
+    found += [("private_key", m) for m in LONG_HEX.finditer(text) if holds_private_key(_from_hex(m[0]))]
     if "eyJ" in text:
         found += [("signed_token", m) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    return sorted(((kind, *m.span()) for kind, m in found), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
+    spans = [(kind, *m.span()) for kind, m in found] + [("private_key", *span) for span in encoded_private_keys(text)]
+    return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

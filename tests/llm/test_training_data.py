@@ -163,6 +163,27 @@ def test_secrets_are_confirmed_by_structure():
     assert secret_scan.secrets_in("") == []
 
 
+def test_private_keys_over_several_lines():
+    # All keys here are made up for the test: the general form with an elliptic curve key of 241 bytes, and a key file.
+    item = lambda tag, data: bytes([tag]) + (bytes([len(data)]) if len(data) < 128 else b"\x81" + bytes([len(data)])) + data
+    key = item(0x30, b"\x02\x01\x00" + item(0x30, item(0x06, b"curve") + item(0x06, b"named")) + item(0x04, b"k" * 216))
+    part = lambda data: len(data).to_bytes(4, "big") + data
+    key_file = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(b"p" * 51) + part(b"s" * 137)
+    assert len(key) == 241
+    for data in (key, key_file):
+        letters = base64.b64encode(data).decode()
+        lines = [letters[i: i + 64] for i in range(0, len(letters), 64)]
+        for end in ("\n", "\r\n", "\\n", "\\r\\n"):
+            whole = end.join(lines)
+            bare = whole.rstrip("=")
+            for before, kept, after in [("", whole, ""), ("-----BEGIN PRIVATE KEY-----", whole, "-----END PRIVATE KEY-----"),
+                                        ("key:", bare, "The next line"), ("key:", bare, whole)]:
+                text = f"{before}{end}{kept}{end}{after}"
+                found = [text[a:b] for kind, a, b in secret_scan.secrets_in(text) if kind == "private_key"]
+                assert found == ([kept, whole] if after == whole else [kept])
+    assert secret_scan.encoded_private_keys("M" * 60 + "\nM\nMI\nMIIB") == []
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 5) / 256]) for i in range(400)]
