@@ -85,13 +85,18 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer; strings of special tokens count as ordinary text."""
+    """Encodes texts with one tokenizer.
 
-    def __init__(self, definition: str):
+    A special token's own string in a text becomes that token, as in a plain call of
+    the tokenizer, or ordinary text without ``special_tokens``.
+    """
+
+    def __init__(self, definition: str, special_tokens: bool = True):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special and special_tokens]
         self._first = _Words(tokenizer, "")
         self._others = _Words(tokenizer, " ", self._first)
 
@@ -99,6 +104,11 @@ class TextEncoder:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; null and empty texts have none."""
         if not text:
             return b""
+        if any(token in text for token in self._special):
+            self._tokenizer.encode_special_tokens = False
+            found = self._first.ids(text)
+            self._tokenizer.encode_special_tokens = True
+            return found
         if self._first.lowers and _latin(text):
             text = text.lower()
         if self._first.drops_space:

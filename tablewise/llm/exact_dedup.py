@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.tables import map_batches, read_table, record_batch, written
+from tablewise.llm.tables import free_name, map_batches, read_table, record_batch, written
 
 #: Characters that do not count when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -92,10 +92,11 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Rows that repeat both the id and the text of a kept row leave one row.
     """
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept"))
-    there = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
-    return (there.withColumn("_content", F.xxhash64(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "")))
-            .dropDuplicates([id_col, "_content"]).drop("_content"))
+    name, content = free_name(docs, "kept"), free_name(docs, "content")
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias(name))
+    there = docs.join(kept, F.col(id_col).eqNullSafe(F.col(name)), "left_semi")
+    return (there.withColumn(content, F.xxhash64(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "")))
+            .dropDuplicates([id_col, content]).drop(content))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.llm.tables import read_table, written
+from tablewise.llm.tables import free_name, read_table, written
 
 LEVELS = ("domain", "lang", "source")
 
@@ -111,16 +111,20 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict = WEIGHTS, sha
 
     ``levels`` names the tree's levels from the root and how a row's value is found;
     null values form a node of their own.  Ties in the order and rows that repeat an
-    id are selected together.  An empty table gives an empty result.
+    id are selected together.  An empty table gives an empty result.  Where ``docs`` has
+    a column ``epoch``, it stays and the number is in ``epoch_``.
     """
-    names = tuple(f"_{level}" for level in levels)
+    names = tuple(free_name(docs, f"_{level}") for level in levels)
+    chosen, epoch = free_name(docs, "plan"), free_name(docs, "epoch")
     placed = docs.select("*", *(F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in zip(names, levels.values())))
     sizes = written(placed.select("doc_id", *names, token_estimate(F.col(text_col)).alias("tokens")), "document-sizes")
-    plan = written(mixing_plan(sizes, names, {f"_{k}": v for k, v in weights.items()}, share, epochs, seed), "mixing-plan")
-    inside = _position(seed, "_epoch") < F.col("end")
-    return (placed.join(plan, list(names)).withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("whole"))))
-            .where((F.col("_epoch") < F.col("whole")) | inside | (F.col("at_end") & (_position(seed, "_epoch") == F.col("end"))))
-            .select(*(F.col(c) for c in docs.columns), F.col("_epoch").alias("epoch")))
+    plan = written(mixing_plan(sizes, names, {name: weights[level] for name, level in zip(names, levels) if level in weights}, share, epochs, seed), "mixing-plan")
+    plan = plan.select(*names, F.struct("whole", "end", "at_end").alias(chosen))
+    of_plan = lambda field: F.col(chosen).getField(field)
+    position = _position(seed, epoch)
+    return (placed.join(plan, list(names)).withColumn(epoch, F.explode(F.sequence(F.lit(0), of_plan("whole"))))
+            .where((F.col(epoch) < of_plan("whole")) | (position < of_plan("end")) | (of_plan("at_end") & (position == of_plan("end"))))
+            .select(*docs.columns, epoch))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,47 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.llm.tables import map_batches, read_table, written
+from tablewise.llm.shingles import WordHashes, shingle_hashes
+from tablewise.llm.tables import free_name, map_batches, read_table, written
 
 SKETCH = 32
 RUN = 3
 CENTERS = 8
-#: Counters that order shingles by how common they are; shingles may share one.
-COUNTERS = 1 << 20
 #: Sets of one shingle's list that a task compares with as many others.
 BLOCK = 1000
 
 #: ASCII upper case to lower case.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-#: Odd multipliers that mix neighbouring hashes; their order matters.
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
-
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-def _mixed(hashes: np.ndarray, width: int) -> np.ndarray:
-    """One hash for each run of ``width`` neighbours."""
-    n = len(hashes) - width + 1
-    total = np.zeros(n, np.uint64)
-    for i in range(width):
-        total = (total ^ (hashes[i: i + n] * MIX[i % len(MIX)])) * MIX[(i + 1) % len(MIX)]
-        total ^= total >> np.uint64(29)
-    return total
-
-
-def shingle_set(text: str | None, words: int, hashes: dict[bytes, int]) -> np.ndarray:
+def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``words`` words; a shorter text is one run, an empty one none."""
     found = (text or "").encode().translate(LOWER).split()
     if not found:
         return np.empty(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    return np.unique(_mixed(values, min(words, len(found))))
+    return np.unique(shingle_hashes(hashes.of(found), min(words, len(found))))
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -68,7 +45,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
         import xxhash
 
         for batch in batches:
-            hashes = _Hashes()
+            hashes = WordHashes()
             sets = [shingle_set(text, words, hashes) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"),
@@ -125,20 +102,23 @@ def _unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return written(long.join(several, "key", "left_semi").select("id", "root").distinct(), "unsettled")
 
 
-def _shingle_counts(sets: DataFrame) -> np.ndarray:
-    """How often the shingles of each counter occur, save those that a batch has once."""
-
-    def count(batches):
-        for batch in batches:
-            values, counts = np.unique(batch.column("shingles").flatten().to_numpy(), return_counts=True)
-            found = np.bincount(values[counts > 1] & (COUNTERS - 1), counts[counts > 1], COUNTERS)
-            used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used].astype(np.int64))], ["counter", "n"])
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, root, n, key, at, smaller) for the first shingles of each set, the rarest ones first.
 
-    found = map_batches(sets, count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    Shingles that only one component has come before all others.  They can't be common
+    to two sets that are still apart, so they take up places but are left out.
+    ``smaller`` marks the shingles that are enough if the set is the smaller one of a pair.
+    """
+    shingles = sets.select("id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    common = (shingles.groupBy("key").agg(F.count("*").alias("sets"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low < high").select("key", "sets"))
+    own = Window.partitionBy("id")
+    place = F.row_number().over(own.orderBy("sets", "key")) - 1 + F.col("n") - F.count("*").over(own)
+    # Shingles that may be missing from the other set, and one more: at least percent of
+    # the larger set are common, and more of the smaller one.
+    return (shingles.join(common, "key").withColumn("at", place)
+            .where(f"at <= n - ceil({percent} * n / 100)")
+            .select("id", "root", "n", "key", "at", F.expr(f"at <= n - ceil({2 * percent} * n / {100 + percent})").alias("smaller")))
 
 
 def _rare_pairs(unsettled: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -151,41 +131,26 @@ def _rare_pairs(unsettled: DataFrame, texts: DataFrame, words: int, percent: int
 
     def shingles(batches):
         for batch in batches:
-            hashes = _Hashes()
+            hashes = WordHashes()
             sets = [shingle_set(text, words, hashes).view(np.int64) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("root"), pa.array(sets, pa.list_(pa.int64()))],
                                              ["id", "root", "shingles"])
 
     sets = written(map_batches(texts.join(unsettled, "id"), shingles, "id long, root long, shingles array<long>"), "unsettled-sets")
-    sent = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
-
-    def rarest(batches):
-        for batch in batches:
-            firsts, smaller, sizes = [], [], []
-            for found in batch.column("shingles"):
-                found = found.values.to_numpy()
-                sizes.append(n := len(found))
-                order = np.lexsort((found, sent.value[found & (COUNTERS - 1)]))
-                # Shingles that may be missing from the other set, and one more: at least
-                # percent of the larger set are common, and more of the smaller one.
-                firsts.append(found[order[: n + 1 + -percent * n // 100]])
-                smaller.append(n + 1 + -2 * percent * n // (100 + percent))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("root"), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())),
-                                              pa.array(smaller, pa.int64())], ["id", "root", "n", "firsts", "smaller"])
-
-    rows = (map_batches(sets, rarest, "id long, root long, n long, firsts array<long>, smaller long")
-            .select("id", "root", "n", "smaller", F.posexplode("firsts").alias("at", "key"))
-            .select("id", "root", "n", "key", (F.col("at") < F.col("smaller")).alias("smaller")))
-    rows = written(rows, "rarest-shingles")
+    rows = written(_rarest_shingles(sets, percent), "rarest-shingles")
     lists = (rows.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"), F.max("smaller").alias("any"))
              .where("low < high and any").select("key", F.ceil(F.col("size") / BLOCK).alias("blocks")))
     # Long lists are dealt out in blocks, and each block meets every other one.
     dealt = rows.join(lists, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = dealt.where("smaller").select("key", F.col("own").alias("i"), every.alias("j"), *[F.col(c).alias(f"{c}_a") for c in ("id", "root", "n")])
-    right = dealt.select("key", every.alias("i"), F.col("own").alias("j"), *[F.col(c).alias(f"{c}_b") for c in ("id", "root", "n")])
+    columns = ("id", "root", "n", "at")
+    left = dealt.where("smaller").select("key", F.col("own").alias("i"), every.alias("j"), *[F.col(c).alias(f"{c}_a") for c in columns])
+    right = dealt.select("key", every.alias("i"), F.col("own").alias("j"), *[F.col(c).alias(f"{c}_b") for c in columns])
+    # The first common shingle has all other common ones behind it in both sets.
+    common = "least(n_a - at_a, n_b - at_b)"
     return (left.join(right, ["key", "i", "j"])
-            .where(f"root_a <> root_b and (n_a < n_b or n_a = n_b and id_a < id_b) and 100 * n_a >= {percent} * n_b")
+            .where(f"root_a <> root_b and (n_a < n_b or n_a = n_b and id_a < id_b) and 100 * n_a >= {percent} * n_b "
+                   f"and {100 + percent} * {common} >= {percent} * (n_a + n_b)")
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
@@ -206,7 +171,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
     def verify(batches):
         for batch in batches:
-            hashes, last, last_set, links = _Hashes(), None, None, []
+            hashes, last, last_set, links = WordHashes(), None, None, []
             for left, right in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
                 if right != last:
                     last, last_set = right, shingle_set(right, words, hashes)
@@ -272,8 +237,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that :func:`near_duplicates` keeps: one document of each component."""
-    kept = near_duplicates(docs, id_col=id_col, text_col=text_col).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+    name = free_name(docs, "kept")
+    kept = near_duplicates(docs, id_col=id_col, text_col=text_col).where("kept").select(F.col("doc_id").alias(name))
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col(name)), "left_semi")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ BASE64_LINE = re.compile(r"(?!(?<=\\)[rn])[A-Za-z0-9+/]+")
 LONG_HEX = re.compile(r"[0-9A-Fa-f]{96,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
-INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+INTEGER, OCTETS, OBJECT, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+#: Beginnings of the object identifiers of password-based encryption.
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 OPENSSH = b"openssh-key-v1\0"
 
 
@@ -53,7 +55,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def holds_private_key(data: bytes) -> bool:
-    """An OpenSSH key file, or a DER private key: RSA, elliptic curve or the general form."""
+    """An OpenSSH key file, or a DER private key: RSA, DSA, elliptic curve or the general form, encrypted or not."""
     if data.startswith(OPENSSH):
         at = len(OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options, each after its length
@@ -64,10 +66,13 @@ def holds_private_key(data: bytes) -> bool:
         return False
     items = der_items(outer[0][1]) or []
     tags = [tag for tag, _ in items]
+    if tags == [SEQUENCE, OCTETS]:
+        method = der_items(items[0][1]) or [(0, b"")]
+        return method[0][0] == OBJECT and method[0][1].startswith(PASSWORD_BASED)
     if tags[:1] != [INTEGER] or items[0][1] not in (b"\0", b"\1"):
         return False
     general = tags[1:3] == [SEQUENCE, OCTETS] and bool(der_items(items[1][1]))
-    return general or tags[1:2] == [OCTETS] or (len(tags) >= 9 and set(tags[:9]) == {INTEGER})
+    return general or tags[1:2] == [OCTETS] or ((len(tags) >= 9 or len(tags) == 6) and set(tags[:9]) == {INTEGER})
 
 
 def stated_length(data: bytes) -> int | None:

@@ -41,6 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it where ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """An Arrow batch of row tuples in the order of ``schema``."""
     columns = zip(*rows) if rows else [[] for _ in schema]

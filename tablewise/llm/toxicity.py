@@ -1,9 +1,10 @@
 """Toxicity of texts by a weighted lexicon.
 
-Texts are folded first (case, look-alike letters, digits that stand for letters),
-then one Aho-Corasick pass finds all lexicon terms and all exception phrases.  A
-term inside an exception phrase does not count.  The weights of the others, per
-word of text, give the score.
+Texts are folded first (case, look-alike letters, digits that stand for letters,
+characters of no width), then one Aho-Corasick pass finds all lexicon terms and all
+exception phrases.  Accents tell words apart in many languages, so texts that have some
+are searched both with and without them.  A term inside an exception phrase does not
+count.  The weights of the others, per word of text, give the score.
 
 The lexicon is learnt from labelled documents: words that occur almost only in
 toxic ones, and beginnings of words where the endings vary.
@@ -12,6 +13,7 @@ toxic ones, and beginnings of words where the endings vary.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from typing import NamedTuple
 
@@ -28,8 +30,10 @@ LOOK_ALIKES = str.maketrans(
 )
 #: Digits and signs written for letters; l and i share one form because 1 stands for both.
 SUBSTITUTES = str.maketrans("013457@$l", "oieastasi")
-FULL_WIDTH = {code: chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}
-FOLDING = FULL_WIDTH | LOOK_ALIKES | SUBSTITUTES
+#: Accents that no letter takes up, and characters of no width.
+UNSEEN = dict.fromkeys([*range(0x300, 0x370), 0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF])
+#: A look-alike of a letter that has a substitute folds to what the letter itself folds to.
+FOLDING = {code: chr(letter).translate(SUBSTITUTES) for code, letter in LOOK_ALIKES.items()} | SUBSTITUTES | UNSEEN
 
 #: Harmless phrases that contain words of abuse.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "trash collection", "clown fish", "circus clown", "pond scum", "soap scum")
@@ -45,9 +49,23 @@ class Term(NamedTuple):
 
 
 def fold(text: str) -> str:
+    if not text.isascii():
+        text = unicodedata.normalize("NFKC", text)  # makes full-width characters plain
     return text.lower().translate(FOLDING)
 
 
+class _WithoutAccents(dict):
+    """Code -> the folded letter below its accents; fills itself as texts are read."""
+
+    def __missing__(self, code: int) -> str:
+        letter, *accents = unicodedata.normalize("NFD", chr(code))
+        self[code] = letter.translate(FOLDING) if accents and all(ord(a) in UNSEEN for a in accents) else chr(code)
+        return self[code]
+
+
+WITHOUT_ACCENTS = _WithoutAccents()
+
+
 def words_of(folded: str) -> set[str]:
     return {word.strip(".,;:!?\"'()*#%-_") for word in folded.split()}
 
@@ -71,12 +89,12 @@ class Scorer:
         """From 0 (no term, or no text) towards 1."""
         if not text or not len(self._automaton):
             return 0.0
-        folded, found, excepted = fold(text), [], []
-        for last, (length, whole, weight) in self._automaton.iter(folded):
-            start, end = last - length + 1, last + 1
-            if (start and folded[start - 1].isalnum()) or (whole and folded[end: end + 1].isalnum()):
-                continue
-            (found if weight else excepted).append((start, end, weight))
+        folded, found, excepted = fold(text), set(), set()
+        for form in (folded,) if folded.isascii() else (folded, folded.translate(WITHOUT_ACCENTS)):
+            for last, (length, whole, weight) in self._automaton.iter(form):
+                start, end = last - length + 1, last + 1
+                if not ((start and form[start - 1].isalnum()) or (whole and form[end: end + 1].isalnum())):
+                    (found if weight else excepted).add((start, end, weight))
         total = sum(w for a, b, w in found if not any(x <= a and b <= y for x, y, _ in excepted))
         if not total:
             return 0.0
@@ -153,7 +171,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> lis
 
 
 def score_toxicity(docs: DataFrame, terms: list[Term]) -> DataFrame:
-    """One row per row of ``docs``: doc_id, score.  Null and empty texts score 0; other columns are ignored."""
+    """One row per row of ``docs``, repeated ones included: doc_id, score.
+
+    Whole texts are read, however long.  Null and empty texts score 0; other columns
+    are ignored, and an empty table gives an empty result.
+    """
 
     def score(batches):
         scorer = Scorer(terms)

@@ -32,9 +32,7 @@ def tokenizer_file(name):
 def plain_tokenizer(name):
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(tokenizer_file(name))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -44,7 +42,7 @@ def test_cached_encoding_equals_the_tokenizer(name):
         cached = TextEncoder(f.read())
 
     @settings(max_examples=400, deadline=None)
-    @given(st.text(alphabet=st.sampled_from("aAbé İΣß.,'s!)\n \t1 ́漢ſ"), max_size=25))
+    @given(st.lists(st.sampled_from([*"aAbé İΣß.,'s!)\n \t1 ́漢ſ", "<|endoftext|>", "<|ENDOFTEXT|>"]), max_size=25).map("".join))
     def check(text):
         ids = cached.encode(text)
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == plain.encode(text, add_special_tokens=False).ids
@@ -161,6 +159,12 @@ def test_secrets_are_confirmed_by_structure():
     found = [(kind, text[a:b]) for kind, a, b in secret_scan.secrets_in(text)]
     assert found == [("private_key", base64.b64encode(key).decode()), ("signed_token", token), ("assign", "token:abcdefgh"), ("access", "AKIA" + "A" * 12)]
     assert secret_scan.secrets_in("") == []
+    item = lambda tag, data: bytes([tag, len(data)]) + data
+    dsa = item(0x30, number(0) + b"".join(item(0x02, bytes([n]) * 20) for n in range(1, 6)))
+    encrypted = item(0x30, item(0x30, item(0x06, bytes.fromhex("2a864886f70d01050d")) + item(0x30, b"")) + item(0x04, b"e" * 64))
+    digest = item(0x30, item(0x30, item(0x06, bytes.fromhex("608648016503040201")) + item(0x05, b"")) + item(0x04, b"d" * 64))
+    for data, kinds in ((dsa, ["private_key"]), (encrypted, ["private_key"]), (digest, [])):
+        assert [kind for kind, *_ in secret_scan.secrets_in(f"{'word ' * 100_000}{base64.b64encode(data).decode()}")] == kinds
 
 
 def test_private_keys_over_several_lines():
@@ -208,7 +212,11 @@ def test_toxicity_of_held_out_documents(spark, data_root):
 
 def test_folding_and_exceptions():
     scorer = toxicity.Scorer([toxicity.Term(toxicity.fold("trash"), True, 8.0), toxicity.Term(toxicity.fold("idiot"), True, 8.0)])
-    assert min(scorer.score(t) for t in ("you trash", "you tr4sh", "an 1d10t", "ｉｄｉоt")) > 0.3
+    assert min(scorer.score(t) for t in ("you trash", "you tr4sh", "an 1d10t", "ｉｄｉоt", "ＴＲＡＳＨ", "tr\u00e1s\u200bh", "1d\uff11ot")) > 0.3
+    for disguised, letter in toxicity.LOOK_ALIKES.items():
+        assert toxicity.fold(chr(disguised)) == toxicity.fold(chr(letter)) == toxicity.fold(chr(letter).upper())
+    for code in range(0x21, 0x7F):
+        assert toxicity.fold(chr(code + 0xFEE0)) == toxicity.fold(chr(code))
     assert scorer.score("the trash can") == scorer.score("trashy idiots") == scorer.score("") == scorer.score(None) == 0
 
 
@@ -226,6 +234,18 @@ def test_mix_meets_its_budget_and_keeps_columns(spark):
     assert abs(total(chosen) / total(docs) - 0.5) < 0.01 and chosen.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+CLASHING = ("_content", "_kept", "kept", "content", "end", "whole", "_source", "_epoch", "epoch", "plan", "position", "tokens", "range")
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    rows = [(i, f"text number {i} " * 20, *(f"{name}{i}" for name in CLASHING)) for i in range(50)]
+    docs = frame(spark, rows, ", ".join(["doc_id long", "text string", *(f"{name} string" for name in CLASHING)]))
+    mixed = mixing.mix(docs, {"source": F.lit("a")}, weights={}, share=1.0, epochs=1)
+    assert mixed.columns == [*docs.columns, "epoch_"]
+    for found in (exact_dedup.without_exact_duplicates(docs), near_dedup.without_near_duplicates(docs), mixed.drop("epoch_"), toxicity.without_toxic(docs, [])):
+        assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == sorted(rows)
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     # Invented chat turns.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|im_end|>"), (3, 0, "user", "hi"), (3, 1, "assistant", "<|im_end|>"),
