@@ -16,9 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.plans.bid_model import train_bid_outcome_model
-from tablewise.sources.bids import read_bids
-from tablewise.streaming import feed_stream, outcome_report, scoring_stream
+from tablewise.plans.bid_model import split_column, train_bid_outcome_model
+from tablewise.sources.bids import LABEL, MODEL_CATEGORICALS, MODEL_NUMERICS, read_bids
+from tablewise.streaming import device_sessions, feed_stream, online_model, outcome_report, scoring_stream
 from tablewise.workspace import path_exists, stable_path, table_path
 
 
@@ -98,6 +98,28 @@ def hourly_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_report.hourly_report(spark, f"{home}/out")
 
 
+def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each device, which end after 30 minutes without a bid, followed on a stream."""
+    table = table_path(data_dir, "bids")
+    home = _growing_home(spark, "device_sessions", table)
+    stream = feed_stream.read_table_stream(spark, table, read_bids(spark, data_dir).schema)
+    query = device_sessions.start_device_sessions(stream, f"{home}/out", f"{home}/checkpoint")
+    query.awaitTermination()
+    return device_sessions.device_sessions(spark, f"{home}/out")
+
+
+def bid_model_stream_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome model learnt on a stream of bids: train_bids, test_bids and the final model's test AUC."""
+    table = table_path(data_dir, "bids")
+    home = _growing_home(spark, "online_model", table)
+    stream = feed_stream.read_table_stream(spark, table, read_bids(spark, data_dir).schema)
+    needed = [*MODEL_CATEGORICALS, *MODEL_NUMERICS, LABEL]
+    rows = stream.select("BidId", *needed).dropna().withColumn("split", split_column())
+    query = online_model.start_online_training(rows, f"{home}/out", f"{home}/checkpoint")
+    query.awaitTermination()
+    return online_model.online_model_report(spark, f"{home}/out")
+
+
 # ------------------------------------------------------------- reference SQL
 
 HOURLY_OUTCOME_SQL = """
@@ -107,3 +129,12 @@ SELECT date_trunc('hour', Timestamp) AS hour, TrafficType, count(*) AS bids,
        count(*) FILTER (WHERE Outcome = 1) / nullif(count(Outcome), 0) AS rate
 FROM b GROUP BY ALL
 """
+
+DEVICE_SESSIONS_SQL = """
+WITH b AS (SELECT DISTINCT BidId, DeviceId, Timestamp, Outcome FROM bids WHERE DeviceId IS NOT NULL),
+s AS (SELECT *, coalesce(Timestamp >= lag(Timestamp) OVER (PARTITION BY DeviceId ORDER BY Timestamp) + INTERVAL 30 MINUTE, true) AS starts FROM b),
+n AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY DeviceId ORDER BY Timestamp, starts DESC ROWS UNBOUNDED PRECEDING) AS session FROM s)
+SELECT DeviceId, min(Timestamp) AS session_start, max(Timestamp) AS session_end, count(*) AS bids,
+       count(*) FILTER (WHERE Outcome = 1) AS positives
+FROM n GROUP BY DeviceId, session
+"""
