@@ -140,11 +140,18 @@ class CategoricalEncoding:
             ).fit(self._index(empty))
         return self._encoder_model
 
-    def transform(self, df: DataFrame, output_col: str = "features") -> DataFrame:
-        """Append a sparse ``output_col`` vector; unseen values encode as zeros.
+    def transform(self, df: DataFrame, output_col: str = "features", unseen: str = "zeros") -> DataFrame:
+        """Append a sparse ``output_col`` vector.
 
-        Row-wise only, so it applies to streaming DataFrames as well.
+        Unseen category values encode as zeros, or with ``unseen='error'`` fail the job
+        with a message that names the column and the value.  Row-wise only, so it
+        applies to streaming DataFrames as well.
         """
+        if unseen == "error" and self.categoricals:
+            first, kind = self.categoricals[0], df.schema[self.categoricals[0]].dataType
+            found = self.first_unseen()
+            message = F.concat(F.lit("unseen value in column "), found.getField("column"), F.lit(": "), found.getField("value"))
+            df = df.withColumn(first, F.when(found.isNull(), F.col(first)).otherwise(F.raise_error(message).cast(kind)))
         used = self._used()
         index_cols = [f"{c}__index" for c in used]
         hot_cols = [f"{c}__onehot" for c in used]

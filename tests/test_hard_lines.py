@@ -33,3 +33,12 @@ def test_scan_has_the_named_columns_whatever_the_lines_hold(spark):
 def test_features_need_no_outcome(spark, sf001):
     bids = read_bids(spark, sf001)
     assert model_rows(bids, labelled=False).count() > model_rows(bids).count()
+
+
+def test_numbers_keep_their_text(spark):
+    lines = ['{"age": 23.50, "name": "7.10 \\"8.00", "note": [1.0, "2.0"]}', '{"age":1e1,"name":"-","note":{"a":1.50}}',
+             '{"age": 123456789012345678901234567890, "name": "x", "note": -0.0}', '{"name":"1.0","age":"2.50","note":true}']
+    rows = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
+    found = {r.line_no: (r.age, r["name"], r.note) for r in students.scan(rows, ["age", "name", "note"]).collect()}
+    assert found == {0: ("23.50", '7.10 "8.00', '[1.0,"2.0"]'), 1: ("1e1", "-", '{"a":1.5}'),
+                     2: ("123456789012345678901234567890", "x", "-0.0"), 3: ("2.50", "1.0", "true")}
