@@ -1,9 +1,8 @@
 """Join of points with the intervals that hold them.
 
 The range is cut into buckets.  A point lies in one bucket and an interval is
-copied only to those it touches, so the join is one of equal keys and buckets.
-A bucket that is too full is dealt out as a grid: each block of its points meets
-each block of its intervals in a task of its own.
+copied only to those it touches, so the join is one of equal keys and buckets,
+in which a bucket that is too full is spread over tasks.
 """
 
 from __future__ import annotations
@@ -11,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.workspace import materialised
-
-#: Points or intervals of one bucket that a task takes at once.
-BLOCK_ROWS = 20_000
+from tablewise.operators.grid_join import BLOCK_ROWS, grid_join
 
 
 def _bucket(value: Column, width: int) -> Column:
@@ -30,29 +26,10 @@ def join_on_intervals(
     ``at``, ``start`` and ``end`` name whole-number columns; ``width`` is that of a
     bucket, best near the usual length of an interval.  Rows with a null among keys
     or bounds, and intervals that end before they start, match nothing.  Apart from
-    the keys the tables share no column names, and none begins with ``_cell``.
+    the keys the tables share no column names, and none is named ``_bucket``.
     """
     first, last = _bucket(F.col(start), width), _bucket(F.col(end) - 1, width)
-    placed = materialised(points.withColumn("_cell", _bucket(F.col(at), width)), "interval-join-points")
-    touched = materialised(
-        intervals.filter(F.col(start) < F.col(end)).withColumn("_cell", F.explode(F.sequence(first, last))),
-        "interval-join-intervals",
-    )
-    cell = [*keys, "_cell"]
-    sizes = [df.groupBy(*cell).agg(F.count(F.lit(1)).alias("rows")) for df in (placed, touched)]
-    full = materialised(
-        sizes[0].unionByName(sizes[1]).groupBy(*cell).agg(F.ceil(F.max("rows") / block_rows).alias("_cells"))
-        .filter(F.col("_cells") > 1), "interval-join-full-buckets",
-    )
-
-    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        blocks = F.coalesce("_cells", F.lit(1))
-        return (
-            df.join(full, cell, "left")
-            .withColumn(own, F.pmod(F.xxhash64(*df.columns), blocks))
-            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-            .drop("_cells")
-        )
-
-    pairs = dealt(placed, "_cell_i", "_cell_j").join(dealt(touched, "_cell_j", "_cell_i"), [*cell, "_cell_i", "_cell_j"])
-    return pairs.filter((F.col(start) <= F.col(at)) & (F.col(at) < F.col(end))).drop("_cell", "_cell_i", "_cell_j")
+    placed = points.withColumn("_bucket", _bucket(F.col(at), width))
+    touched = intervals.filter(F.col(start) < F.col(end)).withColumn("_bucket", F.explode(F.sequence(first, last)))
+    pairs = grid_join(placed, touched, [*keys, "_bucket"], block_rows)
+    return pairs.filter((F.col(start) <= F.col(at)) & (F.col(at) < F.col(end))).drop("_bucket")

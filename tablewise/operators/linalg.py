@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.operators.grid_join import BLOCK_ROWS, grid_join
+
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """One row per (matrix_id, i, j); repeated rows are identical copies."""
@@ -74,6 +76,25 @@ def vector_matrix(cells: DataFrame, shapes: DataFrame, vectors: DataFrame) -> Da
     )
 
 
+def multiply_by_transposed(cells: DataFrame, shapes: DataFrame, pairs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``matrix_id, other_id, i, j, value`` of each matrix times the transpose of its partner, zeros included.
+
+    ``pairs`` has one ``other_id`` per ``matrix_id``, with equally many columns.  Cells
+    meet on their common column; one that is very dense in both is spread over tasks.
+    """
+    m = cells_in_shape(cells, shapes)
+    left = m.join(pairs, "matrix_id").select("matrix_id", F.col("j").alias("k"), "i", F.col("value").alias("a"))
+    right = m.withColumnRenamed("matrix_id", "other_id").join(pairs, "other_id").select(
+        "matrix_id", F.col("j").alias("k"), F.col("i").alias("j"), F.col("value").alias("b"))
+    sums = grid_join(left, right, ["matrix_id", "k"], block_rows).groupBy("matrix_id", "i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("_sum"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    others = shapes.select(F.col("matrix_id").alias("other_id"), F.col("n_rows").alias("other_rows"))
+    frame = (pairs.join(shapes.select("matrix_id", "n_rows"), "matrix_id").join(others, "other_id").filter("n_rows > 0 AND other_rows > 0")
+             .withColumn("i", every("n_rows")).withColumn("j", every("other_rows")))
+    return frame.join(sums, ["matrix_id", "i", "j"], "left").select(
+        "matrix_id", "other_id", "i", "j", F.coalesce("_sum", F.lit(0.0)).alias("value"))
+
+
 def shape_check(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per matrix: declared shape, distinct cells, repeated rows, cells outside the shape, non-zeros."""
     per_cell = cells.groupBy("matrix_id", "i", "j").agg(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.keyed import keyed_uniform
+from tablewise.operators.bootstrap import auc_intervals
 from tablewise.operators.classify import fit_logistic, positive_probability, weights_table
 from tablewise.operators.features import CategoricalEncoding
 from tablewise.operators.ranking import roc_auc
@@ -191,6 +192,15 @@ def bid_model_auc_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def bid_model_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``split, rows, auc, low, high``: the outcome model's AUC with a 95 percent interval from 200 resamples of the bids."""
+    run = train_bid_outcome_model(read_bids(spark, data_dir))
+    found = {r.split: tuple(r) for r in auc_intervals(run.score(run.rows), "split", "BidId", "probability", LABEL).collect()}
+    run.release()
+    rows = [found.get(name, (name, 0, None, None, None)) for name in ("train", "test")]
+    return spark.createDataFrame(rows, "split string, rows bigint, auc double, low double, high double")
+
+
 def bid_model_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Calibration of the bid outcome model on the test split.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.time import microseconds
 from tablewise.operators.association import cramers_v
+from tablewise.operators.factors import write_singular_vectors
 from tablewise.operators.interval_join import join_on_intervals
 from tablewise.sources.bids import MODEL_CATEGORICALS, distinct_bids, read_bids
 from tablewise.workspace import materialised, scratch_path
@@ -89,6 +90,18 @@ def bid_attribute_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("rows", "bids")
 
 
+def publisher_campaign_factors(spark: SparkSession, data_dir: str, factors: int = 5, output_dir: str | None = None) -> DataFrame:
+    """``factor, singular_value, share`` of the matrix of bids by publisher and campaign.
+
+    The factor values of each publisher and campaign, compact model inputs instead of
+    thousands of ids, are written below ``output_dir`` (``rows`` and ``columns``).
+    """
+    bids = distinct_bids(read_bids(spark, data_dir).filter(F.col("CampaignId").isNotNull()), ["PublisherId", "CampaignId"])
+    cells = bids.groupBy(F.col("PublisherId").alias("row"), F.col("CampaignId").alias("column")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    found = write_singular_vectors(cells, factors, output_dir or scratch_path(spark, "publisher-campaign-factors"))
+    return spark.createDataFrame([(i + 1, *x) for i, x in enumerate(found)], "factor int, singular_value double, share double")
+
+
 # ------------------------------------------------------------- reference SQL
 
 CLOSE_DEVICE_BIDS_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions import vectors as V
@@ -102,6 +102,15 @@ def vector_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matrix times the transpose of the next one with as many columns; the last one's next is the first."""
+    shapes = _read(spark, data_dir, "matrix_shapes")
+    same = Window.partitionBy("n_cols")
+    following = F.coalesce(F.lead("matrix_id").over(same.orderBy("matrix_id")), F.min("matrix_id").over(same))
+    pairs = shapes.select("matrix_id", following.alias("other_id"))
+    return linalg.multiply_by_transposed(_read(spark, data_dir, "matrix_cells"), shapes, pairs)
+
+
 def matrix_scale(spark: SparkSession, data_dir: str, c: float = 10.0) -> DataFrame:
     """Every distinct cell times c."""
     return linalg.scale(_read(spark, data_dir, "matrix_cells"), c)
@@ -152,6 +161,20 @@ SELECT frame.vector_id, frame.matrix_id, frame.i, coalesce(sums.total, 0.0) AS v
 FROM frame LEFT JOIN sums ON frame.vector_id = sums.vector_id AND frame.i = sums.i
 """
 
+MATRIX_PRODUCT_SQL = """
+WITH m AS (SELECT DISTINCT c.matrix_id, c.i, c.j, c.value FROM matrix_cells c
+           JOIN matrix_shapes s ON c.matrix_id = s.matrix_id
+           WHERE c.i >= 0 AND c.i < s.n_rows AND c.j >= 0 AND c.j < s.n_cols),
+p AS (SELECT matrix_id, n_rows, coalesce(lead(matrix_id) OVER (PARTITION BY n_cols ORDER BY matrix_id),
+                                         min(matrix_id) OVER (PARTITION BY n_cols)) AS other_id FROM matrix_shapes),
+frame AS (SELECT p.matrix_id, p.other_id, CAST(x AS BIGINT) AS i, CAST(y AS BIGINT) AS j
+          FROM p JOIN matrix_shapes o ON o.matrix_id = p.other_id, range(0, p.n_rows) t(x), range(0, o.n_rows) u(y)),
+sums AS (SELECT p.matrix_id, a.i, b.i AS j, sum(a.value * b.value) AS total
+         FROM p JOIN m a ON a.matrix_id = p.matrix_id JOIN m b ON b.matrix_id = p.other_id AND b.j = a.j GROUP BY ALL)
+SELECT frame.matrix_id, frame.other_id, frame.i, frame.j, coalesce(sums.total, 0.0) AS value
+FROM frame LEFT JOIN sums ON frame.matrix_id = sums.matrix_id AND frame.i = sums.i AND frame.j = sums.j
+"""
+
 VECTOR_MATRIX_SQL = """
 WITH m AS (SELECT DISTINCT c.matrix_id, c.i, c.j, c.value FROM matrix_cells c
            JOIN matrix_shapes s ON c.matrix_id = s.matrix_id
