@@ -19,6 +19,8 @@ from tablewise.llm.tables import map_batches, read_table, record_batch, send_pac
 
 BLOCK_ROWS = 16_384
 CHUNK_QUERIES = 1_024
+#: Blocks meet chunks of queries in this many tasks at most.
+MOST_TASKS = 50_000
 
 INDEX_SCHEMA = "size int, block int, ids binary, low binary, bits binary, slices binary"
 MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
@@ -111,7 +113,8 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
     Both tables have vec_id (not null) and vector, an array of integers.  A query
     is compared with all rows of its length but those with its own id; ties go to
     the smaller id.  Of queries that repeat an id the smallest vector counts, while
-    rows that repeat one are candidates each.  Scores must fit into 64 bits.
+    rows that repeat one are candidates each.  Scores must fit into 64 bits.  Without
+    rows or queries the result is empty.
     """
     send_package(rows.sparkSession)
     blocks = max(1, -(-rows.count() // BLOCK_ROWS))
@@ -122,7 +125,7 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
     asked = (queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
              .groupBy(F.size("vector").alias("size"), part(chunks).alias("chunk"))
              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))  # one chunk
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).drop("chunk"))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
     def search(batches):
         for batch in batches:
@@ -133,7 +136,9 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
                 found = [match for q in asked for match in block.top(q["vec_id"], np.array(q["vector"], np.int64), k)]
                 yield record_batch(found, MATCHES)
 
-    found = map_batches(asked.join(index, ["size", "block"]), search, "query_id long, vec_id long, score long")
+    # The index of a block is small beside the work of searching it, so it goes to a task per chunk.
+    pairs = asked.join(index, ["size", "block"]).repartition(min(blocks * chunks, MOST_TASKS), "size", "block", "chunk")
+    found = map_batches(pairs, search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -188,7 +188,10 @@ def test_private_keys_over_several_lines():
     assert secret_scan.encoded_private_keys("M" * 60 + "\nM\nMI\nMIIB") == []
 
 
-def test_top_k_equals_brute_force_with_ties(spark):
+@pytest.mark.parametrize("block_rows,chunk_queries", [(16_384, 1_024), (60, 3)])
+def test_top_k_equals_brute_force_with_ties(spark, monkeypatch, block_rows, chunk_queries):
+    monkeypatch.setattr(bit_sliced, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(bit_sliced, "CHUNK_QUERIES", chunk_queries)
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 5) / 256]) for i in range(400)]
     odd = [(500, None), (501, [1.0, None, 0.0, 0.0, 0.0]), (502, [float("nan")] * 5), (503, [float("inf")] * 5)]
