@@ -90,7 +90,9 @@ def auc_intervals(scored: DataFrame, group: str, key: str, score: str, label: st
 
     rows = scored.select(F.col(group).cast("string").alias("group"), F.col(key).alias("key"), F.col(score).cast("double").alias("score"),
                          F.col(label).cast("int").alias("label"))
-    parts = (rows.repartitionByRange("group", "score").sortWithinPartitions("group", "score")
+    # The rows are few bytes but much work, so their number of tasks is fixed, not derived from their size.
+    tasks = max(int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")), scored.sparkSession.sparkContext.defaultParallelism)
+    parts = (rows.repartitionByRange(tasks, "group", "score").sortWithinPartitions("group", "score")
              .mapInArrow(add_up, "group string, task int, pairs array<double>, positives array<double>, negatives array<double>"))
     totals: dict[str, np.ndarray] = {}
     for part in sorted(parts.collect(), key=lambda r: r.task):  # a few numbers per task and resample

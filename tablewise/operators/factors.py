@@ -9,17 +9,21 @@ with itself, a few numbers, reach the driver.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.keyed import keyed_normal
+from tablewise.shipping import ship_with_tasks
 from tablewise.workspace import materialised
 
+ship_with_tasks(__name__)
+
 #: Vectors beyond the wanted ones; they make the others settle sooner.
-SPARE = 10
+SPARE = 15
 ROUNDS = 40
-#: Relative change of the singular values from one round to the next that ends the search.
-TOLERANCE = 1e-5
+#: Relative change of each singular value from one round to the next that ends the search.
+TOLERANCE = 1e-3
 
 
 def _multiplied(cells: DataFrame, block: DataFrame, over: str, to: str, size: int) -> DataFrame:
@@ -30,18 +34,30 @@ def _multiplied(cells: DataFrame, block: DataFrame, over: str, to: str, size: in
 
 def _gram(block: DataFrame, size: int) -> np.ndarray:
     """The block's products with itself."""
-    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
-    found = block.agg(F.array(*[F.sum(F.col("v")[i] * F.col("v")[j]) for i, j in pairs])).first()[0]
-    gram = np.zeros((size, size))
-    for (i, j), x in zip(pairs, found):
-        gram[i, j] = gram[j, i] = x or 0.0
-    return gram
+
+    def products(batches):
+        total = np.zeros((size, size))
+        for batch in batches:
+            part = batch.column("v").flatten().to_numpy().reshape(-1, size)
+            total += part.T @ part
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["at", "product"])
+
+    sums = block.select("v").mapInArrow(products, "at long, product double").groupBy("at").agg(F.sum("product").alias("product"))
+    return np.array([r.product for r in sums.orderBy("at").collect()]).reshape(size, size)
 
 
 def _turned(block: DataFrame, by: np.ndarray, key: str) -> DataFrame:
     """The block times a small matrix."""
-    column = lambda weights: sum((F.col("v")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
-    return block.select(key, F.array(*map(column, by.T)).alias("v"))
+    size, wanted = by.shape
+
+    def turn(batches):
+        for batch in batches:
+            turned = batch.column("v").flatten().to_numpy().reshape(-1, size) @ by
+            ends = np.arange(0, turned.size + 1, wanted, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.ListArray.from_arrays(ends, turned.ravel())], [key, "v"])
+
+    kind = block.schema[key].dataType.simpleString()
+    return block.select(key, "v").mapInArrow(turn, f"`{key}` {kind}, v array<double>")
 
 
 def _directions(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +90,7 @@ def write_singular_vectors(cells: DataFrame, k: int, output_dir: str) -> list[tu
         rows = _multiplied(cells, unit, "column", "row", size)
         squares, directions = _directions(_gram(rows, size))
         before, values = values, np.sqrt(np.append(squares, np.zeros(k))[:k])
-        if np.abs(values - before).max() <= TOLERANCE * values[0]:
+        if (np.abs(values - before) <= TOLERANCE * values).all():
             break
         columns = _multiplied(cells, rows, "row", "column", size)
     rank = min(k, len(squares))
