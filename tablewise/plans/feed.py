@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.operators.drift import attribute_drift
 from tablewise.plans.bid_model import train_bid_outcome_model
-from tablewise.sources.bids import MODEL_CATEGORICALS, MODEL_NUMERICS, read_bids
+from tablewise.sources.bids import MODEL_CATEGORICALS, MODEL_NUMERICS, distinct_bids, read_bids
 from tablewise.sources.feed import classify_lines, load_feed, named_fields, split_lines
 from tablewise.sources.raw_lines import read_lines
 from tablewise.workspace import scratch_path, table_path
@@ -100,6 +101,16 @@ def new_feed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def new_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model attribute of the raw feed's bids has moved from the stored bids (see ``attribute_drift``).
+
+    Read it before scoring a feed: a model is only as good as its training bids are like the new ones.
+    """
+    attributes = MODEL_CATEGORICALS + MODEL_NUMERICS
+    new = load_feed(read_feed_lines(spark, data_dir)).bids
+    return attribute_drift(distinct_bids(read_bids(spark, data_dir), attributes), new, MODEL_CATEGORICALS, MODEL_NUMERICS)
+
+
 # ------------------------------------------------------------- reference SQL
 # Independent statements of exact results, in DuckDB SQL over tables of the
 # same names; the tests compare the jobs above with them.
@@ -192,3 +203,32 @@ BID_FEED_LOAD_SQL = _feed_load_sql()
 BID_FEED_LINE_COUNTS_SQL = _feed_line_counts_sql()
 
 BID_FEED_STREAM_LOAD_SQL = f"SELECT BidId, Timestamp, Zipcode, Outcome FROM ({BID_FEED_LOAD_SQL})"
+
+
+def _feed_drift_sql() -> str:
+    """Null rates, distances and new values of each attribute, one SELECT an attribute."""
+    def attribute(c: str) -> str:
+        if c in MODEL_CATEGORICALS:
+            distance = "least(sum(abs(o / nullif(old_n, 0) - n / nullif(new_n, 0))) / 2, 1.0)"
+            new_values = "CAST(coalesce(sum(CASE WHEN o = 0 THEN 1 ELSE 0 END), 0) AS BIGINT)"
+        else:
+            distance = "max(abs(o_upto / nullif(old_n, 0) - n_upto / nullif(new_n, 0)))"
+            new_values = "CAST(NULL AS BIGINT)"
+        return f"""
+SELECT '{c}' AS attribute, (SELECT avg(CAST({c} IS NULL AS INTEGER)) FROM old_bids) AS old_null_rate,
+       (SELECT avg(CAST({c} IS NULL AS INTEGER)) FROM new_bids) AS new_null_rate,
+       {distance} AS distance, {new_values} AS new_values
+FROM (SELECT o, n, sum(o) OVER (ORDER BY v) AS o_upto, sum(n) OVER (ORDER BY v) AS n_upto,
+             sum(o) OVER () AS old_n, sum(n) OVER () AS new_n
+      FROM (SELECT v, sum(old) AS o, sum(1 - old) AS n
+            FROM (SELECT {c} AS v, 1 AS old FROM old_bids UNION ALL SELECT {c}, 0 FROM new_bids)
+            WHERE v IS NOT NULL GROUP BY v))"""
+
+    attributes = MODEL_CATEGORICALS + MODEL_NUMERICS
+    return f"""
+WITH old_bids AS (SELECT DISTINCT BidId, {", ".join(attributes)} FROM bids), new_bids AS ({BID_FEED_LOAD_SQL})
+{" UNION ALL ".join(attribute(c) for c in attributes)}
+"""
+
+
+NEW_FEED_DRIFT_SQL = _feed_drift_sql()

@@ -1,4 +1,4 @@
-"""Choosing the bid outcome model's penalty, and a model for a label with several classes."""
+"""Choosing the bid outcome model's penalty, testing it week by week, and a model for a label with several classes."""
 
 from __future__ import annotations
 
@@ -15,12 +15,16 @@ from tablewise.operators.classify import class_weights_table, fit_logistic
 from tablewise.operators.features import CategoricalEncoding
 from tablewise.operators.ranking import roc_auc
 from tablewise.plans.bid_model import MAX_ITER, REG_PARAM, SEED, BidOutcomeRun, prepare_model_rows, split_column
-from tablewise.sources.bids import MODEL_CATEGORICALS, MODEL_NUMERICS, distinct_bids, read_bids
+from tablewise.sources.bids import LABEL, MODEL_CATEGORICALS, MODEL_NUMERICS, distinct_bids, model_rows, read_bids
 from tablewise.workspace import materialised, scratch_path
 
 #: Fits that run at the same time; each is a series of short jobs.
 PARALLEL_FITS = 3
 
+BACKTEST_COLUMNS = (
+    "week date, train_bids bigint, unseen_bids bigint, test_bids bigint, auc double, mean_probability double, positive_rate double"
+)
+
 
 def cross_validated(train: DataFrame, penalties: list[float], folds: int) -> DataFrame:
     """``penalty, auc, log_loss``: means over the folds, each judged by the model fitted to the others.
@@ -79,6 +83,55 @@ def bid_model_tuning(
     return spark.createDataFrame(found, "penalty double, auc double, log_loss double")
 
 
+def bid_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the outcome model would have done in use: each week's bids judged by a model of all earlier weeks.
+
+    ``week, train_bids, unseen_bids, test_bids, auc, mean_probability,
+    positive_rate``, one row per week (its Monday) that has bids with all model
+    columns and an Outcome, except the first.  Bids with a category value that no
+    earlier bid has are counted as unseen and not scored.  auc and mean_probability
+    are null if the earlier bids lack a class, auc also if the scored ones do, and
+    positive_rate is null without scored bids.  Later weeks never change a week's row.
+    """
+    monday = F.date_sub(F.to_date("Timestamp"), F.weekday("Timestamp"))
+    rows = materialised(
+        model_rows(read_bids(spark, data_dir), ["Timestamp"]).select(
+            "BidId", *MODEL_CATEGORICALS, *MODEL_NUMERICS, F.col(LABEL).cast("double").alias("label"), monday.alias("week")
+        ), "backtest-rows",
+    )
+    weeks = rows.groupBy("week").agg(F.count(F.lit(1)).alias("bids"), F.sum("label").alias("positives")).orderBy("week").collect()
+
+    def judged(k: int) -> DataFrame:
+        week, before = weeks[k]["week"], weeks[:k]
+        train_bids = sum(w["bids"] for w in before)
+        earlier = rows.filter(F.col("week") < week)
+        encoding = CategoricalEncoding.fit(earlier, MODEL_CATEGORICALS, MODEL_NUMERICS)
+        tested = rows.filter(F.col("week") == week).withColumn("unseen", ~encoding.known_values())
+        probability = F.lit(None).cast("double")
+        if 0 < sum(w["positives"] for w in before) < train_bids:
+            train = encoding.transform(earlier).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+            model = fit_logistic(train, max_iter=MAX_ITER, reg_param=REG_PARAM)
+            train.unpersist()
+            tested = model.transform(encoding.transform(tested))
+            probability = F.when(~F.col("unseen"), vector_to_array("probability")[1])
+        return tested.select("week", F.lit(train_bids).cast("long").alias("train_bids"), "unseen", "label", probability.alias("p"))
+
+    if len(weeks) < 2:
+        return spark.createDataFrame([], BACKTEST_COLUMNS)
+    with ThreadPool(PARALLEL_FITS) as pool:
+        scored = pool.map(inheritable_thread_target(spark)(judged), range(1, len(weeks)))
+    scored = materialised(reduce(DataFrame.unionByName, scored), "backtest-scores")
+    known = ~F.col("unseen")
+    sizes = scored.groupBy("week", "train_bids").agg(
+        F.count_if("unseen").alias("unseen_bids"), F.count_if(known).alias("test_bids"),
+        F.avg("p").alias("mean_probability"), F.avg(F.when(known, F.col("label"))).alias("positive_rate"),
+    )
+    auc = roc_auc(scored, "p", "label", ["week"]).select("week", "auc")
+    return sizes.join(auc, "week", "left").select(
+        "week", "train_bids", "unseen_bids", "test_bids", "auc", "mean_probability", "positive_rate"
+    )
+
+
 def class_model(
     bids: DataFrame, label: str, categoricals: list[str], numerics: list[str], output_dir: str, reg_param: float = REG_PARAM
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Models compared by value with a NumPy solver and a rank-based AUC."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +110,32 @@ def test_tuning_judges_each_penalty_on_the_folds_left_out(spark, sf001, bids):
         assert got[penalty]["log_loss"] == pytest.approx(np.mean(losses), abs=5e-4)
 
 
+def test_backtest_learns_from_earlier_weeks_only(spark, sf001, bids):
+    rows = [r for r in bids if r["Outcome"] is not None]
+    y = np.array([r["Outcome"] for r in rows])
+    days = [r["Timestamp"].date() for r in rows]
+    week = np.array([d - dt.timedelta(days=d.weekday()) for d in days])
+    got = {r["week"]: r for r in model_choice.bid_model_backtest(spark, sf001).collect()}
+    assert sorted(got) == sorted(set(week))[1:]
+    for w, r in got.items():
+        before = week < w
+        seen = {c: {q[c] for q, b in zip(rows, before) if b} for c in MODEL_CATEGORICALS}
+        known = np.array([all(q[c] in seen[c] for c in MODEL_CATEGORICALS) for q in rows])
+        test = (week == w) & known
+        assert (r["train_bids"], r["unseen_bids"], r["test_bids"]) == (before.sum(), ((week == w) & ~known).sum(), test.sum())
+        # The reference level is that of the earlier bids, as in the model.
+        names, early = design([q for q, b in zip(rows, before) if b], MODEL_CATEGORICALS)
+        weights = fitted(early, y[before], 2, 0.01)[:, 0]
+        place = {name: weight for name, weight in zip(names, weights)}
+        margin = np.array([
+            weights[-1] + sum(place.get(f"{c}={q[c]}", 0) for c in MODEL_CATEGORICALS) + sum(place[c] * q[c] for c in MODEL_NUMERICS)
+            for q, t in zip(rows, test) if t
+        ])
+        assert r["auc"] == pytest.approx(rank_auc(margin, y[test] == 1), abs=1e-3)
+        assert r["mean_probability"] == pytest.approx(np.mean(1 / (1 + np.exp(-margin))), abs=1e-3)
+        assert r["positive_rate"] == pytest.approx(y[test].mean())
+
+
 def test_a_fold_without_both_classes_gives_no_figures(spark):
     rows = [([float(i)], float(i % 2 and i % 3 > 0), i % 3) for i in range(12)]
     train = spark.createDataFrame(rows, "x array<double>, label double, fold int")
