@@ -2,11 +2,13 @@
 
 pyspark.ml fits one model per call; fitting one per file in a driver loop
 would run a job per group and step.  Here each Newton step of all groups is one
-aggregation, in which every task adds its rows' gradient and Hessian terms
-into per-group partial sums (map-side combine), so a hot group is spread over
-many tasks.  Only the small system of each group is solved in Python, on the
-aggregated table of one row per group.  A step that raises a group's loss is
-halved until it lowers it.
+pass: every task adds up its rows' loss, gradient and Hessian with NumPy, one small
+array a group, and Spark adds up the arrays, so a hot group is spread over
+many tasks.  A step that raises a group's loss is halved until it lowers it.
+
+The first pass gives the steps a good start: each Arrow batch solves its own share of a
+group, and the shares' weights are averaged by their rows.  A group that lies in one
+batch starts at its optimum, a large one close to it, so few steps are left.
 
 Objective per group, on features standardised by their sample standard
 deviation (as pyspark.ml does):  mean log loss + reg_param / 2 * |w|^2,
@@ -16,10 +18,11 @@ Groups whose labels hold one class only give no model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,33 +31,88 @@ from tablewise.workspace import materialised
 
 ship_with_tasks(__name__)
 
+#: Groups whose sums a task holds before it hands them on.
+HELD_GROUPS = 1000
+
+
+def _sums(z: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Log loss, gradient and Hessian of some rows as one array."""
+    eta = z @ w
+    p = np.exp(-np.logaddexp(0, -eta))
+    return np.concatenate([[np.sum(np.logaddexp(0, eta) - y * eta)], (p - y) @ z, ((z.T * (p * (1 - p))) @ z).ravel()])
 
-def _next_weights(w: np.ndarray, step: np.ndarray, last_loss: float, n: int, loss: float,
-                  gradient: np.ndarray, hessian: np.ndarray, reg_param: float):
+
+def _next_weights(w: np.ndarray, step: np.ndarray, last_loss: float, n: int, sums: np.ndarray, reg_param: float):
     """Weights (intercept last), step and loss after one more look at a group's sums."""
     size = len(w)
     penalty = np.full(size, reg_param)
     penalty[-1] = 0.0
-    loss = loss / n + 0.5 * np.sum(penalty * w * w)
+    loss = sums[0] / n + 0.5 * np.sum(penalty * w * w)
     if loss > last_loss + 1e-12 * (1.0 + abs(last_loss)):
         return w + step / 2, step / 2, last_loss
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = hessian / n
-    full = upper + np.triu(upper, 1).T + np.diag(penalty)
-    step = np.linalg.lstsq(full, gradient / n + penalty * w, rcond=None)[0]
+    hessian = sums[1 + size:].reshape(size, size) / n + np.diag(penalty)
+    step = np.linalg.lstsq(hessian, sums[1:1 + size] / n + penalty * w, rcond=None)[0]
     return w - step, step, loss
 
 
+def _share_solver(reg_param: float, max_iter: int, tol: float):
+    """Rows and weights times rows of a share solved by itself; nothing if it lacks a class."""
+
+    def solve(z: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+        n = len(y)
+        if not 0 < y.sum() < n:
+            return np.zeros(1 + len(w))
+        step, loss = np.zeros(len(w)), np.inf
+        for _ in range(max_iter):
+            w, step, loss = _next_weights(w, step, loss, n, _sums(z, y, w), reg_param)
+            if np.abs(step).max() < tol:
+                break
+        return np.concatenate([[n], n * w])
+
+    return solve
+
+
+def _summed_by_group(points: DataFrame, model: DataFrame, of_rows: Callable) -> DataFrame:
+    """``_id, sums``: the arrays ``of_rows(z, y, w)`` of all rows of each group, added up."""
+
+    def handed_on(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(held), pa.int64()), pa.array(list(held.values()), pa.list_(pa.float64()))], ["_id", "part"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            ids, y = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_id", "_y"))
+            z, w = (batch.column(c).flatten().to_numpy().reshape(len(ids), -1) for c in ("_z", "w"))
+            order = np.argsort(ids, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(ids[order])) + 1):
+                key = int(ids[rows[0]])
+                held[key] = held.get(key, 0.0) + of_rows(z[rows], y[rows], w[rows[0]])
+                if len(held) >= HELD_GROUPS:
+                    yield handed_on(held)
+                    held = {}
+        yield handed_on(held)
+
+    parts = points.join(model.select("_id", "w"), "_id").mapInArrow(run, "_id long, part array<double>")
+    sums = parts.select("_id", F.posexplode("part")).groupBy("_id", "pos").agg(F.sum("col").alias("sum"))
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "sum")))
+    return sums.groupBy("_id").agg(ordered.getField("sum").alias("sums"))
+
+
 def _newton_steps(reg_param: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in batches:
             found = [
-                _next_weights(np.array(g.w), np.array(g.step), g.loss, g.n, g.new_loss,
-                              np.array(g.gradient), np.array(g.hessian), reg_param)
+                _next_weights(np.array(g.w), np.array(g.step), g.loss, g.n, np.array(g.sums), reg_param)
                 for g in groups.itertuples(index=False)
             ]
-            groups = groups.drop(columns=["new_loss", "gradient", "hessian"])
-            yield groups.assign(w=[f[0] for f in found], step=[f[1] for f in found], loss=[f[2] for f in found])
+            yield pd.DataFrame({
+                "_id": groups["_id"], "n": groups["n"],
+                "w": [f[0] for f in found], "step": [f[1] for f in found], "loss": [f[2] for f in found],
+            })
 
     return run
 
@@ -82,54 +140,39 @@ def fit_grouped_logistic(
     dims = pts.agg(F.max(F.size("_x"))).first()[0] or 0
     x = [F.coalesce(F.get(F.col("_x"), k), F.lit(0.0)) for k in range(dims)]
     numbers = lambda columns: F.array(*columns).cast("array<double>")
-    sd = [F.coalesce(F.stddev_samp(xk), F.lit(0.0)) for xk in x]
-
-    stats = pts.groupBy(*group_cols).agg(
+    groups = materialised(pts.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").alias("_pos"), F.max(F.size("_x")).alias("d"),
-        numbers([F.avg(xk) for xk in x]).alias("mean"), numbers(sd).alias("sd"),
-    ).filter((F.col("_pos") > 0) & (F.col("_pos") < F.col("n")))
+        numbers([F.avg(xk) for xk in x]).alias("mean"), numbers([F.coalesce(F.stddev_samp(xk), F.lit(0.0)) for xk in x]).alias("sd"),
+    ).filter((F.col("_pos") > 0) & (F.col("_pos") < F.col("n"))).withColumn("_id", F.monotonically_increasing_id()), "point-groups")
+
+    # Standardised features, then the intercept's constant 1.
+    z = F.transform("mean", lambda mean, k: F.when(
+        F.get("sd", k) > 0, (F.coalesce(F.get("_x", k), F.lit(0.0)) - mean) / F.get("sd", k)
+    ).otherwise(0.0))
+    scaled = materialised(pts.join(groups, group_cols).select("_id", "_y", F.concat(z, numbers([F.lit(1.0)])).alias("_z")), "scaled-points")
+
+    zeros = numbers([F.lit(0.0)] * dims)
     odds = F.log(F.col("_pos") / (F.col("n") - F.col("_pos")))
-    model = materialised(stats.select(
-        *group_cols, "n", "d", "mean", "sd", numbers([F.lit(0.0)] * dims + [odds]).alias("w"),
+    guess = groups.select("_id", "n", F.concat(zeros, F.array(odds)).alias("w"))
+    shares = _summed_by_group(scaled, guess, _share_solver(reg_param, max_iter, tol))
+    average = F.transform(F.slice("sums", 2, dims + 1), lambda total: total / F.get("sums", 0))
+    model = materialised(guess.join(shares, "_id").select(
+        "_id", "n", F.when(F.get("sums", 0) > 0, average).otherwise(F.col("w")).alias("w"),
         numbers([F.lit(0.0)] * (dims + 1)).alias("step"), F.lit(float("inf")).alias("loss"),
     ), "grouped-logistic")
-
-    # Standardised features, then the intercept's constant 1.
-    z = [F.when(F.col("sd")[k] > 0, (x[k] - F.col("mean")[k]) / F.col("sd")[k]).otherwise(0.0) for k in range(dims)]
-    state = model.columns
-    names = [f"_z{k}" for k in range(dims + 1)]
-    eta = F.col("w")[dims]
-    for k in range(dims):
-        eta = eta + F.col("w")[k] * F.col(names[k])
-    residual, weight = F.col("_p") - F.col("_y"), F.col("_p") * (1 - F.col("_p"))
-    log_loss = F.log1p(F.exp(-F.abs("_eta"))) + F.greatest("_eta", F.lit(0.0)) - F.col("_y") * F.col("_eta")
-    # The same for every step, so spelt out once.
-    inputs = [*state, "_y", *[c.alias(name) for c, name in zip([*z, F.lit(1.0)], names)]]
-    scores = [*state, "_y", *names, eta.alias("_eta")]
-    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
-    sums = [
-        *[F.first(c).alias(c) for c in state if c not in group_cols],
-        F.sum(log_loss).alias("new_loss"),
-        numbers([F.sum(residual * F.col(a)) for a in names]).alias("gradient"),
-        numbers([F.sum(weight * F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[i:]]).alias("hessian"),
-    ]
-    still_moving = F.array_max(F.transform("step", F.abs)) >= tol
     for _ in range(max_iter):
-        scored = pts.join(model, group_cols).select(*inputs).select(*scores).withColumn("_p", probability)
-        summed = scored.groupBy(*group_cols).agg(*sums)
+        summed = model.join(_summed_by_group(scaled, model, _sums), "_id")
         model = materialised(summed.mapInPandas(_newton_steps(reg_param), model.schema), "grouped-logistic")
-        moving = model.filter(still_moving).count()
+        moving = model.filter(F.array_max(F.transform("step", F.abs)) >= tol).count()
         if moving == 0:
             break
     else:
         raise RuntimeError(f"{moving} groups have not converged after {max_iter} steps")
 
-    scaled = [F.when(F.col("sd")[k] > 0, F.col("w")[k] / F.col("sd")[k]).otherwise(0.0) for k in range(dims)]
-    intercept = F.col("w")[dims]
-    for k in range(dims):
-        intercept = intercept - scaled[k] * F.col("mean")[k]
-    terms = [
-        F.struct(F.lit(k).alias("k"), F.lit(f"x{k}" if k else "intercept").alias("term"), weight.alias("weight"))
-        for k, weight in enumerate([intercept, *scaled])
-    ]
-    return model.select(*group_cols, "d", F.inline(F.array(*terms))).filter("k <= d").select(*group_cols, "term", "weight")
+    fitted = model.select("_id", "w").join(groups, "_id")
+    weights = F.transform("sd", lambda sd, k: F.when(sd > 0, F.get("w", k) / sd).otherwise(0.0))
+    shift = F.aggregate(F.zip_with("weights", "mean", lambda w, mean: w * mean), F.lit(0.0), lambda a, b: a + b)
+    terms = F.concat(F.array(F.element_at("w", -1) - shift), F.slice("weights", F.lit(1), F.col("d")))
+    return fitted.withColumn("weights", weights).select(*group_cols, F.posexplode(terms).alias("k", "weight")).select(
+        *group_cols, F.when(F.col("k") == 0, "intercept").otherwise(F.concat(F.lit("x"), "k")).alias("term"), "weight"
+    )

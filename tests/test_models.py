@@ -72,6 +72,15 @@ def test_grouped_logistic_matches_newton_reference(spark):
         assert [by[g][t] for t in terms] == pytest.approx(list(w), abs=1e-7)
 
 
+def test_grouped_logistic_with_many_features_and_rows(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(12_000, 50))  # more rows than one Arrow batch
+    y = (rng.random(len(x)) < 1 / (1 + np.exp(-x @ np.linspace(-1, 1, 50)))).astype(float)
+    df = spark.createDataFrame([("a", row, label) for row, label in zip(x.tolist(), y.tolist())], "g string, features array<double>, y double")
+    got = {r["term"]: r["weight"] for r in fit_grouped_logistic(df, ["g"], "features", "y").collect()}
+    assert [got[t] for t in ["intercept", *(f"x{k}" for k in range(1, 51))]] == pytest.approx(list(newton_reference(x, y, 0.01)), abs=1e-7)
+
+
 def test_grouped_logistic_reports_a_fit_that_has_not_converged(spark):
     df = spark.createDataFrame([("a", [float(i)], float(i % 3 == 0)) for i in range(30)], "g string, features array<double>, y double")
     with pytest.raises(RuntimeError, match="1 groups have not converged after 1 steps"):
