@@ -154,7 +154,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> lis
     """Learn terms from at most ``sample`` toxic and ``sample`` clean labelled documents.
 
     The sample is drawn by the hash of the id.  Labels that are null, or whose
-    document is missing, are left out; without toxic ones the lexicon is empty.
+    document is missing, are left out; without toxic ones the lexicon is empty.  With
+    only a few dozen toxic documents, or a very large vocabulary, a rare word can enter
+    by chance and reject clean documents, so look through the terms then.
     """
     draw = lambda toxic: labels.where(F.col("toxic") == toxic).select("doc_id", F.col("toxic").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     drawn = draw(1).unionByName(draw(0)).dropDuplicates(["doc_id"])
