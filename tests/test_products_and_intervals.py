@@ -2,11 +2,12 @@
 
 import hashlib
 import math
+import time
 
 import numpy as np
 import pytest
 
-from tablewise.operators.bootstrap import auc_intervals
+from tablewise.operators.bootstrap import auc_intervals, resample_counts
 from tablewise.operators.linalg import multiply_by_transposed
 
 
@@ -48,3 +49,36 @@ def test_intervals_equal_plain_resampling(spark, parts):
     rows = spark.createDataFrame([(g, *r) for g, found in groups.items() for r in found], "part string, id long, p double, y int").repartition(parts)
     found = {r.part: tuple(r)[1:] for r in auc_intervals(rows, "part", "id", "p", "y", resamples=20, outside=1).collect()}
     assert found == {g: pytest.approx(plain_interval(r)) for g, r in groups.items()}
+
+
+def test_intervals_of_scores_that_span_batches(spark):
+    rows = [(i, (i * 7 % 5) / 10, int(i * 5 % 7 < 3)) for i in range(90)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        scored = spark.createDataFrame([("a", *r) for r in rows], "part string, id long, p double, y int")
+        found = auc_intervals(scored, "part", "id", "p", "y", resamples=20, outside=1).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert [tuple(r)[1:] for r in found] == [pytest.approx(plain_interval(rows))]
+
+
+def test_draws_equal_single_digests_in_less_time():
+    """Keys of all lengths, also such that their messages fill several blocks of MD5."""
+    keys = [i ** 3 for i in range(2000)] + [None, "", "\u00e9"] + ["k" * n for n in range(30, 130)]
+    limits = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+
+    def singly():
+        digests = [hashlib.md5(f"42:{key}:resample:{r}".encode()).digest() for r in range(1, 121) for key in keys]
+        uniform = np.array([((int.from_bytes(d[:8], "big") >> 12) + 0.5) / 2 ** 52 for d in digests])
+        return np.searchsorted(limits, uniform, side="right").reshape(120, len(keys))
+
+    def timed(draw):
+        start = time.perf_counter()
+        return draw(), time.perf_counter() - start
+
+    together, own = zip(*(timed(lambda: resample_counts(keys, 120, 42)) for _ in range(3)))
+    expected, other = zip(*(timed(singly) for _ in range(3)))
+    assert (together[0][0] == 1).all() and (together[0][1:] == expected[0]).all()
+    assert min(own) < 0.5 * min(other)
