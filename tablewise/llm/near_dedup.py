@@ -3,9 +3,10 @@
 One hash function orders all shingles, and each distinct shingle set keeps its k
 smallest hashes.  Inverted lists over runs of three neighbouring retained values
 bring similar sets together: similar sets agree on such a run almost surely, while
-a passage that many texts share rarely fills one.  In each list every set is first
-compared with the list's most central ones, so a list of n sets gives a multiple of
-n candidates.  Where this leaves the members of a list in several components, texts
+a passage that many texts share rarely fills one.  Every set is first compared with
+the most central set of all its lists, which joins most of a large group at one pair a
+set, then with the most central ones of each list that are in other components still.
+Where this leaves the members of a list in several components, texts
 from one template say, they are compared again through their rarest shingles, of
 which similar sets always share one.  The sketch of the union filters candidates, the
 Jaccard similarity of the full sets decides, and links are joined into components.
@@ -78,20 +79,30 @@ def _lists(sets: DataFrame) -> DataFrame:
 
 
 def _central_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) worth comparing: each set with the most central sets of its lists."""
+    """Pairs (a, b, first) worth comparing: each set with the most central sets of its lists.
+
+    ``first`` marks the pairs of a set with the most central one of all.
+    """
     # A set whose runs many others have is close to what its group has in common.
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
     # Spark applies this limit within each task before it deals the rows out by key.
     foremost = Window.partitionBy("key").orderBy(F.desc("central"), "id")
     centers = (shared.join(central, "id").withColumn("rank", F.row_number().over(foremost)).where(F.col("rank") <= CENTERS)
-               .groupBy("key").agg(F.collect_list(F.struct("id", "n_shingles")).alias("centers")))
+               .groupBy("key").agg(F.collect_list(F.struct("central", "id", "n_shingles")).alias("centers")))
     alike = lambda c: ((c.id != F.col("id")) & (100 * c.n_shingles >= percent * F.col("n_shingles"))
                        & (100 * F.col("n_shingles") >= percent * c.n_shingles))
     return (shared.join(centers, "key")
-            .select("id", F.transform(F.filter("centers", alike), lambda c: c.id).alias("others")).where(F.size("others") > 0)
+            .select("id", F.filter("centers", alike).alias("others")).where(F.size("others") > 0)
             .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))  # at most SKETCH lists of CENTERS
-            .select("id", F.explode("others").alias("other"))
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+            .select("id", F.array_max("others").id.alias("most"), F.explode("others.id").alias("other"))
+            .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).agg(F.max(F.col("other") == F.col("most")).alias("first")))
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are in different components."""
+    of = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"root_{name}"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
 
 
 def _unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
@@ -224,11 +235,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                    .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "distinct-sets")
     shared = _lists(sets)
     linked = lambda pairs: _linked(_similar_sketches(pairs, sets, percent), texts, words, percent)
-    roots = components(linked(_central_pairs(shared, percent)))
+    extended = lambda roots, links: components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+    pairs = written(_central_pairs(shared, percent), "central-pairs")
+    roots = components(linked(pairs.where("first")))
+    roots = extended(roots, linked(_apart(pairs.where("not first"), roots)))
     unsettled = _unsettled(shared, roots)
     if not unsettled.isEmpty():
-        more = linked(_rare_pairs(unsettled, texts, words, percent))
-        roots = components(more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+        roots = extended(roots, linked(_rare_pairs(unsettled, texts, words, percent)))
     named = sets.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     return (rows.join(named, "content", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

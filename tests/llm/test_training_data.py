@@ -100,6 +100,22 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(800)}
 
 
+def test_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    # Made up for the test: 400 copies of one text, each with its own three words changed.
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(400):
+        copy = [f"w{j}" for j in range(300)]
+        for at in rng.choice(300, 3, replace=False):
+            copy[at] = f"own{i}_{at}"
+        rows.append((i, " ".join(copy), None, None))
+    compared, linked = [], near_dedup._linked
+    monkeypatch.setattr(near_dedup, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    found = near_dedup.near_duplicates(frame(spark, rows), words=3, percent=85).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 400
+    assert 399 <= sum(compared) <= 2 * 400
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.root for r in near_dedup.components(links).collect()}
