@@ -29,6 +29,8 @@ SINES = np.array([int(abs(math.sin(i + 1)) * 2 ** 32) for i in range(64)], np.ui
 TURNS = np.array([turn for four in ((7, 12, 17, 22), (5, 9, 14, 20), (4, 11, 16, 23), (6, 10, 15, 21)) for turn in four * 4], np.uint32)
 #: Draws made at once: enough to outweigh the calls, few enough for a core's cache.
 AT_ONCE = 2 ** 15
+#: Rows whose counts are held at once, for the same reason.
+ROWS = 2000
 
 
 def md5_starts(words: list[np.ndarray | None], shape: tuple[int, ...]) -> np.ndarray:
@@ -167,8 +169,9 @@ def auc_intervals(scored: DataFrame, group: str, key: str, score: str, label: st
             groups = np.array(batch.column("group").to_pylist(), object)
             for name in dict.fromkeys(groups.tolist()):
                 own = batch.filter(pa.array(groups == name))
-                counts = resample_counts(own.column("key").to_pylist(), resamples, seed)
-                sums.setdefault(name, _Sums(resamples + 1)).add(own.column("score").to_numpy(), own.column("label").to_numpy(), counts)
+                for some in (own.slice(first, ROWS) for first in range(0, own.num_rows, ROWS)):
+                    counts = resample_counts(some.column("key").to_pylist(), resamples, seed)
+                    sums.setdefault(name, _Sums(resamples + 1)).add(some.column("score").to_numpy(), some.column("label").to_numpy(), counts)
         for name, s in sums.items():
             yield pa.RecordBatch.from_pydict({"group": [name], "task": pa.array([TaskContext.get().partitionId()], pa.int32()),
                                               **{c: [getattr(s, c).tolist()] for c in ("pairs", "positives", "negatives")}})
