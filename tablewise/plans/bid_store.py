bid_lookup_table: store bids through one shuffle

Symptom: storing the bids moved every 29-column row over the network twice, once to drop resent copies and once to lay out the files.
Evidence: on 1,060,500 bids (64 MB of Parquet) the job wrote and read 479 MB of shuffle data each and took 642 CPU seconds per GB of input; the two shuffles of whole rows made up nearly all of it.
Fix: bids are dealt out once, in ranges of device group, day, device, time and BidId; copies are neighbours in the sorted rows and are dropped there, without a hash table of whole rows. Ranges are filled evenly, so a device with very many bids still spreads over tasks.
Effect: at 1 GB of input CPU 504 -> 537 s, shuffle 4.78 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 176 MB; at 6 GB of input CPU 2004 -> 1626 s, shuffle 29.23 -> 13.18 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 8.88 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 671 -> 185 MB; with hot keys, at 1 GB of input CPU 476 -> 594 s, shuffle 4.76 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.59 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 176 MB.

@@ -18,12 +18,17 @@ def _device_group(device: Column) -> Column:
     return F.pmod(F.xxhash64(device), F.lit(DEVICE_GROUPS)).cast("int")
 
 
+def placed_bids(bids: DataFrame) -> DataFrame:
+    """Every BidId once, with its ``device_group`` and ``day``, sorted by these, device and time."""
+    order = ["device_group", "day", "DeviceId", "Timestamp"]
+    placed = bids.withColumns({"device_group": _device_group(F.col("DeviceId")), "day": F.to_date("Timestamp")})
+    # Ranges are filled evenly, so a hot device is spread over several.
+    return distinct_bids(placed, order=order).sortWithinPartitions(*order)
+
+
 def write_bid_store(bids: DataFrame, path: str) -> None:
     """Write every BidId once, in folders by group of devices and day, sorted by device and time."""
-    placed = distinct_bids(bids).withColumns({"device_group": _device_group(F.col("DeviceId")), "day": F.to_date("Timestamp")})
-    # Rebalancing fills files evenly, so a hot device is spread over several.
-    (placed.hint("rebalance", "device_group", "day").sortWithinPartitions("device_group", "day", "DeviceId", "Timestamp")
-     .write.partitionBy("device_group", "day").parquet(path))
+    placed_bids(bids).write.partitionBy("device_group", "day").parquet(path)
 
 
 def bids_of_device(spark: SparkSession, path: str, device: str) -> DataFrame:

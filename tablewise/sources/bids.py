@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,16 +61,24 @@ def read_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "bids"))
 
 
-def distinct_bids(bids: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_bids(bids: DataFrame, columns: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
     """One row per BidId.
 
     Resent bids are identical copies, so the distinct projected rows are exactly
     one per BidId.  ``distinct`` plans as a hash aggregate on the row (partial
     aggregation before the shuffle); projecting first keeps the shuffle to the
     columns needed.
+
+    With ``order``, the rows come sorted, in ranges of these columns and BidId.  Copies
+    are then neighbours and dropped in passing, without a shuffle or hash table for them.
     """
     cols = ["BidId"] + [c for c in (columns or bids.columns) if c != "BidId"]
-    return bids.select(*cols).distinct()
+    rows = bids.select(*cols)
+    if not order:
+        return rows.distinct()
+    whole_row = Window.partitionBy(*order, *(c for c in cols if c not in order)).orderBy("BidId")
+    numbered = rows.repartitionByRange(*order, "BidId").withColumn("_copy", F.row_number().over(whole_row))
+    return numbered.filter("_copy = 1").drop("_copy")
 
 
 def model_rows(bids: DataFrame, extra: list[str] | None = None, labelled: bool = True) -> DataFrame:

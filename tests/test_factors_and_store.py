@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.factors import write_singular_vectors
 from tablewise.plans import bid_reports, bid_store
-from tablewise.sources.bids import read_bids
+from tablewise.sources.bids import BID_SCHEMA, read_bids
 
 
 def matrix_of(rows, columns, cells):
@@ -53,3 +53,17 @@ def test_look_ups_read_few_files(spark, sf001, tmp_path):
     group = stored.filter(F.col("device_group") == 3).select(F.input_file_name().alias("f")).distinct().count()
     day = stored.filter("day = '2026-03-09'").select(F.input_file_name().alias("f")).distinct().count()
     assert 0 < group < files / 10 and 0 < day < files / 10
+
+
+def test_bids_are_stored_through_one_shuffle(spark, tmp_path):
+    """Made-up bids: one device has most of them, some lack a device or a time, and some were sent twice."""
+    times = [datetime(2026, 3, 1 + i % 3, i % 24) if i % 11 else None for i in range(60)]
+    rows = [{"BidId": i, "PublisherId": 1, "DeviceId": None if i % 7 == 0 else "hot" if i % 5 else f"d{i}", "Timestamp": t} for i, t in enumerate(times)]
+    for name, sent in (("some", rows + rows[::4] + rows[:3]), ("none", [])):
+        bids = spark.createDataFrame([tuple(r.get(c) for c in BID_SCHEMA.names) for r in sent], BID_SCHEMA)
+        plan = bid_store.placed_bids(bids)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("partitioning(") == plan.count("rangepartitioning(") == plan.count("Sort [") == 1 and "HashAggregate" not in plan
+        bid_store.write_bid_store(bids, str(tmp_path / name))
+    stored = spark.read.parquet(str(tmp_path / "some"))
+    assert sorted((r.BidId, r.DeviceId, r.Timestamp) for r in stored.collect()) == [(r["BidId"], r["DeviceId"], r["Timestamp"]) for r in rows]
+    assert spark.read.schema(BID_SCHEMA).parquet(str(tmp_path / "none")).isEmpty()
