@@ -3,10 +3,10 @@
 A session is a run of bids of one device, each less than the idle time after the
 one before.  Sessions of parts of the bids can be merged: two spans belong together
 where less than the idle time lies between them.  So each micro-batch only writes
-the sessions that its own new bids form, in a folder named by its batch id and
-overwritten on replay, and reading merges them.  A late bid counts at its own time,
-however late, and may join two sessions.  Bids are de-duplicated by BidId in the
-state store without a watermark.
+the sessions that its own new bids form within each day, in a folder named by its
+batch id and overwritten on replay, and reading merges them.  A late bid counts
+at its own time, however late, and may join two sessions.  Bids are de-duplicated
+by BidId in the state store without a watermark.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ IDLE_MINUTES = 30
 SESSION_SCHEMA = "DeviceId string, session_start timestamp_ntz, session_end timestamp_ntz, bids bigint, positives bigint"
 
 
-def merged_sessions(spans: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+def merged_sessions(spans: DataFrame, idle_minutes: int = IDLE_MINUTES, across_days: bool = True) -> DataFrame:
     """Sessions of any bids or sessions given as ``SESSION_SCHEMA`` rows.
 
     A device's spans are merged day by day first, so that a device with very many
-    bids is spread over tasks.
+    bids is spread over tasks.  Spans that are to be merged again later can do
+    without ``across_days``, which costs a second shuffle.
     """
-    for day in ([F.to_date("session_start").alias("day")], []):
+    by_day = [F.to_date("session_start").alias("day")]
+    for day in (by_day, []) if across_days else (by_day,):
         rows = spans.select("*", *day)
         key = ["DeviceId", *(["day"] if day else [])]
         order = Window.partitionBy(*key).orderBy("session_start", "session_end")
@@ -57,7 +59,8 @@ def start_device_sessions(
     distinct = bids_stream.select("BidId", "DeviceId", "Timestamp", "Outcome").dropDuplicates(["BidId"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merged_sessions(spans_of_bids(batch)).write.mode("overwrite").parquet(f"{output_dir}/sessions/batch_id={batch_id}")
+        spans = merged_sessions(spans_of_bids(batch), across_days=False)
+        spans.write.mode("overwrite").parquet(f"{output_dir}/sessions/batch_id={batch_id}")
 
     writer = distinct.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -52,6 +52,23 @@ def test_idle_time_of_exactly_thirty_minutes_ends_a_session(spark):
     assert sorted((r.bids, r.positives) for r in found) == [(1, 0), (2, 1)]
 
 
+def test_batches_leave_joining_days_to_the_reader(spark, tmp_path):
+    """Made-up bids: a session over midnight, bids without a time or device, and a bid sent twice."""
+    rows = [(1, "a", "2026-03-02 23:30:00", 1), (2, "a", "2026-03-02 23:50:00", 0), (3, "a", "2026-03-03 00:10:00", 1), (3, "a", "2026-03-03 00:10:00", 1),
+            (4, "a", "2026-03-03 00:40:00", None), (5, "b", None, 1), (6, "b", None, 0), (7, None, "2026-03-02 23:50:00", 1)]
+    bids = spark.createDataFrame(rows, "BidId long, DeviceId string, at string, Outcome int").withColumn("Timestamp", F.col("at").cast("timestamp_ntz"))
+    landing, out, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "checkpoint"))
+    bids.coalesce(1).write.parquet(landing)
+    device_sessions.start_device_sessions(stream(spark, landing, bids.schema), out, checkpoint).awaitTermination()
+    counts = lambda df: sorted((r.DeviceId, str(r.session_start), r.bids, r.positives) for r in df.collect())
+    others = [("a", "2026-03-03 00:40:00", 1, 0), ("b", "None", 1, 0), ("b", "None", 1, 1)]
+    assert counts(spark.read.parquet(f"{out}/sessions")) == [("a", "2026-03-02 23:30:00", 2, 1), ("a", "2026-03-03 00:10:00", 1, 1), *others]
+    assert counts(device_sessions.device_sessions(spark, out)) == [("a", "2026-03-02 23:30:00", 3, 2), *others]
+    shuffles = [device_sessions.merged_sessions(device_sessions.spans_of_bids(bids), across_days=days)._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+                for days in (False, True)]
+    assert shuffles == [1, 2]
+
+
 def test_online_model_learns_each_bid_once_and_survives_a_restart(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.1")
     bids, landing = read_bids(spark, folder), str(tmp_path / "landing")
