@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.grid_join import BLOCK_ROWS, grid_join
+from tablewise.workspace import materialised
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def multiply_by_transposed(cells: DataFrame, shapes: DataFrame, pairs: DataFrame
     ``pairs`` has one ``other_id`` per ``matrix_id``, with equally many columns.  Cells
     meet on their common column; one that is very dense in both is spread over tasks.
     """
-    m = cells_in_shape(cells, shapes)
+    # Every matrix stands on both sides, so its distinct cells are found once and kept.
+    m = materialised(cells_in_shape(cells, shapes), "cells-in-shape")
     left = m.join(pairs, "matrix_id").select("matrix_id", F.col("j").alias("k"), "i", F.col("value").alias("a"))
     right = m.withColumnRenamed("matrix_id", "other_id").join(pairs, "other_id").select(
         "matrix_id", F.col("j").alias("k"), F.col("i").alias("j"), F.col("value").alias("b"))

@@ -7,6 +7,7 @@ import time
 import numpy as np
 import pytest
 
+from tablewise.operators import linalg
 from tablewise.operators.bootstrap import auc_intervals, resample_counts
 from tablewise.operators.linalg import multiply_by_transposed
 
@@ -28,6 +29,16 @@ def test_products_equal_numpy(spark, block_rows):
     assert len(found) == len(expected) and all(r.value == pytest.approx(expected[r.matrix_id, r.other_id, r.i, r.j]) for r in found)
 
 
+def test_both_sides_of_a_product_share_the_distinct_cells(spark, monkeypatch):
+    cells = spark.createDataFrame([(1, 0, 0, 2.0), (1, 0, 0, 2.0), (1, 1, 0, 3.0), (1, 5, 0, 1.0)], "matrix_id long, i long, j long, value double")
+    shapes, pairs = spark.createDataFrame([(1, 2, 1)], "matrix_id long, n_rows long, n_cols long"), spark.createDataFrame([(1, 1)], "matrix_id long, other_id long")
+    plans, join = [], linalg.grid_join
+    monkeypatch.setattr(linalg, "grid_join", lambda *sides, **more: plans.extend(s._jdf.queryExecution().executedPlan().toString() for s in sides[:2]) or join(*sides, **more))
+    found = multiply_by_transposed(cells, shapes, pairs).collect()
+    assert sorted((r.i, r.j, r.value) for r in found) == [(0, 0, 4.0), (0, 1, 6.0), (1, 0, 6.0), (1, 1, 9.0)]
+    assert len(plans) == 2 and not any("HashAggregate" in plan or "SortAggregate" in plan for plan in plans)
+
+
 def plain_interval(rows, resamples=20, outside=1):
     def count(key, r):
         u = (int(hashlib.md5(f"42:{key}:resample:{r}".encode()).hexdigest()[:13], 16) + 0.5) / 2 ** 52
